@@ -20,7 +20,7 @@ from skein.operators.profile import equal_width_histogram
 from skein.operators.rows import map_rows, route_rows
 from skein.operators.sampling import BIRTH_YEAR_SPLITS, EVAL, TEST, TRAIN, limit_per_group, range_split, year_range
 from skein.session import new_run_dir
-from skein.sources.csv import read_headerless_csv, read_lines, write_lines
+from skein.sources.csv import read_lines, write_lines
 from skein.sources.tables import read_table
 
 BIRTHS = "natality"
@@ -88,14 +88,6 @@ def births_csv_export_full(spark: SparkSession, tables: str) -> DataFrame:
     return read_lines(spark, folder).select("split", "line")
 
 
-def import_births_csv(spark: SparkSession, tables: str, split: str = TRAIN) -> DataFrame:
-    """Read back the CSV shards of one split written by the full export, with typed columns."""
-    folder = new_run_dir(spark, "births-csv-shards")
-    lines = csv_lines(births_table(spark, tables), [split], limit=None).repartition(4)
-    write_lines(lines, folder)
-    return read_headerless_csv(spark, f"{folder}/split={split}", CSV_SCHEMA)
-
-
 def filter_valid_births(spark: SparkSession, tables: str, low: int = 1980, high: int = 2004) -> DataFrame:
     """Valid records of a year range, with record id, year, month and the modelling columns."""
     kept = filter_valid_rows(births_table(spark, tables), "year", low, high, POSITIVE_COLUMNS)
