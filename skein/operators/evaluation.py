@@ -95,6 +95,18 @@ def with_overall(summary: DataFrame, group: Sequence[str], slice_column: str | N
     return overall.unionByName(per_value)
 
 
+def join_slices(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join two per-slice tables on their slice keys, where a NULL key (the overall slice)
+    matches NULL.  Without keys both sides hold one row and are matched on a constant."""
+    if not keys:
+        return left.withColumn("_slice", F.lit(0)).join(right.withColumn("_slice", F.lit(0)), "_slice", how) \
+            .drop("_slice")
+    renamed = right.select(*[F.col(k).alias(f"_right_{k}") for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    condition = [left[k].eqNullSafe(renamed[f"_right_{k}"]) for k in keys]
+    return left.join(renamed, condition, how).drop(*[f"_right_{k}" for k in keys])
+
+
 def binary_metrics(summary: DataFrame, keys: Sequence[str], threshold_level: int = CURVE_STEPS // 2) -> DataFrame:
     """Count, log loss, accuracy, majority-class accuracy, precision, recall and means per slice.
 
@@ -143,7 +155,7 @@ def confusion_curve(summary: DataFrame, keys: Sequence[str], level: str, thresho
     grid = totals.select(*keys, "_P", "_N", F.explode(F.sequence(F.lit(0), F.lit(thresholds - 1))
                                                         .cast("array<bigint>")).alias("k"))
     window = Window.partitionBy(*keys).orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    joined = grid.join(counts, on=[*keys, "k"], how="left")
+    joined = join_slices(grid, counts, [*keys, "k"], how="left")
     below_pos = F.sum(F.coalesce(F.col("_pos_at"), F.lit(0))).over(window)
     below_neg = F.sum(F.coalesce(F.col("_neg_at"), F.lit(0))).over(window)
     return joined.select(
@@ -207,7 +219,7 @@ def calibration_histogram(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def sliced_metrics(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Binary metrics and both areas per slice."""
-    return binary_metrics(summary, keys).join(auc_metrics(summary, keys), on=list(keys), how="left")
+    return join_slices(binary_metrics(summary, keys), auc_metrics(summary, keys), keys, how="left")
 
 
 def select_slice(results: DataFrame, filters: dict[str, object] | None = None,

@@ -145,3 +145,38 @@ def custom_row_function(spark: SparkSession, tables: str) -> DataFrame:
     mapped = map_rows(births, derive, keep=["record_id", "plurality", "gestation_weeks"])
     routed = route_rows(mapped, router, ["single", "multiple"])
     return routed.select("record_id", "route", "weight_kg", "preterm")
+
+
+# Reference SQL (DuckDB) for the births queries.
+_VALID_SQL = ("weight_pounds > 0 AND mother_age > 0 AND plurality > 0 AND gestation_weeks > 0 AND month > 0")
+
+FILTER_VALID_BIRTHS_SQL = f"""
+SELECT record_id, year, month, weight_pounds, is_male, mother_age, mother_race, plurality, gestation_weeks
+FROM natality WHERE year BETWEEN 1980 AND 2004 AND {_VALID_SQL}
+"""
+
+YEAR_RANGE_SPLIT_BIRTHS_SQL = """
+SELECT record_id, year, CASE WHEN year BETWEEN 1980 AND 2004 THEN 'train'
+                             WHEN year BETWEEN 2005 AND 2007 THEN 'eval' ELSE 'test' END AS split
+FROM natality WHERE year BETWEEN 1980 AND 2008
+"""
+
+DECODE_MOTHER_RACE_SQL = """
+SELECT record_id, CASE mother_race WHEN 1 THEN 'White' WHEN 2 THEN 'Black' WHEN 3 THEN 'American Indian'
+       WHEN 4 THEN 'Chinese' WHEN 5 THEN 'Japanese' WHEN 6 THEN 'Hawaiian' WHEN 7 THEN 'Filipino'
+       WHEN 18 THEN 'Asian Indian' WHEN 28 THEN 'Korean' WHEN 39 THEN 'Samaon' WHEN 48 THEN 'Vietnamese'
+       ELSE 'Unknown' END AS mother_race_name
+FROM natality
+"""
+
+GESTATION_HISTOGRAM_SQL = f"""
+WITH v AS (SELECT CAST(gestation_weeks AS DOUBLE) AS v FROM natality WHERE year BETWEEN 1980 AND 2004 AND {_VALID_SQL}),
+b AS (SELECT min(v) AS lo, max(v) AS hi FROM v),
+grid AS (SELECT lo, hi, CAST(i AS BIGINT) AS bucket FROM b, range(1, 11) r(i) WHERE (hi > lo OR i = 1) AND lo IS NOT NULL),
+counts AS (SELECT CAST(CASE WHEN hi = lo THEN 1 ELSE least(floor((v - lo) / ((hi - lo) / 10.0)) + 1, 10) END AS BIGINT)
+                  AS bucket, count(*) AS n FROM v, b GROUP BY 1)
+SELECT g.bucket, lo + (g.bucket - 1) * ((hi - lo) / 10.0) AS low,
+       CASE WHEN hi = lo THEN hi ELSE lo + g.bucket * ((hi - lo) / 10.0) END AS high,
+       CAST(coalesce(n, 0) AS BIGINT) AS count
+FROM grid g LEFT JOIN counts c ON g.bucket = c.bucket
+"""

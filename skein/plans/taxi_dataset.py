@@ -180,3 +180,74 @@ SELECT CASE WHEN u > 0.1 * 0.75 THEN 'eval' ELSE 'train' END AS split,
 FROM t WHERE u < 0.1
 GROUP BY 1, 2
 """
+
+
+# Reference SQL (DuckDB) pieces: the MD5 selection chance, the float32 big-tip label and the
+# UTC calendar parts of the start time.
+CHANCE_SQL = "CAST(CAST(('0x' || substr(md5(unique_key), 1, 13)) AS BIGINT) AS DOUBLE) / CAST(4503599627370496 AS DOUBLE)"
+LABEL_SQL = """CASE WHEN isnan(CAST(coalesce(tips, 0) AS FLOAT)) OR isnan(CAST(coalesce(fare, 0) AS FLOAT)) THEN 0
+       WHEN CAST(coalesce(tips, 0) AS FLOAT) > CAST(coalesce(fare, 0) AS FLOAT) * CAST(0.2 AS FLOAT) THEN 1
+       ELSE 0 END"""
+SECONDS_SQL = "CAST(floor(epoch_us(trip_start_timestamp) / 1000000) AS BIGINT)"
+MONTH_SQL = "CAST(month(make_timestamp(epoch_us(trip_start_timestamp))) AS BIGINT)"
+HOUR_SQL = "CAST(hour(make_timestamp(epoch_us(trip_start_timestamp))) AS BIGINT)"
+WEEKDAY_SQL = "CAST(dayofweek(make_timestamp(epoch_us(trip_start_timestamp))) + 1 AS BIGINT)"
+
+# Reference SQL (DuckDB): every trip through the base feature query.
+TRIP_BASE_QUERY_SQL = f"""
+SELECT unique_key AS row_id, pickup_community_area, fare, {MONTH_SQL} AS trip_start_month,
+       {HOUR_SQL} AS trip_start_hour, {WEEKDAY_SQL} AS trip_start_day, {SECONDS_SQL} AS trip_start_timestamp,
+       pickup_latitude, pickup_longitude, dropoff_latitude, dropoff_longitude, trip_miles,
+       pickup_census_tract, dropoff_census_tract, payment_type, company, trip_seconds,
+       dropoff_community_area, tips
+FROM taxi_trips
+"""
+
+TRIP_DATE_PARTS_SQL = f"""
+SELECT unique_key, {MONTH_SQL} AS trip_start_month, {HOUR_SQL} AS trip_start_hour, {WEEKDAY_SQL} AS trip_start_day
+FROM taxi_trips
+"""
+
+TRIP_EPOCH_SECONDS_SQL = f"SELECT unique_key, {SECONDS_SQL} AS trip_start_timestamp FROM taxi_trips"
+
+SELECTION_CHANCE_SQL = f"SELECT unique_key, {CHANCE_SQL} AS selection_chance FROM taxi_trips"
+
+HASH_SAMPLE_TRIPS_SQL = f"""
+SELECT unique_key, selection_chance FROM ({SELECTION_CHANCE_SQL}) WHERE selection_chance < 0.1
+"""
+
+HASH_SPLIT_TRIPS_SQL = f"""
+SELECT unique_key, CASE WHEN selection_chance > 0.1 * 0.75 THEN 'eval' ELSE 'train' END AS split
+FROM ({SELECTION_CHANCE_SQL}) WHERE selection_chance < 0.1
+"""
+
+SHUFFLE_EXAMPLES_SQL = f"SELECT * FROM ({HASH_SPLIT_TRIPS_SQL}) WHERE split = 'train'"
+
+BIG_TIP_LABEL_SQL = f"SELECT unique_key, {LABEL_SQL} AS label FROM taxi_trips"
+
+FILL_MISSING_CATEGORIES_SQL = f"""
+SELECT unique_key, {HOUR_SQL} AS trip_start_hour, {WEEKDAY_SQL} AS trip_start_day, {MONTH_SQL} AS trip_start_month,
+       coalesce(pickup_census_tract, 0) AS pickup_census_tract, coalesce(dropoff_census_tract, 0) AS dropoff_census_tract,
+       coalesce(pickup_community_area, 0) AS pickup_community_area,
+       coalesce(dropoff_community_area, 0) AS dropoff_community_area,
+       coalesce(payment_type, '') AS payment_type, coalesce(company, '') AS company
+FROM taxi_trips
+"""
+
+IDENTITY_BUCKET_IDS_SQL = f"""
+SELECT unique_key,
+       CASE WHEN {HOUR_SQL} BETWEEN 0 AND 23 THEN {HOUR_SQL} ELSE 0 END AS hour_id,
+       CASE WHEN {WEEKDAY_SQL} BETWEEN 0 AND 30 THEN {WEEKDAY_SQL} ELSE 0 END AS day_id,
+       CASE WHEN {MONTH_SQL} BETWEEN 0 AND 11 THEN {MONTH_SQL} ELSE 0 END AS month_id
+FROM taxi_trips
+"""
+
+SAMPLE_RATE_COMPARISON_SQL = f"""
+WITH t AS (SELECT {CHANCE_SQL} AS u, {LABEL_SQL} AS label FROM taxi_trips),
+r AS (SELECT * FROM (VALUES (0.0001::DOUBLE), (0.1::DOUBLE)) v(rate))
+SELECT rate, CASE WHEN u > rate * 0.75 THEN 'eval' ELSE 'train' END AS split, label,
+       count(*) AS rows,
+       CAST(sum(CASE WHEN u < 0.1 AND u <= 0.1 * 0.75 THEN 1 ELSE 0 END) AS BIGINT) AS in_large_train
+FROM t JOIN r ON t.u < r.rate
+GROUP BY 1, 2, 3
+"""

@@ -147,3 +147,22 @@ def conform_requests_to_schema(spark: SparkSession, tables: str) -> DataFrame:
 
     schema = train_schema(spark, tables).without([P.LABEL_KEY])
     return conformance_report(read_table(spark, tables, P.REQUESTS), schema)
+
+
+# Reference SQL (DuckDB): the rows of the dataset job's example folders, with their split.
+def _dataset_sql() -> str:
+    from skein.plans.taxi_dataset import CHANCE_SQL, HOUR_SQL, MONTH_SQL, SECONDS_SQL, WEEKDAY_SQL
+
+    return f"""
+SELECT CASE WHEN {CHANCE_SQL} > 0.1 * 0.75 THEN 'eval' ELSE 'train' END AS split,
+       pickup_community_area, CAST(fare AS FLOAT) AS fare, {MONTH_SQL} AS trip_start_month,
+       {HOUR_SQL} AS trip_start_hour, {WEEKDAY_SQL} AS trip_start_day, {SECONDS_SQL} AS trip_start_timestamp,
+       CAST(pickup_latitude AS FLOAT) AS pickup_latitude, CAST(pickup_longitude AS FLOAT) AS pickup_longitude,
+       CAST(dropoff_latitude AS FLOAT) AS dropoff_latitude, CAST(dropoff_longitude AS FLOAT) AS dropoff_longitude,
+       CAST(trip_miles AS FLOAT) AS trip_miles, pickup_census_tract, dropoff_census_tract, payment_type, company,
+       trip_seconds, dropoff_community_area, CAST(tips AS FLOAT) AS tips
+FROM taxi_trips WHERE {CHANCE_SQL} < 0.1
+"""
+
+
+TAXI_DATASET_JOB_SQL = _dataset_sql()

@@ -113,7 +113,7 @@ def select_stored_slice(spark: SparkSession, tables: str, model_name: str = "wid
 def model_metrics(summary: DataFrame) -> DataFrame:
     """Binary metrics and areas per model (overall slices only)."""
     overall = _overall(summary)
-    return E.binary_metrics(overall, MODEL_KEYS).join(E.auc_metrics(overall, MODEL_KEYS), on=MODEL_KEYS)
+    return E.join_slices(E.binary_metrics(overall, MODEL_KEYS), E.auc_metrics(overall, MODEL_KEYS), MODEL_KEYS)
 
 
 def export_named_metrics(spark: SparkSession, tables: str,
@@ -185,3 +185,77 @@ FROM l GROUP BY model_name
 
 ROC_AUC_SQL = "SELECT model_name, auc FROM (" + AREAS_SQL + ")"
 PR_AUC_SQL = "SELECT model_name, auc_precision_recall FROM (" + AREAS_SQL + ")"
+
+# Reference SQL (DuckDB): scored trips in every slice (overall, and per start hour).
+SLICED_SCORED_SQL = """
+WITH scored AS (""" + SCORED_TRIPS_SQL + """)
+SELECT model_name, TRUE AS is_overall, CAST(NULL AS BIGINT) AS trip_start_hour, label, prediction FROM scored
+UNION ALL
+SELECT model_name, FALSE, trip_start_hour, label, prediction FROM scored WHERE trip_start_hour IS NOT NULL
+"""
+
+# Reference SQL (DuckDB): metrics and areas per model and slice.
+SLICED_METRICS_BY_HOUR_SQL = """
+WITH s AS (""" + SLICED_SCORED_SQL + """),
+th AS (SELECT i, CASE WHEN i = 0 THEN -1e-7 WHEN i = 199 THEN 1 + 1e-7 ELSE i / CAST(199 AS DOUBLE) END AS t
+       FROM range(200) r(i)),
+pts AS (SELECT model_name, is_overall, trip_start_hour, i,
+               sum(CASE WHEN prediction > t AND label = 1 THEN 1 ELSE 0 END) AS tp,
+               sum(CASE WHEN prediction > t AND label = 0 THEN 1 ELSE 0 END) AS fp,
+               sum(label) AS pos, sum(1 - label) AS neg
+        FROM s, th GROUP BY ALL),
+r AS (SELECT *, tp / nullif(pos, 0) AS tpr, fp / nullif(neg, 0) AS fpr,
+             coalesce(tp / nullif(tp + fp, 0), 1.0) AS prec FROM pts),
+l AS (SELECT *, lead(tpr) OVER w AS ntpr, lead(fpr) OVER w AS nfpr, lead(prec) OVER w AS nprec
+      FROM r WINDOW w AS (PARTITION BY model_name, is_overall, trip_start_hour ORDER BY i)),
+areas AS (SELECT model_name, is_overall, trip_start_hour,
+                 CASE WHEN max(pos) > 0 AND max(neg) > 0 THEN sum((fpr - nfpr) * (tpr + ntpr) / 2) END AS auc,
+                 CASE WHEN max(pos) > 0 THEN sum((tpr - ntpr) * (prec + nprec) / 2) END AS auc_precision_recall
+          FROM l GROUP BY ALL),
+m AS (SELECT model_name, is_overall, trip_start_hour, count(*) AS example_count,
+             avg(CASE WHEN (prediction > 0.5) = (label = 1) THEN 1.0 ELSE 0.0 END) AS accuracy,
+             avg(label) AS label_mean, avg(prediction) AS prediction_mean
+      FROM s GROUP BY ALL)
+SELECT m.model_name, m.is_overall, m.trip_start_hour, example_count, accuracy, auc, auc_precision_recall,
+       label_mean, prediction_mean
+FROM m JOIN areas a ON m.model_name = a.model_name AND m.is_overall = a.is_overall
+     AND m.trip_start_hour IS NOT DISTINCT FROM a.trip_start_hour
+"""
+
+# Reference SQL (DuckDB): confusion counts at thresholds k / 10000 per model and slice.
+THRESHOLD_CURVES_SQL = """
+WITH s AS (""" + SLICED_SCORED_SQL + """),
+g AS (SELECT model_name, is_overall, trip_start_hour, prediction, label FROM s),
+k AS (SELECT CAST(i AS BIGINT) AS k, i / CAST(10000 AS DOUBLE) AS threshold FROM range(10000) r(i)),
+c AS (SELECT model_name, is_overall, trip_start_hour, k, threshold,
+             CAST(sum(CASE WHEN prediction > threshold AND label = 1 THEN 1 ELSE 0 END) AS BIGINT) AS tp,
+             CAST(sum(CASE WHEN prediction > threshold AND label = 0 THEN 1 ELSE 0 END) AS BIGINT) AS fp,
+             CAST(sum(CASE WHEN NOT prediction > threshold AND label = 0 THEN 1 ELSE 0 END) AS BIGINT) AS tn,
+             CAST(sum(CASE WHEN NOT prediction > threshold AND label = 1 THEN 1 ELSE 0 END) AS BIGINT) AS fn
+      FROM g, k GROUP BY ALL)
+SELECT *, tp / nullif(tp + fp, 0) AS precision, tp / nullif(tp + fn, 0) AS recall FROM c
+"""
+
+# Reference SQL (DuckDB): examples, label sum and prediction sum per calibration bucket.
+CALIBRATION_HISTOGRAM_SQL = """
+WITH s AS (""" + SLICED_SCORED_SQL + """)
+SELECT model_name, is_overall, trip_start_hour,
+       CAST(CASE WHEN prediction < 0 THEN 0 WHEN prediction >= 1 THEN 10001
+                 ELSE floor(prediction * 10000) + 1 END AS BIGINT) AS bucket,
+       count(*) AS example_count, CAST(sum(label) AS BIGINT) AS label_sum, sum(prediction) AS prediction_sum
+FROM s GROUP BY ALL
+"""
+
+SELECT_STORED_SLICE_SQL = """
+SELECT model_name, trip_start_hour, example_count, accuracy, auc, auc_precision_recall, label_mean, prediction_mean
+FROM (""" + SLICED_METRICS_BY_HOUR_SQL + """)
+WHERE model_name = 'wide_deep_v1' AND NOT is_overall AND trip_start_hour = 5
+"""
+
+EXPORT_NAMED_METRICS_SQL = """
+WITH m AS (SELECT model_name, accuracy, auc, auc_precision_recall FROM (""" + SLICED_METRICS_BY_HOUR_SQL + """)
+           WHERE is_overall)
+SELECT model_name, 'accuracy' AS name, accuracy AS value FROM m
+UNION ALL SELECT model_name, 'auc', auc FROM m
+UNION ALL SELECT model_name, 'auc-precision-recall', auc_precision_recall FROM m
+"""

@@ -94,7 +94,7 @@ def run_trainer(spark: SparkSession, fitted: TransformOutput, folder: str, **ove
     bundle(transform, classifier, keep_label=True).write().overwrite().save(out.evaluation_model)
     scored = classifier.transform(assemble_inputs(read_store(spark, fitted.transformed(EVAL))))
     summary = E.with_overall(E.score_summary(scored, [], "label", "probability"), [], None)
-    metrics = E.binary_metrics(summary, []).join(E.auc_metrics(summary, []))
+    metrics = E.join_slices(E.binary_metrics(summary, []), E.auc_metrics(summary, []), [])
     exported = E.export_metrics(metrics, [], EXPORTED)
     rows = {r["name"]: r["value"] for r in exported.collect()}
     save_document(spark, rows, out.metrics)

@@ -179,3 +179,54 @@ def apply_buckets(spark: SparkSession, tables: str) -> DataFrame:
         .fit(raw_split(spark, tables, TRAIN))
     return model.transform(raw_split(spark, tables, EVAL)).select(
         "unique_key", *[f"{c}_xf" for c in P.BUCKET_FEATURES])
+
+
+# Reference SQL (DuckDB) for the single transforms on raw train and eval rows.
+def _split_sql(condition: str) -> str:
+    from skein.plans.taxi_dataset import CHANCE_SQL
+
+    return f"(SELECT *, {CHANCE_SQL} AS u FROM taxi_trips) WHERE u < 0.1 AND {condition}"
+
+
+def _filled(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL OR isnan(CAST({c} AS DOUBLE)) THEN 0 ELSE CAST({c} AS DOUBLE) END"
+
+
+_TRAIN = _split_sql("u <= 0.1 * 0.75")
+_EVAL = _split_sql("u > 0.1 * 0.75")
+
+FIT_Z_SCORES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, avg({_filled(c)}) AS mean, stddev_pop({_filled(c)}) AS std_dev, "
+    f"count(*) AS num_values FROM {_TRAIN}" for c in P.DENSE_FLOAT_FEATURES)
+
+APPLY_Z_SCORES_SQL = f"WITH z AS ({FIT_Z_SCORES_SQL}), e AS (SELECT * FROM {_EVAL})\nSELECT unique_key, " + ", ".join(
+    f"CAST(CASE WHEN (SELECT std_dev FROM z WHERE feature = '{c}') = 0 "
+    f"THEN {_filled(c)} - (SELECT mean FROM z WHERE feature = '{c}') "
+    f"ELSE ({_filled(c)} - (SELECT mean FROM z WHERE feature = '{c}')) / (SELECT std_dev FROM z WHERE feature = '{c}') "
+    f"END AS FLOAT) AS {c}_xf" for c in P.DENSE_FLOAT_FEATURES) + " FROM e"
+
+FIT_VOCABULARIES_SQL = "WITH t AS (SELECT * FROM " + _TRAIN + "), tokens AS (" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, coalesce({c}, '') AS token FROM t" for c in P.VOCAB_FEATURES) + """),
+counts AS (SELECT feature, token, count(*) AS count FROM tokens
+           WHERE token <> '' AND strpos(token, chr(10)) = 0 AND strpos(token, chr(13)) = 0
+           GROUP BY feature, token)
+SELECT feature, token, id, count FROM (
+  SELECT feature, token, CAST(row_number() OVER (PARTITION BY feature ORDER BY count DESC, token DESC) - 1 AS BIGINT)
+         AS id, count FROM counts)
+WHERE id < 1000
+"""
+
+FIT_QUANTILE_BOUNDARIES_SQL = "WITH t AS (SELECT * FROM " + _TRAIN + "), vals AS (" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, {_filled(c)} AS v FROM t" for c in P.BUCKET_FEATURES) + """),
+ranked AS (SELECT feature, v, count(*) OVER (PARTITION BY feature ORDER BY v) AS cum,
+                  count(*) OVER (PARTITION BY feature) AS n FROM vals),
+cands AS (SELECT DISTINCT feature, (SELECT min(v) FROM ranked r2 WHERE r2.feature = k.feature AND r2.cum * 10 >= k.i * r2.n)
+                 AS boundary
+          FROM (SELECT DISTINCT feature, i FROM ranked, range(1, 10) q(i)) k)
+SELECT feature, CAST(row_number() OVER (PARTITION BY feature ORDER BY boundary) - 1 AS BIGINT) AS position, boundary
+FROM cands
+"""
+
+APPLY_BUCKETS_SQL = f"WITH bounds AS ({FIT_QUANTILE_BOUNDARIES_SQL}), e AS (SELECT * FROM {_EVAL})\nSELECT unique_key, " \
+    + ", ".join(f"(SELECT count(*) FROM bounds WHERE feature = '{c}' AND boundary <= {_filled('e.' + c)}) AS {c}_xf"
+                for c in P.BUCKET_FEATURES) + " FROM e"
