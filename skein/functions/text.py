@@ -37,16 +37,26 @@ def decode_codes(code: Column, names: Mapping[int, str] = MOTHER_RACE_NAMES,
     return F.coalesce(F.try_element_at(F.create_map(*pairs), code.cast("long")), F.lit(default))
 
 
-def _shortest_digits(magnitude: Column) -> Column:
-    """Scientific text of a positive finite double with the fewest digits that read back exactly."""
-    candidates = [F.format_string(f"%.{p}e", magnitude) for p in (14, 15)]
-    last = F.format_string("%.16e", magnitude)
-    result = last
-    for candidate in reversed(candidates):
+def _first_exact(magnitude: Column, precisions: list[int]) -> Column:
+    result = F.format_string(f"%.{precisions[-1]}e", magnitude)
+    for p in reversed(precisions[:-1]):
+        candidate = F.format_string(f"%.{p}e", magnitude)
         result = F.when(candidate.cast("double") == magnitude, candidate).otherwise(result)
     return result
 
 
+def _shortest_digits(magnitude: Column) -> Column:
+    """Scientific text of a positive finite double with the fewest digits that read back exactly.
+
+    For normal numbers 15 significant digits always suffice to find the shortest form (its
+    trailing zeros are stripped later); subnormal numbers carry fewer digits, so every
+    precision is tried for them.
+    """
+    normal = _first_exact(magnitude, [14, 15, 16])
+    subnormal = _first_exact(magnitude, list(range(0, 17)))
+    return F.when(magnitude < F.lit(2.2250738585072014e-308), subnormal).otherwise(normal)
+
+
 def python_float_str(x: Column) -> Column:
     """Render a double exactly as Python's ``str(float)`` does.
 

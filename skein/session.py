@@ -103,19 +103,39 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
+_FINGERPRINT: list[str] = []
+
+
+def code_fingerprint() -> str:
+    """A digest of this package's source, so saved outputs of other code are never reused."""
+    if not _FINGERPRINT:
+        import hashlib
+
+        digest = hashlib.sha1()
+        package_dir = os.path.dirname(os.path.abspath(__file__))
+        for folder, _dirs, files in sorted(os.walk(package_dir)):
+            for file_name in sorted(files):
+                if file_name.endswith((".py", ".sql")):
+                    digest.update(file_name.encode("utf-8"))
+                    with open(os.path.join(folder, file_name), "rb") as handle:
+                        digest.update(handle.read())
+        _FINGERPRINT.append(digest.hexdigest()[:12])
+    return _FINGERPRINT[0]
+
+
 def run_once(spark: SparkSession, name: str, key: tuple, build) -> str:
     """Reuse a completed job output keyed by ``key``, or build it.
 
     ``build(folder)`` writes everything below ``folder``; a completion marker is written last,
     so a run that stopped part-way is simply built again (each write replaces its own earlier
     attempt).  Later jobs read the saved artefacts of an earlier job this way, instead of
-    recomputing them.
+    recomputing them.  The key includes a digest of this package's code.
     """
     import hashlib
 
     from skein.sources.stores import is_committed, save_document
 
-    digest = hashlib.sha1(repr((name,) + tuple(key)).encode("utf-8")).hexdigest()[:16]
+    digest = hashlib.sha1(repr((name, code_fingerprint()) + tuple(key)).encode("utf-8")).hexdigest()[:16]
     folder = f"{shared_root(spark)}/{name}-{digest}"
     marker = f"{folder}/_complete"
     if is_committed(spark, marker):
