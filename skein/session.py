@@ -129,13 +129,15 @@ def run_once(spark: SparkSession, name: str, key: tuple, build) -> str:
     ``build(folder)`` writes everything below ``folder``; a completion marker is written last,
     so a run that stopped part-way is simply built again (each write replaces its own earlier
     attempt).  Later jobs read the saved artefacts of an earlier job this way, instead of
-    recomputing them.  The key includes a digest of this package's code.
+    recomputing them.  The key includes a digest of this package's code and the session's
+    ``skein.run.tag`` setting, so a run can ask for outputs of its own.
     """
     import hashlib
 
     from skein.sources.stores import is_committed, save_document
 
-    digest = hashlib.sha1(repr((name, code_fingerprint()) + tuple(key)).encode("utf-8")).hexdigest()[:16]
+    tag = spark.conf.get("skein.run.tag", "")
+    digest = hashlib.sha1(repr((name, code_fingerprint(), tag) + tuple(key)).encode("utf-8")).hexdigest()[:16]
     folder = f"{shared_root(spark)}/{name}-{digest}"
     marker = f"{folder}/_complete"
     if is_committed(spark, marker):
