@@ -78,9 +78,8 @@ def read_examples(spark: SparkSession, out: DatasetOutput, split: str | None = N
 
 def taxi_dataset_job(spark: SparkSession, tables: str, rate: float = P.SAMPLE_RATE,
                      fraction: float = P.TRAIN_FRACTION) -> DataFrame:
-    """Run the dataset job into a new folder and return the examples read back with their split."""
-    out = run_dataset_job(spark, trips_table(spark, tables), new_run_dir(spark, "taxi-dataset"), rate, fraction)
-    return read_examples(spark, out)
+    """The dataset job's examples read back from its split folders, with their split."""
+    return read_examples(spark, dataset_for(spark, tables, rate, fraction))
 
 
 def interrupted_then_rerun(spark: SparkSession, trips: DataFrame, folder: str, rate: float, fraction: float,

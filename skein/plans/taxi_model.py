@@ -40,7 +40,7 @@ from skein.sources.tables import read_table
 EXPORTED = ["accuracy", "auc", "auc_precision_recall"]
 # Training settings of the preset: rounds of parameter averaging, passes per round, Adagrad
 # rate, shard count and seed.
-TRAINING = {"rounds": 10, "localEpochs": 2, "learningRate": 0.1, "shards": 8, "seed": 0, "batchSize": 40}
+TRAINING = {"rounds": 4, "localEpochs": 5, "learningRate": 0.1, "shards": 8, "seed": 0, "batchSize": 40}
 
 
 @dataclass
@@ -140,14 +140,19 @@ SLICED_COLUMNS = ["is_overall", "trip_start_hour", "example_count", "accuracy",
 
 
 def taxi_model_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Run the whole model job into a new folder; return the stored eval metrics by slice."""
-    out = run_model_job(spark, tables, new_run_dir(spark, "taxi-model"))
+    """The model job's eval metrics by slice, as stored by the job (run once per tables and code)."""
+    out = model_for(spark, tables)
     return read_store(spark, f"{out.evaluation}/metrics").select(*SLICED_COLUMNS)
 
 
 def trainer_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Train on transformed train, evaluate on transformed eval, export normalised metrics."""
-    return run_trainer(spark, transform_for(spark, tables), new_run_dir(spark, "taxi-trainer"))
+    """The trainer step's exported metrics (normalised names), as saved by the model job."""
+    import json
+
+    from skein.sources.stores import load_document
+
+    metrics = json.loads(load_document(spark, model_for(spark, tables).metrics))
+    return spark.createDataFrame(sorted(metrics.items()), "name string, value double")
 
 
 def model_analysis_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -225,7 +230,7 @@ def train_wide_deep_classifier(spark: SparkSession, tables: str) -> DataFrame:
     return scored.select("probability", "label")
 
 
-def resume_training_after_stop(spark: SparkSession, tables: str, stop_after: int = 4) -> DataFrame:
+def resume_training_after_stop(spark: SparkSession, tables: str, stop_after: int = 2) -> DataFrame:
     """Train, stop after some rounds, resume from the latest saved round; eval probabilities.
 
     Also reports the probabilities of an uninterrupted run with the same settings.

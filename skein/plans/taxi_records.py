@@ -10,8 +10,9 @@ from pyspark.sql import types as T
 
 from skein.operators.sampling import EVAL, TRAIN
 from skein.plans import taxi_preset as P
-from skein.plans.taxi_dataset import shuffled_examples, trips_table
+from skein.plans.taxi_dataset_job import dataset_for
 from skein.session import new_run_dir
+from skein.sources.stores import read_store
 from skein.sources.tfrecord import read_records, write_records
 
 
@@ -38,8 +39,12 @@ def read_split_folders(spark: SparkSession, paths: dict[str, str], schema: T.Str
 
 
 def export_trip_records(spark: SparkSession, tables: str) -> DataFrame:
-    """Write the sampled train and eval examples as record shards and decode them again."""
-    examples = shuffled_examples(trips_table(spark, tables), P.SAMPLE_RATE, P.TRAIN_FRACTION)
+    """Write the dataset job's train and eval examples as record shards and decode them again.
+
+    Each split is read from its own example folder (partition pruning), so the export reads
+    only the written examples, never the raw trips again.
+    """
+    examples = read_store(spark, dataset_for(spark, tables).examples)
     schema = example_schema(examples, P.FEATURES)
     paths = export_examples(examples, new_run_dir(spark, "taxi-records"))
     return read_split_folders(spark, paths, schema).select("split", *P.FEATURES)

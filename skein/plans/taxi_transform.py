@@ -99,17 +99,13 @@ def transform_for(spark: SparkSession, tables: str) -> TransformOutput:
 
 
 def analyze_and_transform_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Fit on train, save the transform and return the transformed train rows as written."""
-    out = run_analyze_and_transform(spark, dataset_for(spark, tables), new_run_dir(spark, "taxi-analyze"))
-    return read_store(spark, out.transformed(TRAIN))
+    """The transformed train rows written next to the transform fitted on them."""
+    return read_store(spark, transform_for(spark, tables).transformed(TRAIN))
 
 
 def transform_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Apply the saved train transform to eval and return the transformed eval rows as written."""
-    dataset = dataset_for(spark, tables)
-    fitted = transform_for(spark, tables)
-    target = run_transform(spark, dataset, fitted.transform, new_run_dir(spark, "taxi-transform-eval"))
-    return read_store(spark, target)
+    """The eval rows transformed with the saved train transform, as written."""
+    return read_store(spark, transform_for(spark, tables).transformed(EVAL))
 
 
 def analyze_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -65,3 +65,42 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def is_committed(spark: SparkSession, path: str) -> bool:
     """Whether a table folder holds a committed write (Spark's success marker)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def _arrow_fs(path: str):
+    from pyarrow import fs as pafs
+
+    uri = path
+    if uri.startswith("file:") and not uri.startswith("file://"):
+        uri = "file://" + uri[len("file:"):]
+    if "://" not in uri:
+        uri = "file://" + uri
+    return pafs.FileSystem.from_uri(uri)
+
+
+def write_small_file(path: str, data: bytes) -> None:
+    """Write a small file from the driver: to a hidden name first, then moved into place."""
+    filesystem, local = _arrow_fs(path)
+    folder, name = local.rsplit("/", 1)
+    filesystem.create_dir(folder, recursive=True)
+    hidden = f"{folder}/.{name}.writing"
+    with filesystem.open_output_stream(hidden) as out:
+        out.write(data)
+    filesystem.move(hidden, local)
+
+
+def read_small_file(path: str) -> bytes | None:
+    """Read a small file written by ``write_small_file``; None when it does not exist."""
+    from pyarrow import fs as pafs
+
+    filesystem, local = _arrow_fs(path)
+    if filesystem.get_file_info(local).type != pafs.FileType.File:
+        return None
+    with filesystem.open_input_stream(local) as stream:
+        return stream.read()
+
+
+def delete_file(path: str) -> None:
+    """Delete one file this process wrote earlier in the same run."""
+    filesystem, local = _arrow_fs(path)
+    filesystem.delete_file(local)

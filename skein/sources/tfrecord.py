@@ -68,6 +68,87 @@ def masked_crc(data: bytes) -> int:
     return (((crc >> 15) | (crc << 17)) + 0xA282EAD8) & 0xFFFFFFFF
 
 
+def crc32c_many(items: Sequence[bytes]):
+    """CRC-32C of many byte strings at once: one NumPy step per byte position."""
+    import numpy as np
+
+    count = len(items)
+    if count == 0:
+        return np.zeros(0, dtype=np.uint32)
+    lengths = np.fromiter((len(x) for x in items), dtype=np.int64, count=count)
+    longest = int(lengths.max())
+    crc = np.full(count, 0xFFFFFFFF, dtype=np.uint32)
+    if longest:
+        flat = np.frombuffer(b"".join(items), dtype=np.uint8)
+        starts = np.cumsum(lengths) - lengths
+        grid = np.zeros((count, longest), dtype=np.uint8)
+        rows = np.repeat(np.arange(count), lengths)
+        grid[rows, np.arange(flat.size) - np.repeat(starts, lengths)] = flat
+        table = _table_array()
+        for position in range(longest):
+            updated = table[(crc ^ grid[:, position]) & 0xFF] ^ (crc >> 8)
+            crc = np.where(lengths > position, updated, crc)
+    return crc ^ np.uint32(0xFFFFFFFF)
+
+
+_TABLE_ARRAY: list = []
+
+
+def _table_array():
+    import numpy as np
+
+    if not _TABLE_ARRAY:
+        _TABLE_ARRAY.append(np.array(_TABLE, dtype=np.uint32))
+    return _TABLE_ARRAY[0]
+
+
+def masked_many(items: Sequence[bytes]):
+    """Masked checksums of many byte strings (see ``masked_crc``)."""
+    import numpy as np
+
+    crc = crc32c_many(items).astype(np.uint64)
+    rotated = ((crc >> np.uint64(15)) | (crc << np.uint64(17))) & np.uint64(0xFFFFFFFF)
+    return ((rotated + np.uint64(0xA282EAD8)) & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+
+
+def frame_many(payloads: Sequence[bytes]) -> bytes:
+    """Framed records of many payloads, checksums computed together."""
+    lengths = [struct.pack("<Q", len(p)) for p in payloads]
+    length_crcs = masked_many(lengths)
+    payload_crcs = masked_many(payloads)
+    parts = []
+    for length, length_crc, payload, payload_crc in zip(lengths, length_crcs.tolist(), payloads,
+                                                        payload_crcs.tolist()):
+        parts.append(length + struct.pack("<I", length_crc) + payload + struct.pack("<I", payload_crc))
+    return b"".join(parts)
+
+
+def read_frames_checked(stream, batch: int = 4096) -> Iterator[list[bytes]]:
+    """Lists of payloads from a (decompressed) stream; checksums verified per list."""
+    pending: list[tuple[bytes, int, bytes, int]] = []
+    while True:
+        header = stream.read(12)
+        if header:
+            if len(header) < 12:
+                raise ValueError("truncated record header")
+            (length,) = struct.unpack("<Q", header[:8])
+            payload = stream.read(length)
+            footer = stream.read(4)
+            if len(payload) < length or len(footer) < 4:
+                raise ValueError("truncated record")
+            pending.append((header[:8], struct.unpack("<I", header[8:])[0], payload, struct.unpack("<I", footer)[0]))
+        if pending and (len(pending) >= batch or not header):
+            length_ok = masked_many([p[0] for p in pending]).tolist() == [p[1] for p in pending]
+            if not length_ok:
+                raise ValueError("corrupt record: length checksum mismatch")
+            if masked_many([p[2] for p in pending]).tolist() != [p[3] for p in pending]:
+                raise ValueError("corrupt record: payload checksum mismatch")
+            yield [p[2] for p in pending]
+            pending = []
+        if not header:
+            return
+
+
 def frame(payload: bytes) -> bytes:
     """One framed record."""
     length = struct.pack("<Q", len(payload))
@@ -255,6 +336,135 @@ def _column_value(kind: int, values: list, data_type: T.DataType):
     return value
 
 
+def _column_entries(name: str, data_type: T.DataType, column: pa.Array) -> list[bytes]:
+    """The encoded map entry of one feature for every row of a column.
+
+    Scalar columns use precomputed prefixes (the message lengths are fixed or depend only on
+    a varint's length); lists take the general path.
+    """
+    key_part = _field(1, name.encode("utf-8"))
+    kind = _kind_of(data_type)
+    values = column.to_pylist()
+    empty = _field(1, key_part + _field(2, _field(kind, b"")))
+    if isinstance(data_type, T.ArrayType):
+        return [_field(1, key_part + _field(2, encode_feature(kind, _values(v, data_type)))) for v in values]
+    if kind == KIND_FLOAT:
+        import numpy as np
+
+        raw = np.asarray([0.0 if v is None else v for v in values], dtype=np.float32).tobytes()
+        prefix = _field(1, key_part + _field(2, _field(2, _field(1, b"0000"))))[:-4]
+        return [empty if v is None else prefix + raw[4 * i:4 * i + 4] for i, v in enumerate(values)]
+    if kind == KIND_INT:
+        prefixes = {}
+        for n in range(1, 11):
+            prefixes[n] = _field(1, key_part + _field(2, _field(3, _field(1, b"0" * n))))[:-n]
+        out = []
+        for v in values:
+            if v is None:
+                out.append(empty)
+            else:
+                encoded = _varint(v)
+                out.append(prefixes[len(encoded)] + encoded)
+        return out
+    out = []
+    for v in values:
+        if v is None:
+            out.append(empty)
+        else:
+            data = v.encode("utf-8") if isinstance(v, str) else bytes(v)
+            out.append(_field(1, key_part + _field(2, _field(1, _field(1, data)))))
+    return out
+
+
+def encode_batch(batch: pa.RecordBatch, schema: T.StructType) -> list[bytes]:
+    """Serialized examples of every row of an Arrow batch (features in sorted name order)."""
+    fields = sorted(schema.fields, key=lambda f: f.name)
+    columns = [_column_entries(f.name, f.dataType, batch.column(f.name)) for f in fields]
+    payloads = []
+    for entries in zip(*columns):
+        body = b"".join(entries)
+        payloads.append(_field(1, body))
+    return payloads
+
+
+_EXAMPLE_CLASS: list = []
+
+
+def example_message_class():
+    """The example message class built with the installed protobuf runtime, or None."""
+    if _EXAMPLE_CLASS:
+        return _EXAMPLE_CLASS[0]
+    try:
+        from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
+    except ImportError:
+        _EXAMPLE_CLASS.append(None)
+        return None
+    F = descriptor_pb2.FieldDescriptorProto
+    proto = descriptor_pb2.FileDescriptorProto(name="skein_example.proto", package="skein", syntax="proto3")
+    for name, kind in [("BytesList", F.TYPE_BYTES), ("FloatList", F.TYPE_FLOAT), ("Int64List", F.TYPE_INT64)]:
+        message = proto.message_type.add(name=name)
+        message.field.add(name="value", number=1, type=kind, label=F.LABEL_REPEATED)
+    feature = proto.message_type.add(name="Feature")
+    feature.oneof_decl.add(name="kind")
+    for number, name, field_name in [(1, "BytesList", "bytes_list"), (2, "FloatList", "float_list"),
+                                     (3, "Int64List", "int64_list")]:
+        feature.field.add(name=field_name, number=number, type=F.TYPE_MESSAGE, type_name=f".skein.{name}",
+                          label=F.LABEL_OPTIONAL, oneof_index=0)
+    features = proto.message_type.add(name="Features")
+    entry = features.nested_type.add(name="FeatureEntry")
+    entry.options.map_entry = True
+    entry.field.add(name="key", number=1, type=F.TYPE_STRING, label=F.LABEL_OPTIONAL)
+    entry.field.add(name="value", number=2, type=F.TYPE_MESSAGE, type_name=".skein.Feature", label=F.LABEL_OPTIONAL)
+    features.field.add(name="feature", number=1, type=F.TYPE_MESSAGE, type_name=".skein.Features.FeatureEntry",
+                       label=F.LABEL_REPEATED)
+    example = proto.message_type.add(name="Example")
+    example.field.add(name="features", number=1, type=F.TYPE_MESSAGE, type_name=".skein.Features",
+                      label=F.LABEL_OPTIONAL)
+    pool = descriptor_pool.DescriptorPool()
+    pool.Add(proto)
+    _EXAMPLE_CLASS.append(message_factory.GetMessageClass(pool.FindMessageTypeByName("skein.Example")))
+    return _EXAMPLE_CLASS[0]
+
+
+def decode_payloads(payloads: list[bytes], schema: T.StructType) -> dict[str, list]:
+    """Column values of many serialized examples under a schema.
+
+    Uses the installed protobuf runtime when there is one, else the parser above.  A feature
+    absent or with an empty list is NULL (an empty list for list columns).
+    """
+    columns: dict[str, list] = {f.name: [] for f in schema.fields}
+    message = example_message_class()
+    if message is None:
+        for payload in payloads:
+            example = decode_example(payload)
+            for f in schema.fields:
+                kind, values = example.get(f.name, (0, []))
+                columns[f.name].append(_column_value(kind, values, f.dataType))
+        return columns
+    kinds = {KIND_BYTES: "bytes_list", KIND_FLOAT: "float_list", KIND_INT: "int64_list"}
+    plan = [(f.name, f.dataType, isinstance(f.dataType, T.ArrayType),
+             isinstance(f.dataType.elementType if isinstance(f.dataType, T.ArrayType) else f.dataType, T.StringType))
+            for f in schema.fields]
+    parse = message.FromString
+    for payload in payloads:
+        feature_map = parse(payload).features.feature
+        for name, _data_type, is_list, is_text in plan:
+            target = columns[name]
+            if name not in feature_map:
+                target.append([] if is_list else None)
+                continue
+            feature = feature_map[name]
+            kind = feature.WhichOneof("kind")
+            values = list(getattr(feature, kind).value) if kind else []
+            if is_text:
+                values = [v.decode("utf-8") for v in values]
+            if is_list:
+                target.append(values)
+            else:
+                target.append(values[0] if values else None)
+    return columns
+
+
 # ---------------------------------------------------------------- file system helpers
 
 
@@ -317,21 +527,9 @@ class _Reader(DataSourceReader):
     def read(self, partition: _Shard):
         filesystem, local = _filesystem(partition.path)
         arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in self.schema.fields])
-        columns: dict[str, list] = {f.name: [] for f in self.schema.fields}
-        count = 0
         with filesystem.open_input_stream(local, compression="gzip") as stream:
-            for payload in read_frames(stream):
-                example = decode_example(payload)
-                for f in self.schema.fields:
-                    kind, values = example.get(f.name, (0, []))
-                    columns[f.name].append(_column_value(kind, values, f.dataType))
-                count += 1
-                if count == self.batch_rows:
-                    yield pa.RecordBatch.from_pydict(columns, schema=arrow_schema)
-                    columns = {f.name: [] for f in self.schema.fields}
-                    count = 0
-        if count:
-            yield pa.RecordBatch.from_pydict(columns, schema=arrow_schema)
+            for payloads in read_frames_checked(stream, self.batch_rows):
+                yield pa.RecordBatch.from_pydict(decode_payloads(payloads, self.schema), schema=arrow_schema)
 
 
 def _arrow_type(data_type: T.DataType) -> pa.DataType:
@@ -365,9 +563,10 @@ class _Writer(DataSourceArrowWriter):
         records = 0
         with filesystem.open_output_stream(local, compression="gzip") as out:
             for batch in iterator:
-                for row in batch.to_pylist():
-                    out.write(frame(encode_row(row, self.schema)))
-                    records += 1
+                if batch.num_rows == 0:
+                    continue
+                out.write(frame_many(encode_batch(batch, self.schema)))
+                records += batch.num_rows
         return _Staged(staged=staged, final=f"{self.path}/{name}", records=records)
 
     def commit(self, messages) -> None:
