@@ -80,6 +80,32 @@ def score_summary(scored: DataFrame, slice_columns: Sequence[str], label: str =
     )
 
 
+def sliced_summary(scored: DataFrame, group: Sequence[str], slice_column: str | None, label: str = "label",
+                   prediction: str = "prediction") -> DataFrame:
+    """The score summary of the overall slice and of every non-NULL slice value, in one pass.
+
+    One aggregation over grouping sets (with and without the slice column): each row is
+    counted in its own slice and in the overall slice, and ``grouping()`` tells the overall
+    rows apart from rows whose slice value is NULL (those count only overall).
+    """
+    p = F.col(prediction).cast("double")
+    levels = scored.select(
+        *group, *([slice_column] if slice_column else []),
+        F.col(label).cast("long").alias("label"),
+        curve_level(p).alias("level"), auc_level(p).alias("auc_level"), calibration_bucket(p).alias("bucket"),
+        p.alias("_p"), log_loss_term(F.col(label), p).alias("_loss"))
+    keys = [*group, "label", "level", "auc_level", "bucket"]
+    sums = [F.count(F.lit(1)).alias("n"), F.sum("_p").alias("p_sum"), F.sum("_loss").alias("loss_sum")]
+    if slice_column is None:
+        return levels.groupBy(*keys).agg(*sums).select(*group, F.lit(True).alias("is_overall"), *keys[len(group):],
+                                                       "n", "p_sum", "loss_sum")
+    summary = levels.groupingSets([[*keys, slice_column], keys], *keys, slice_column).agg(
+        *sums, F.grouping(slice_column).alias("_overall"))
+    summary = summary.where((F.col("_overall") == 1) | F.col(slice_column).isNotNull())
+    return summary.select(*group, (F.col("_overall") == 1).alias("is_overall"), slice_column,
+                          "label", "level", "auc_level", "bucket", "n", "p_sum", "loss_sum")
+
+
 def with_overall(summary: DataFrame, group: Sequence[str], slice_column: str | None) -> DataFrame:
     """Add ``is_overall`` slices: the whole group, and each non-NULL value of ``slice_column``."""
     keys = ["label", "level", "auc_level", "bucket"]

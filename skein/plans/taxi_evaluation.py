@@ -40,8 +40,7 @@ def scored_trips(spark: SparkSession, tables: str) -> DataFrame:
 
 def trip_score_summary(spark: SparkSession, tables: str) -> DataFrame:
     """The bounded score summary per model and start hour, with the overall slices added."""
-    summary = E.score_summary(scored_trips(spark, tables), ["model_name", "trip_start_hour"])
-    return E.with_overall(summary, MODEL_KEYS, "trip_start_hour")
+    return E.sliced_summary(scored_trips(spark, tables), MODEL_KEYS, "trip_start_hour")
 
 
 def _overall(summary: DataFrame) -> DataFrame:
@@ -71,8 +70,12 @@ def sliced_metrics_table(summary: DataFrame) -> DataFrame:
 
 
 def write_evaluation(spark: SparkSession, summary: DataFrame, keys: list[str], folder: str) -> dict[str, str]:
-    """Store metrics, threshold curves and calibration per slice, reloadable by slice."""
-    summary = summary.checkpoint(eager=False)
+    """Store metrics, threshold curves and calibration per slice, reloadable by slice.
+
+    The summary is bounded by slices x score levels; it is checkpointed once so the three
+    tables do not each recompute the join below it.
+    """
+    summary = summary.checkpoint(eager=True)
     paths = {"metrics": f"{folder}/metrics", "curves": f"{folder}/threshold_curves",
              "calibration": f"{folder}/calibration"}
     write_table(E.sliced_metrics(summary, keys), paths["metrics"])

@@ -93,7 +93,7 @@ def run_trainer(spark: SparkSession, fitted: TransformOutput, folder: str, **ove
     bundle(transform, classifier, keep_label=False).write().overwrite().save(out.serving)
     bundle(transform, classifier, keep_label=True).write().overwrite().save(out.evaluation_model)
     scored = classifier.transform(assemble_inputs(read_store(spark, fitted.transformed(EVAL))))
-    summary = E.with_overall(E.score_summary(scored, [], "label", "probability"), [], None)
+    summary = E.sliced_summary(scored, [], None, "label", "probability")
     metrics = E.join_slices(E.binary_metrics(summary, []), E.auc_metrics(summary, []), [])
     exported = E.export_metrics(metrics, [], EXPORTED)
     rows = {r["name"]: r["value"] for r in exported.collect()}
@@ -103,8 +103,7 @@ def run_trainer(spark: SparkSession, fitted: TransformOutput, folder: str, **ove
 
 def eval_slices(spark: SparkSession, scored: DataFrame, folder: str) -> DataFrame:
     """Overall and per-hour metrics of scored eval rows; metrics, curves and calibration stored."""
-    summary = E.with_overall(E.score_summary(scored, ["trip_start_hour"], "label", "prediction"), [],
-                             "trip_start_hour").checkpoint(eager=False)
+    summary = E.sliced_summary(scored, [], "trip_start_hour", "label", "prediction").checkpoint(eager=True)
     keys = ["is_overall", "trip_start_hour"]
     write_table(E.sliced_metrics(summary, keys), f"{folder}/metrics")
     write_table(E.threshold_curves(summary, keys), f"{folder}/threshold_curves")
