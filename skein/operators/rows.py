@@ -37,6 +37,10 @@ def split_routes(df: DataFrame, outputs: list[str], route_column: str = "route")
 def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """Apply a Python function to Arrow record batches, partition by partition."""
 
+    from skein.session import ship_package
+
+    ship_package(df.sparkSession)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield fn(batch)

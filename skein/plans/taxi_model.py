@@ -229,10 +229,16 @@ def train_wide_deep_classifier(spark: SparkSession, tables: str) -> DataFrame:
     return scored.select("probability", "label")
 
 
-def resume_training_after_stop(spark: SparkSession, tables: str, stop_after: int = 2) -> DataFrame:
-    """Train, stop after some rounds, resume from the latest saved round; eval probabilities.
+def warm_start_weights(model_folder: str) -> list[float]:
+    """The classifier parameters of a saved serving or evaluation model, to start from."""
+    model = PipelineModel.load(model_folder)
+    return [float(w) for w in model.stages[-1].parameters()]
+
 
-    Also reports the probabilities of an uninterrupted run with the same settings.
+def resume_training_after_stop(spark: SparkSession, tables: str, stop_after: int = 2) -> DataFrame:
+    """Train, stop after some rounds and resume from the latest saved round; also warm-start a
+    short run from the saved model.  Eval probabilities of the resumed run, of an uninterrupted
+    run with the same settings (they are equal), and of the warm-started run.
     """
     folder = new_run_dir(spark, "taxi-resume")
     train = assemble_inputs(_transformed(spark, tables, TRAIN))
@@ -240,8 +246,12 @@ def resume_training_after_stop(spark: SparkSession, tables: str, stop_after: int
     wide_deep(f"{folder}/checkpoints", rounds=stop_after).fit(train)
     resumed = wide_deep(f"{folder}/checkpoints", resume=True).fit(train)
     straight = wide_deep(f"{folder}/straight").fit(train)
-    a = resumed.transform(eval_inputs).withColumnRenamed("probability", "resumed")
-    return straight.transform(a).select("resumed", F.col("probability").alias("uninterrupted"), "label")
+    warm = wide_deep(f"{folder}/warm", rounds=1,
+                     initialWeights=warm_start_weights(model_for(spark, tables).serving)).fit(train)
+    scored = resumed.transform(eval_inputs).withColumnRenamed("probability", "resumed")
+    scored = straight.transform(scored).withColumnRenamed("probability", "uninterrupted")
+    scored = warm.transform(scored).withColumnRenamed("probability", "warm_started")
+    return scored.select("resumed", "uninterrupted", "warm_started", "label")
 
 
 def custom_trainer(spark: SparkSession, tables: str) -> DataFrame:

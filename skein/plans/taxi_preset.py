@@ -81,3 +81,27 @@ def trip_base_query(trips: DataFrame) -> DataFrame:
 def with_chance(df: DataFrame, key: str = ROW_ID) -> DataFrame:
     """Add the key's selection chance ``u``."""
     return df.withColumn("selection_chance", selection_chance(F.col(key)))
+
+
+# The base feature query as Spark SQL text over a view named ``taxi_trips``; the same rows as
+# ``trip_base_query``.  Calendar parts come from UTC epoch seconds, so the session time zone
+# does not matter.
+TRIP_BASE_QUERY_SPARK_SQL = """
+WITH t AS (SELECT *, unix_seconds(trip_start_timestamp) AS _s FROM taxi_trips)
+SELECT unique_key AS row_id, pickup_community_area, fare,
+       CAST(month(date_from_unix_date(CAST(floor(_s / 86400) AS INT))) AS BIGINT) AS trip_start_month,
+       CAST(floor(pmod(_s, 86400) / 3600) AS BIGINT) AS trip_start_hour,
+       CAST(dayofweek(date_from_unix_date(CAST(floor(_s / 86400) AS INT))) AS BIGINT) AS trip_start_day,
+       _s AS trip_start_timestamp,
+       pickup_latitude, pickup_longitude, dropoff_latitude, dropoff_longitude, trip_miles,
+       pickup_census_tract, dropoff_census_tract, payment_type, company, trip_seconds,
+       dropoff_community_area, tips
+FROM t
+"""
+
+
+def trips_from_query(spark, trips: DataFrame, query: str = TRIP_BASE_QUERY_SPARK_SQL) -> DataFrame:
+    """Rows of a user's SQL query over the trips table (registered as the view ``taxi_trips``)."""
+    from skein.sources.tables import query_source
+
+    return query_source(spark, query, {TRIPS: trips})

@@ -123,3 +123,19 @@ def test_interrupted_job_leaves_no_partial_output(spark, odd):
     first = read_examples(spark, out)
     second = read_examples(spark, again)
     assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
+
+
+def test_base_query_as_sql_text(spark, odd):
+    from skein.plans import taxi_preset as P
+
+    trips = D.trips_table(spark, odd)
+    as_sql = P.trips_from_query(spark, trips)
+    as_frames = P.trip_base_query(trips)
+    assert as_sql.columns == as_frames.columns
+    assert as_sql.exceptAll(as_frames).count() == 0 and as_frames.exceptAll(as_sql).count() == 0
+
+
+def test_resume_equals_uninterrupted(spark, small):
+    rows = M.resume_training_after_stop(spark, small).collect()
+    assert rows and all(r["resumed"] == r["uninterrupted"] for r in rows)
+    assert all(0 <= r["warm_started"] <= 1 for r in rows)
