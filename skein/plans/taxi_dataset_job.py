@@ -165,3 +165,55 @@ FROM taxi_trips WHERE {CHANCE_SQL} < 0.1
 
 
 TAXI_DATASET_JOB_SQL = _dataset_sql()
+
+
+def _schema_sql() -> dict[str, str]:
+    """Reference SQL (DuckDB) for the statistics, schema and conformance reports."""
+    from skein.plans.taxi_profile import _TYPES
+
+    example_type = {c: ("BYTES" if _TYPES[c] == "STRING" else _TYPES[c]) for c in P.FEATURES}
+    data = f"WITH d AS ({TAXI_DATASET_JOB_SQL}), train AS (SELECT * FROM d WHERE split = 'train')\n"
+
+    def stats(c: str) -> str:
+        kind = _TYPES[c]
+        if kind == "STRING":
+            return (f"SELECT split, '{c}' AS feature, 'STRING' AS type, count({c}) AS num_present, "
+                    f"count(*) - count({c}) AS num_missing, NULL::DOUBLE AS mean, NULL::DOUBLE AS std_dev, "
+                    f"NULL::BIGINT AS num_zeros, NULL::DOUBLE AS min, NULL::DOUBLE AS max, "
+                    f"count(DISTINCT {c}) AS unique, avg(strlen({c})) AS avg_length FROM d GROUP BY split")
+        v = f"CASE WHEN NOT isnan(CAST({c} AS DOUBLE)) THEN CAST({c} AS DOUBLE) END"
+        return (f"SELECT split, '{c}' AS feature, '{kind}' AS type, count({c}) AS num_present, "
+                f"count(*) - count({c}) AS num_missing, avg({v}) AS mean, stddev_pop({v}) AS std_dev, "
+                f"count(*) FILTER (WHERE CAST({c} AS DOUBLE) = 0) AS num_zeros, min({v}) AS min, max({v}) AS max, "
+                f"NULL::BIGINT AS unique, NULL::DOUBLE AS avg_length FROM d GROUP BY split")
+
+    schema_rows = "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS feature, '{example_type[c]}' AS type, count({c}) = count(*) AS required, "
+        f"TRUE AS single_valued, "
+        + (f"CASE WHEN count(DISTINCT {c}) <= 100 THEN '{c}' END" if example_type[c] == "BYTES" else "NULL::VARCHAR")
+        + " AS domain FROM train" for c in P.FEATURES)
+    domains = "\nUNION ALL\n".join(
+        f"SELECT DISTINCT '{c}' AS feature, {c} AS value FROM train WHERE {c} IS NOT NULL "
+        f"AND (SELECT count(DISTINCT {c}) FROM train) <= 100" for c in P.STRING_FEATURES)
+    conform_eval = data + ", s AS (" + schema_rows + ")\nSELECT s.feature, s.type, s.required, CAST(CASE " + " ".join(
+        f"WHEN s.feature = '{c}' THEN (SELECT count(*) FROM d WHERE split = 'eval' AND {c} IS NULL)"
+        for c in P.FEATURES) + " END * CAST(s.required AS INT) AS BIGINT) AS violations FROM s"
+    conform_requests = data + ", s AS (" + schema_rows + ")\nSELECT s.feature, s.type, s.required, CAST(CASE " + " ".join(
+        f"WHEN s.feature = '{c}' THEN (SELECT count(*) FROM trip_requests WHERE {c} IS NULL)"
+        for c in P.FEATURES if c != P.LABEL_KEY) + f" END * CAST(s.required AS INT) AS BIGINT) AS violations " \
+        f"FROM s WHERE s.feature <> '{P.LABEL_KEY}'"
+    return {
+        "split_statistics_job": data + "\nUNION ALL\n".join(stats(c) for c in P.FEATURES),
+        "infer_feature_schema": data + schema_rows,
+        "infer_string_domains": data + domains,
+        "conform_eval_to_train_schema": conform_eval,
+        "conform_requests_to_schema": conform_requests,
+    }
+
+
+_SCHEMA_SQL = _schema_sql()
+SPLIT_STATISTICS_JOB_SQL = _SCHEMA_SQL["split_statistics_job"]
+INFER_FEATURE_SCHEMA_SQL = _SCHEMA_SQL["infer_feature_schema"]
+INFER_STRING_DOMAINS_SQL = _SCHEMA_SQL["infer_string_domains"]
+CONFORM_EVAL_TO_TRAIN_SCHEMA_SQL = _SCHEMA_SQL["conform_eval_to_train_schema"]
+CONFORM_REQUESTS_TO_SCHEMA_SQL = _SCHEMA_SQL["conform_requests_to_schema"]

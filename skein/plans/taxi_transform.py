@@ -201,8 +201,9 @@ APPLY_Z_SCORES_SQL = f"WITH z AS ({FIT_Z_SCORES_SQL}), e AS (SELECT * FROM {_EVA
     f"ELSE ({_filled(c)} - (SELECT mean FROM z WHERE feature = '{c}')) / (SELECT std_dev FROM z WHERE feature = '{c}') "
     f"END AS FLOAT) AS {c}_xf" for c in P.DENSE_FLOAT_FEATURES) + " FROM e"
 
-FIT_VOCABULARIES_SQL = "WITH t AS (SELECT * FROM " + _TRAIN + "), tokens AS (" + "\nUNION ALL\n".join(
-    f"SELECT '{c}' AS feature, coalesce({c}, '') AS token FROM t" for c in P.VOCAB_FEATURES) + """),
+def _vocabulary_sql(train_from: str) -> str:
+    return "WITH t AS (SELECT * FROM " + train_from + "), tokens AS (" + "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS feature, coalesce({c}, '') AS token FROM t" for c in P.VOCAB_FEATURES) + """),
 counts AS (SELECT feature, token, count(*) AS count FROM tokens
            WHERE token <> '' AND strpos(token, chr(10)) = 0 AND strpos(token, chr(13)) = 0
            GROUP BY feature, token)
@@ -212,8 +213,12 @@ SELECT feature, token, id, count FROM (
 WHERE id < 1000
 """
 
-FIT_QUANTILE_BOUNDARIES_SQL = "WITH t AS (SELECT * FROM " + _TRAIN + "), vals AS (" + "\nUNION ALL\n".join(
-    f"SELECT '{c}' AS feature, {_filled(c)} AS v FROM t" for c in P.BUCKET_FEATURES) + """),
+
+FIT_VOCABULARIES_SQL = _vocabulary_sql(_TRAIN)
+
+def _boundaries_sql(train_from: str) -> str:
+    return "WITH t AS (SELECT * FROM " + train_from + "), vals AS (" + "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS feature, {_filled(c)} AS v FROM t" for c in P.BUCKET_FEATURES) + """),
 ranked AS (SELECT feature, v, count(*) OVER (PARTITION BY feature ORDER BY v) AS cum,
                   count(*) OVER (PARTITION BY feature) AS n FROM vals),
 cands AS (SELECT DISTINCT feature, (SELECT min(v) FROM ranked r2 WHERE r2.feature = k.feature AND r2.cum * 10 >= k.i * r2.n)
@@ -223,6 +228,27 @@ SELECT feature, CAST(row_number() OVER (PARTITION BY feature ORDER BY boundary)
 FROM cands
 """
 
+
+FIT_QUANTILE_BOUNDARIES_SQL = _boundaries_sql(_TRAIN)
+
 APPLY_BUCKETS_SQL = f"WITH bounds AS ({FIT_QUANTILE_BOUNDARIES_SQL}), e AS (SELECT * FROM {_EVAL})\nSELECT unique_key, " \
     + ", ".join(f"(SELECT count(*) FROM bounds WHERE feature = '{c}' AND boundary <= {_filled('e.' + c)}) AS {c}_xf"
                 for c in P.BUCKET_FEATURES) + " FROM e"
+
+
+def _analyze_sql() -> str:
+    from skein.plans.taxi_dataset_job import TAXI_DATASET_JOB_SQL
+
+    train = f"({TAXI_DATASET_JOB_SQL}) WHERE split = 'train'"
+    moments = "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS feature, '{kind}' AS kind, NULL::BIGINT AS position, {agg}({_filled(c)}) AS number, "
+        f"NULL::VARCHAR AS text FROM {train}"
+        for c in P.DENSE_FLOAT_FEATURES for kind, agg in [("mean", "avg"), ("std_dev", "stddev_pop")])
+    return (moments
+            + "\nUNION ALL\nSELECT feature, 'token', id, NULL::DOUBLE, token FROM (" + _vocabulary_sql(train) + ")"
+            + "\nUNION ALL\nSELECT feature, 'boundary', position, boundary, NULL::VARCHAR FROM ("
+            + _boundaries_sql(train) + ")")
+
+
+# Reference SQL (DuckDB): every constant the recipe fits on the dataset job's train examples.
+ANALYZE_JOB_SQL = _analyze_sql()

@@ -27,6 +27,12 @@ CASES = [
     (J.rebuild_dataset_after_stop, J.TAXI_DATASET_JOB_SQL),
     (R.export_trip_records, J.TAXI_DATASET_JOB_SQL),
     (S.stream_split_arriving_trips, D.HASH_SPLIT_TRIPS_SQL),
+    (J.split_statistics_job, J.SPLIT_STATISTICS_JOB_SQL),
+    (J.infer_feature_schema, J.INFER_FEATURE_SCHEMA_SQL),
+    (J.infer_string_domains, J.INFER_STRING_DOMAINS_SQL),
+    (J.conform_eval_to_train_schema, J.CONFORM_EVAL_TO_TRAIN_SCHEMA_SQL),
+    (J.conform_requests_to_schema, J.CONFORM_REQUESTS_TO_SCHEMA_SQL),
+    (X.analyze_job, X.ANALYZE_JOB_SQL),
     (TP.profile_presence, TP.PROFILE_PRESENCE_SQL),
     (S.stream_profile_presence, TP.PROFILE_PRESENCE_SQL),
     (TP.profile_numeric, TP.PROFILE_NUMERIC_SQL),
