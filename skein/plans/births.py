@@ -180,3 +180,9 @@ SELECT g.bucket, lo + (g.bucket - 1) * ((hi - lo) / 10.0) AS low,
        CAST(coalesce(n, 0) AS BIGINT) AS count
 FROM grid g LEFT JOIN counts c ON g.bucket = c.bucket
 """
+
+CUSTOM_ROW_FUNCTION_SQL = """
+SELECT record_id, CASE WHEN plurality > 1 THEN 'multiple' ELSE 'single' END AS route,
+       weight_pounds * 0.45359237 AS weight_kg, gestation_weeks < 37 AS preterm
+FROM natality
+"""

@@ -262,3 +262,10 @@ SELECT model_name, 'accuracy' AS name, accuracy AS value FROM m
 UNION ALL SELECT model_name, 'auc', auc FROM m
 UNION ALL SELECT model_name, 'auc-precision-recall', auc_precision_recall FROM m
 """
+
+# Reference SQL (DuckDB): per model and slice, the count and the label and prediction means.
+SLICE_MEANS_SQL = """
+SELECT model_name, is_overall, trip_start_hour, count(*) AS example_count, avg(label) AS label_mean,
+       avg(prediction) AS prediction_mean
+FROM (""" + SLICED_SCORED_SQL + """) GROUP BY ALL
+"""

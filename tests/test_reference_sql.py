@@ -58,6 +58,8 @@ CASES = [
     (births.year_range_split_births, births.YEAR_RANGE_SPLIT_BIRTHS_SQL),
     (births.decode_mother_race, births.DECODE_MOTHER_RACE_SQL),
     (births.gestation_histogram, births.GESTATION_HISTOGRAM_SQL),
+    (births.custom_row_function, births.CUSTOM_ROW_FUNCTION_SQL),
+    (S.stream_sliced_metrics, V.SLICE_MEANS_SQL),
 ]
 
 
