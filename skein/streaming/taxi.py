@@ -1,8 +1,10 @@
 """Streaming versions of the taxi jobs, reading the tables' files as they arrive.
 
-Each function takes the tables folder, streams the relevant table's Parquet files, runs the
-stream over everything that has arrived (restartable from its checkpoint) and returns the
-result read back from the job's output.
+Each function takes the tables folder, streams the relevant table's Parquet files (or the
+files arriving at ``source``), runs the stream over everything that has arrived and returns
+the result read back from the job's output.  Calling it again with the same ``folder``
+restarts from the checkpoint kept there: rows already processed are neither lost nor
+repeated, and only new files are read.
 """
 
 from __future__ import annotations
@@ -23,12 +25,13 @@ def _stream(spark: SparkSession, tables: str, name: str, files_per_batch: int |
     return jobs.arriving(spark, table_path(tables, name), schema, files_per_batch)
 
 
-def stream_split_arriving_trips(spark: SparkSession, tables: str, source: str | None = None) -> DataFrame:
+def stream_split_arriving_trips(spark: SparkSession, tables: str, source: str | None = None,
+                                folder: str | None = None) -> DataFrame:
     """Arriving trips routed into train and eval folders by key hash; the folders read back.
 
     ``source`` is where trip files arrive (by default the trips table itself).
     """
-    folder = new_run_dir(spark, "stream-split")
+    folder = folder or new_run_dir(spark, "stream-split")
     schema = read_table(spark, tables, P.TRIPS).schema
     trips = jobs.arriving(spark, source or table_path(tables, P.TRIPS), schema, files_per_batch=1)
     jobs.run_available(jobs.split_arriving_trips(trips, f"{folder}/examples", f"{folder}/checkpoint",
@@ -36,9 +39,10 @@ def stream_split_arriving_trips(spark: SparkSession, tables: str, source: str |
     return spark.read.parquet(f"{folder}/examples").select("unique_key", "split")
 
 
-def stream_profile_presence(spark: SparkSession, tables: str, source: str | None = None) -> DataFrame:
+def stream_profile_presence(spark: SparkSession, tables: str, source: str | None = None,
+                            folder: str | None = None) -> DataFrame:
     """Presence counts per base-query feature of arriving trips, kept current."""
-    folder = new_run_dir(spark, "stream-presence")
+    folder = folder or new_run_dir(spark, "stream-presence")
     schema = read_table(spark, tables, P.TRIPS).schema
     trips = jobs.arriving(spark, source or table_path(tables, P.TRIPS), schema, files_per_batch=1)
     base = P.trip_base_query(trips)
@@ -47,9 +51,10 @@ def stream_profile_presence(spark: SparkSession, tables: str, source: str | None
     return jobs.presence_table(spark.read.parquet(f"{folder}/totals"), P.FEATURES, types)
 
 
-def stream_sliced_metrics(spark: SparkSession, tables: str, source: str | None = None) -> DataFrame:
+def stream_sliced_metrics(spark: SparkSession, tables: str, source: str | None = None,
+                          folder: str | None = None) -> DataFrame:
     """Per-model overall and per-hour count and means of arriving scores (copies once)."""
-    folder = new_run_dir(spark, "stream-metrics")
+    folder = folder or new_run_dir(spark, "stream-metrics")
     schema = read_table(spark, tables, P.SCORES).schema
     scores = jobs.arriving(spark, source or table_path(tables, P.SCORES), schema, files_per_batch=1)
     trips = read_table(spark, tables, P.TRIPS)
@@ -57,11 +62,12 @@ def stream_sliced_metrics(spark: SparkSession, tables: str, source: str | None =
     return jobs.slice_metrics_from_totals(spark.read.parquet(f"{folder}/totals"))
 
 
-def stream_score_requests(spark: SparkSession, tables: str, source: str | None = None) -> DataFrame:
+def stream_score_requests(spark: SparkSession, tables: str, source: str | None = None,
+                          folder: str | None = None) -> DataFrame:
     """Arriving trip requests scored with the saved serving model; the scores read back."""
     ship_package(spark)
     model = PipelineModel.load(model_for(spark, tables).serving)
-    folder = new_run_dir(spark, "stream-scores")
+    folder = folder or new_run_dir(spark, "stream-scores")
     schema = read_table(spark, tables, P.REQUESTS).schema
     requests = jobs.arriving(spark, source or table_path(tables, P.REQUESTS), schema, files_per_batch=1)
     jobs.run_available(jobs.score_arriving(requests, model, f"{folder}/scores", f"{folder}/checkpoint"))

@@ -40,3 +40,22 @@ def test_score_copies_count_once(spark, odd):
     a = streamed.select("model_name", "is_overall", "trip_start_hour", "example_count")
     assert a.exceptAll(batch).count() == 0 and batch.exceptAll(a).count() == 0
     assert streamed.where(F.col("label_mean") > 1).count() == 0
+
+
+def test_redelivered_scores_in_a_later_batch_count_once(spark, odd):
+    from skein.plans import taxi_evaluation as V
+    from skein.sources.tables import read_table
+    from skein.streaming import taxi as S
+
+    scores = read_table(spark, odd, "trip_scores")
+    landing = new_run_dir(spark, "score-landing")
+    first, second = scores.randomSplit([0.6, 0.4], seed=5)
+    first.write.parquet(f"{landing}/batch=1")
+    folder = new_run_dir(spark, "score-stream")
+    S.stream_sliced_metrics(spark, odd, source=f"{landing}/*", folder=folder)
+    # The second delivery repeats a sample of the first one besides new rows.
+    second.unionByName(first.sample(fraction=0.3, seed=2)).write.parquet(f"{landing}/batch=2")
+    streamed = S.stream_sliced_metrics(spark, odd, source=f"{landing}/*", folder=folder)
+    batch = V.sliced_metrics_by_hour(spark, odd).select("model_name", "is_overall", "trip_start_hour", "example_count")
+    got = streamed.select("model_name", "is_overall", "trip_start_hour", "example_count")
+    assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
