@@ -155,27 +155,6 @@ def frame(payload: bytes) -> bytes:
     return length + struct.pack("<I", masked_crc(length)) + payload + struct.pack("<I", masked_crc(payload))
 
 
-def read_frames(stream) -> Iterator[bytes]:
-    """Payloads of the framed records in a (decompressed) stream; checksums verified."""
-    while True:
-        header = stream.read(12)
-        if not header:
-            return
-        if len(header) < 12:
-            raise ValueError("truncated record header")
-        length_bytes, length_crc = header[:8], struct.unpack("<I", header[8:])[0]
-        if masked_crc(length_bytes) != length_crc:
-            raise ValueError("corrupt record: length checksum mismatch")
-        (length,) = struct.unpack("<Q", length_bytes)
-        payload = stream.read(length)
-        footer = stream.read(4)
-        if len(payload) < length or len(footer) < 4:
-            raise ValueError("truncated record")
-        if masked_crc(payload) != struct.unpack("<I", footer)[0]:
-            raise ValueError("corrupt record: payload checksum mismatch")
-        yield payload
-
-
 # ---------------------------------------------------------------- example encoding
 
 

@@ -139,3 +139,20 @@ def test_resume_equals_uninterrupted(spark, small):
     rows = M.resume_training_after_stop(spark, small).collect()
     assert rows and all(r["resumed"] == r["uninterrupted"] for r in rows)
     assert all(0 <= r["warm_started"] <= 1 for r in rows)
+
+
+def test_training_beats_constant_prediction(spark):
+    from skein.operators.training import assemble_inputs, mean_log_loss
+    from skein.plans.taxi_transform import transform_for
+    from skein.sources.stores import read_store
+
+    folder = tables_dir("sf0.1")
+    train = assemble_inputs(read_store(spark, transform_for(spark, folder).transformed(TRAIN)))
+    model = M.wide_deep().fit(train)
+    trained = mean_log_loss(model.transform(train))
+    rate = train.agg(F.avg("label")).collect()[0][0]
+    constant = mean_log_loss(train.withColumn("probability", F.lit(rate)))
+    assert trained < constant
+    first = M.train_wide_deep_classifier(spark, folder).collect()
+    second = M.train_wide_deep_classifier(spark, folder).collect()
+    assert sorted(r["probability"] for r in first) == sorted(r["probability"] for r in second)
