@@ -39,8 +39,9 @@ from skein.sources.tables import read_table
 
 EXPORTED = ["accuracy", "auc", "auc_precision_recall"]
 # Training settings of the preset: rounds of parameter averaging, passes per round, Adagrad
-# rate, shard count and seed.
-TRAINING = {"rounds": 4, "localEpochs": 5, "learningRate": 0.1, "shards": 8, "seed": 0, "batchSize": 40}
+# rate, seed and batch size.  The shard count follows the session's shuffle partitions, so
+# training spreads over the cluster; runs repeat for the same seed and shard count.
+TRAINING = {"rounds": 4, "localEpochs": 5, "learningRate": 0.1, "seed": 0, "batchSize": 40}
 
 
 @dataclass
@@ -130,7 +131,8 @@ def run_model_job(spark: SparkSession, tables: str, folder: str) -> ModelOutput:
 
 def model_for(spark: SparkSession, tables: str) -> ModelOutput:
     """The saved model of these tables, trained once and reused by later jobs."""
-    return ModelOutput(run_once(spark, "taxi-model", (tables, tuple(sorted(TRAINING.items()))),
+    shards = spark.conf.get("spark.sql.shuffle.partitions")
+    return ModelOutput(run_once(spark, "taxi-model", (tables, tuple(sorted(TRAINING.items())), shards),
                                 lambda f: run_model_job(spark, tables, f)))
 
 
