@@ -120,7 +120,7 @@ def test_calendar_parts_ignore_session_zone(spark):
     df = spark.sql("SELECT TIMESTAMP '2020-12-31 23:59:59 UTC' AS t UNION ALL SELECT TIMESTAMP '2019-01-06 00:00:00 UTC'")
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
-        spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
         s = seconds_of(df, "t")
         rows = df.select(s.alias("s"), utc_month(s).alias("m"), utc_hour(s).alias("h"),
                          utc_weekday(s).alias("d")).collect()
