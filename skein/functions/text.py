@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Mother's race codes and the names the births CSV prints for them (code 39 is spelled
@@ -45,29 +45,39 @@ def _first_exact(magnitude: Column, precisions: list[int]) -> Column:
     return result
 
 
-def _shortest_digits(magnitude: Column) -> Column:
+def _subnormal_digits(magnitude: Column) -> Column:
+    """Every precision tried in turn, for the rare subnormal numbers (fewer digits than normal)."""
+    texts = F.transform(F.sequence(F.lit(0), F.lit(16)),
+                        lambda p: F.call_function("format_string",
+                                                  F.concat(F.lit("%."), p.cast("string"), F.lit("e")), magnitude))
+    return F.element_at(F.filter(texts, lambda t: t.cast("double") == magnitude), 1)
+
+
+def shortest_scientific(magnitude: Column) -> Column:
     """Scientific text of a positive finite double with the fewest digits that read back exactly.
 
     For normal numbers 15 significant digits always suffice to find the shortest form (its
-    trailing zeros are stripped later); subnormal numbers carry fewer digits, so every
-    precision is tried for them.
+    trailing zeros are dropped later); subnormal numbers carry fewer digits, so every
+    precision is tried for them.  NULL, NaN, infinities and zero give NULL (they have fixed
+    texts).
     """
     normal = _first_exact(magnitude, [14, 15, 16])
-    subnormal = _first_exact(magnitude, list(range(0, 17)))
-    return F.when(magnitude < F.lit(2.2250738585072014e-308), subnormal).otherwise(normal)
+    special = magnitude.isNull() | F.isnan(magnitude) | (magnitude == float("inf")) | (magnitude == 0)
+    return (F.when(special, F.lit(None).cast("string"))
+            .when(magnitude < F.lit(2.2250738585072014e-308), _subnormal_digits(magnitude))
+            .otherwise(normal))
 
 
-def python_float_str(x: Column) -> Column:
-    """Render a double exactly as Python's ``str(float)`` does.
+def _digits(scientific: Column) -> Column:
+    return F.regexp_replace(F.regexp_replace(F.substring_index(scientific, "e", 1), r"\.", ""), "0+$", "")
 
-    Shortest round-trip digits; fixed notation for decimal exponents -4 to 15 ('7.5', '8.0',
-    '0.0001'), exponent notation otherwise ('1e-05', '1.5e+16'); 'nan', 'inf', '-inf'.
-    """
-    magnitude = F.abs(x)
-    sci = _shortest_digits(magnitude)
-    mantissa = F.substring_index(sci, "e", 1)
-    exponent = F.substring_index(sci, "e", -1).cast("int")
-    digits = F.regexp_replace(F.regexp_replace(mantissa, r"\.", ""), "0+$", "")
+
+def _exponent(scientific: Column) -> Column:
+    return F.substring_index(scientific, "e", -1).cast("int")
+
+
+def _render(x: Column, digits: Column, exponent: Column) -> Column:
+    """Python's layout of a double from its shortest digits and decimal exponent."""
     n_digits = F.length(digits)
     int_len = exponent + 1
     fixed_big = F.when(
@@ -105,6 +115,44 @@ def python_float_str(x: Column) -> Column:
     )
 
 
+def python_float_str(x: Column) -> Column:
+    """Render a double exactly as Python's ``str(float)`` does, as one column expression.
+
+    Shortest round-trip digits; fixed notation for decimal exponents -4 to 15 ('7.5', '8.0',
+    '0.0001'), exponent notation otherwise ('1e-05', '1.5e+16'); 'nan', 'inf', '-inf'.  The
+    digits are bound once through a one-element array; ``with_python_text`` computes the
+    same text in staged projections that stay in generated code, for large tables.
+    """
+    x = x.cast("double")
+    bound = F.transform(F.array(shortest_scientific(F.abs(x))), lambda sci: _render(x, _digits(sci), _exponent(sci)))
+    return F.element_at(bound, 1)
+
+
+def with_python_text(df: DataFrame, columns: dict[str, tuple[str, str]]) -> DataFrame:
+    """Add text columns rendered the way Python's ``str`` prints values; NULL becomes 'None'.
+
+    ``columns`` maps each output name to ``(source column, kind)`` with kind 'bool', 'int',
+    'float' or 'str'.  Floats go through three small projections (shortest digits, then
+    digits and exponent, then the layout), so every step compiles to compact code.
+    """
+    floats = {target: source for target, (source, kind) in columns.items() if kind == "float"}
+    staged = df
+    if floats:
+        staged = staged.withColumns({f"_sci_{t}": shortest_scientific(F.abs(F.col(s).cast("double")))
+                                     for t, s in floats.items()})
+        staged = staged.withColumns({**{f"_digits_{t}": _digits(F.col(f"_sci_{t}")) for t in floats},
+                                     **{f"_exp_{t}": _exponent(F.col(f"_sci_{t}")) for t in floats}})
+    rendered = {}
+    for target, (source, kind) in columns.items():
+        if kind == "float":
+            text = _render(F.col(source).cast("double"), F.col(f"_digits_{target}"), F.col(f"_exp_{target}"))
+            rendered[target] = F.coalesce(text, F.lit("None"))
+        else:
+            rendered[target] = python_str(F.col(source), kind)
+    temporary = [f"_{part}_{t}" for t in floats for part in ("sci", "digits", "exp")]
+    return staged.withColumns(rendered).drop(*temporary)
+
+
 def python_str(x: Column, kind: str) -> Column:
     """Render a value as Python's ``str`` does; NULL becomes 'None'.
 

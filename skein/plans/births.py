@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skein.functions.text import csv_line, decode_codes, python_str
+from skein.functions.text import csv_line, decode_codes, with_python_text
 from skein.operators.columns import all_positive, filter_valid_rows
 from skein.operators.profile import equal_width_histogram
 from skein.operators.rows import map_rows, route_rows
@@ -42,16 +42,13 @@ def births_table(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, BIRTHS)
 
 
-def birth_line(df: DataFrame) -> F.Column:
-    """The CSV line of a record: weight, sex, mother's age, race name, plurality, gestation."""
-    return csv_line([
-        python_str(F.col("weight_pounds"), "float"),
-        python_str(F.col("is_male"), "bool"),
-        python_str(F.col("mother_age"), "int"),
-        decode_codes(F.col("mother_race")),
-        python_str(F.col("plurality"), "int"),
-        python_str(F.col("gestation_weeks"), "int"),
-    ])
+def with_birth_line(records: DataFrame, line: str = "line") -> DataFrame:
+    """Add the CSV line of each record: weight, sex, mother's age, race name, plurality, gestation."""
+    texts = with_python_text(records, {
+        "_w": ("weight_pounds", "float"), "_m": ("is_male", "bool"), "_a": ("mother_age", "int"),
+        "_p": ("plurality", "int"), "_g": ("gestation_weeks", "int")})
+    fields = [F.col("_w"), F.col("_m"), F.col("_a"), decode_codes(F.col("mother_race")), F.col("_p"), F.col("_g")]
+    return texts.withColumn(line, csv_line(fields)).drop("_w", "_m", "_a", "_p", "_g")
 
 
 def valid_split_records(births: DataFrame, splits: Sequence[str] = SPLITS) -> DataFrame:
@@ -66,7 +63,7 @@ def csv_lines(births: DataFrame, splits: Sequence[str] = SPLITS, limit: int | No
     records = valid_split_records(births, splits)
     if limit is not None:
         records = limit_per_group(records, "split", [F.col("record_id"), F.col("year")], limit)
-    return records.select("split", birth_line(records).alias("line"))
+    return with_birth_line(records).select("split", "line")
 
 
 def run_csv_job(spark: SparkSession, births: DataFrame, folder: str, splits: Sequence[str] = SPLITS,
@@ -110,7 +107,8 @@ def stringify_births(spark: SparkSession, tables: str) -> DataFrame:
     births = births_table(spark, tables)
     kinds = {"weight_pounds": "float", "is_male": "bool", "mother_age": "int", "mother_race": "int",
              "plurality": "int", "gestation_weeks": "int"}
-    return births.select("record_id", *[python_str(F.col(c), k).alias(c) for c, k in kinds.items()])
+    texts = with_python_text(births.select("record_id", *kinds), {f"_{c}": (c, k) for c, k in kinds.items()})
+    return texts.select("record_id", *[F.col(f"_{c}").alias(c) for c in kinds])
 
 
 def births_exploration_sample(spark: SparkSession, tables: str, rows: int = 100) -> DataFrame:
