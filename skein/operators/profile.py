@@ -118,7 +118,8 @@ def equal_width_histogram(df: DataFrame, features: Sequence[str], buckets: int =
     values = long_values(df, features, keep=by)
     keys = [*by, "feature"]
     distinct = values.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_n"))
-    bounds = distinct.groupBy(*keys).agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"))
+    bounds = distinct.groupBy(*keys).agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"),
+                                         F.sum("_n").alias("_values")).where(F.col("_values") > 0)
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(buckets))
     bucket = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(
         F.least(F.floor((F.col("value") - F.col("_lo")) / width) + 1, F.lit(buckets)))
