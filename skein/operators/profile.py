@@ -145,9 +145,10 @@ def quantile_histogram(df: DataFrame, features: Sequence[str], buckets: int = 10
     keys = [*by, "feature"]
     probs = decile_probs(buckets)
     if exact:
-        inner = exact_quantiles(values, keys, "value", probs)
-    else:
-        inner = approx_quantiles(values, keys, "value", [k / n for k, n in probs], accuracy)
+        edges = exact_quantiles(values, keys, "value", probs, ends=True)
+        edge = F.when(F.col("q") == -1, F.lit(0)).when(F.col("q") == -2, F.lit(buckets)).otherwise(F.col("q") + 1)
+        return edges.select(*keys, edge.cast("long").alias("edge"), "value")
+    inner = approx_quantiles(values, keys, "value", [k / n for k, n in probs], accuracy)
     inner = inner.select(*keys, (F.col("q") + 1).cast("long").alias("edge"), "value")
     ends = values.groupBy(*keys).agg(F.min("value").alias("_min"), F.max("value").alias("_max"))
     ends = ends.select(*keys, F.inline(F.array(

@@ -40,11 +40,12 @@ def long_values(df: DataFrame, columns: Sequence[str], feature: str = "feature",
 
 def exact_quantiles(values: DataFrame, group: Sequence[str], value: str,
                     probs: Sequence[float | Fraction | tuple[int, int]],
-                    num_partitions: int | None = None) -> DataFrame:
+                    num_partitions: int | None = None, ends: bool = False) -> DataFrame:
     """Exact lower quantiles per group: ``(*group, q, value)`` with ``q`` the index into ``probs``.
 
     For each probability ``p`` the result is the smallest value with at least ``p * n`` of the
     group's ``n`` values at or below it; ``p`` of 0 is not meaningful here (use ``min``).
+    With ``ends`` the minimum (``q`` = -1) and maximum (``q`` = -2) come from the same pass.
     """
     spark = values.sparkSession
     group = list(group)
@@ -72,6 +73,12 @@ def exact_quantiles(values: DataFrame, group: Sequence[str], value: str,
         for i, fr in enumerate(fractions)
     ])
     hits = F.filter(targets, lambda s: (rank_lo.cast("double") < s["t"]) & (rank_hi.cast("double") >= s["t"]))
+    if ends:
+        edge = F.array(F.struct(F.lit(-1).cast("long").alias("q"), F.lit(0.0).alias("t")),
+                       F.struct(F.lit(-2).cast("long").alias("q"), F.lit(0.0).alias("t")))
+        edge_hits = F.filter(edge, lambda s: ((s["q"] == -1) & (rank_lo == 0))
+                             | ((s["q"] == -2) & (rank_hi == F.col("_total"))))
+        hits = F.concat(hits, edge_hits)
     return (ranked.select(*group, F.col(value), F.explode(hits).alias("_hit"))
             .select(*group, F.col("_hit.q").alias("q"), F.col(value)))
 
