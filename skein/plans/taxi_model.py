@@ -39,8 +39,9 @@ from skein.sources.tables import read_table
 
 EXPORTED = ["accuracy", "auc", "auc_precision_recall"]
 # Training settings of the preset: rounds of parameter averaging, passes per round, Adagrad
-# rate, seed and batch size.  The shard count follows the session's shuffle partitions, so
-# training spreads over the cluster; runs repeat for the same seed and shard count.
+# rate, seed and batch size.  The shard count grows with the training rows (up to the
+# session's shuffle partitions), so training spreads over the cluster; runs repeat for the
+# same seed and shard count.
 TRAINING = {"rounds": 4, "localEpochs": 5, "learningRate": 0.1, "seed": 0, "batchSize": 40}
 
 
