@@ -156,3 +156,19 @@ def test_training_beats_constant_prediction(spark):
     first = M.train_wide_deep_classifier(spark, folder).collect()
     second = M.train_wide_deep_classifier(spark, folder).collect()
     assert sorted(r["probability"] for r in first) == sorted(r["probability"] for r in second)
+
+
+def test_request_scores_ignore_partitioning_and_unseen_values(spark, small):
+    from skein.sources.tables import read_table
+
+    requests = read_table(spark, small, "trip_requests")
+    straight = M.score_requests(spark, small, requests)
+    shuffled = M.score_requests(spark, small, requests.repartition(7, "request_id").sortWithinPartitions("fare"))
+    assert straight.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(straight).count() == 0
+    # A made-up request whose payment type and company never occur in training.
+    unseen = requests.limit(1).withColumn("payment_type", F.lit("Barter")).withColumn("company", F.lit("Nowhere Cabs"))
+    row = M.score_requests(spark, small, unseen).collect()[0]
+    assert 0 <= row["probability"] <= 1
+    copies = M.score_requests(spark, small, requests.unionByName(requests)).groupBy("request_id") \
+        .agg(F.countDistinct("probability").alias("n")).where("n > 1").count()
+    assert copies == 0
