@@ -6,9 +6,13 @@ counts and checksums per document, so that two runs, or a run and its input, can
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from skein.llm import lines, mixing, ngram_join, packing
+from skein.llm import chat, language, lines, mixing, ngram_join, packing, search, toxicity
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -37,3 +41,65 @@ def remove_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """The group of near-copies that each document belongs to, by three-word shingles."""
     return ngram_join.near_duplicates(_table(spark, tables, "documents"), words=3, percent=90)
+
+
+def _part(column: str, parts: int):
+    return F.crc32(F.col(column).cast("string").cast("binary")) % parts
+
+
+def identify_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The predicted language of every document, learned from three quarters of them."""
+    documents = _table(spark, tables, "documents").select("doc_id", "text", "lang", (_part("doc_id", 4) == 2).alias("held_out"))
+    model = language.fit_languages(documents.where("not held_out"))
+    return language.identify(documents, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def score_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """A toxicity score for every document, learned from four fifths of the labelled ones."""
+    documents = _table(spark, tables, "documents").select("doc_id", "text", (_part("doc_id", 5) == 0).alias("held_out"))
+    labels = _table(spark, tables, "labels").select("doc_id", "toxic")
+    model = toxicity.fit_toxicity(documents.where("not held_out").join(labels, "doc_id"))
+    scored = toxicity.score_toxicity(documents, model)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Checksums of every conversation, read back from its formatted token ids.
+
+    turns_sha256 covers role, line feed, text and line feed of each turn, and loss_sha256 all text
+    under the loss mask.  Turns arrive in order and are digested one by one, so the length of a
+    conversation does not matter.
+    """
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+        current, turns, learned, sums, begun = None, hashlib.sha256(), hashlib.sha256(), [0, 0, 0], False
+
+        def row() -> pa.RecordBatch:
+            values = [current, sums[0], turns.hexdigest(), sums[1], learned.hexdigest(), sums[2]]
+            kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+            return pa.RecordBatch.from_arrays([pa.array([v], kind) for v, kind in zip(values, kinds)], names)
+
+        for batch in batches:
+            done = []
+            for conversation, _, role, text, loss, chars in zip(*(column.to_pylist() for column in batch.columns)):
+                if not begun or conversation != current:
+                    if begun:
+                        done.append(row())
+                    current, turns, learned, sums, begun = conversation, hashlib.sha256(), hashlib.sha256(), [0, 0, 0], True
+                turns.update(f"{role}\n{text}\n".encode())
+                learned.update(loss.encode())
+                sums = [sums[0] + 1, sums[1] + len(loss), sums[2] + chars]
+            yield from done
+        if begun:
+            yield row()
+
+    return chat.read_chats(chat.format_chats(conversations)).mapInArrow(
+        digest, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+
+
+def top_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 closest vectors by integer inner product for every twentieth embedding."""
+    finite = "embedding is not null and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))"
+    vectors = _table(spark, tables, "embeddings").where(finite).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(64 * x.cast("double"))).alias("vector"))
+    return search.top_k(vectors, vectors.where("vec_id % 20 = 0"), k=20)
