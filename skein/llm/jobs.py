@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from skein.llm import chat, language, lines, mixing, ngram_join, packing, search, toxicity
+from skein.llm import chat, language, lines, mixing, near_vectors as embeddings, ngram_join, packing, repeats, search, toxicity
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -103,3 +103,15 @@ def top_vectors(spark: SparkSession, tables: str) -> DataFrame:
     vectors = _table(spark, tables, "embeddings").where(finite).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(64 * x.cast("double"))).alias("vector"))
     return search.top_k(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def near_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of near-duplicates that each embedding belongs to, within its label."""
+    return embeddings.near_vectors(_table(spark, tables, "embeddings"), threshold=0.93)
+
+
+def remove_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    left = repeats.remove_repeats(_table(spark, tables, "documents"), length=200)
+    return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
