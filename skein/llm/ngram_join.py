@@ -162,10 +162,10 @@ def near_duplicates(documents: DataFrame, words: int = 3, percent: int = 90) ->
     first = described.where("size > 0").groupBy(*same).agg(F.min("doc").alias("leader"))
     members = saved(described.select("doc", *same).join(first, same, "left")
                     .groupBy("doc").agg(F.min("size").alias("size"), F.min(F.coalesce("leader", "doc")).alias("leader")), "members")
-    leaders = described.join(members.where("doc = leader and size > 0").select("doc"), "doc", "left_semi")
-    postings = leaders.select("doc", F.explode("keys").alias("key"))
+    leaders = members.where("doc = leader and size > 0").select("doc")
+    postings = described.select("doc", F.explode("keys").alias("key"))
     shared = postings.groupBy("key").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select("key")
-    postings = saved(postings.join(shared, "key").distinct(), "postings")
+    postings = saved(postings.join(shared, "key").join(leaders, "doc", "left_semi").distinct(), "postings")
     rows = postings.join(described.select("doc", "size", "bits").dropDuplicates(["doc"]), "doc").select(
         "key", "doc", F.lit(0).alias("line"), "size", F.lit(0).alias("position"), "bits", F.lit(True).alias("unsettled"))
     closest = (close_pairs(rows.withColumn("label", F.col("doc")), percent, every=False)
