@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import StringType
 
-from skein.llm.similar import close_pairs, parity_sketch, shared_elements
+from skein.llm.similar import ALL_ROWS, close_pairs, parity_sketch, places, row_filter, shared_elements
 from skein.llm.texts import binary_rows, list_rows, mixed, ready, saved, slices, span_hashes, word_bounds
 
 RARITY_BITS = 20
+FULL_ROWS = 32
 _LINE = ["doc", "line"]
 
 
@@ -71,29 +72,28 @@ def line_sets(data: np.ndarray, offsets: np.ndarray, rarity: np.ndarray) -> tupl
 
 def _verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The lines (doc, line) of those pairs whose Jaccard similarity is high enough."""
+    named = saved(pairs.select(*_LINE).union(pairs.select("other_doc", "other_line")).distinct(), "named-lines")
+    wanted = ready(docs).sparkContext.broadcast(row_filter(named))
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unordered = np.zeros(1 << RARITY_BITS, dtype=np.int64)
         for batch in batches:
             for rows, data, offsets in slices(batch):
                 lines, first = _line_offsets(data, offsets)
-                hashes, at = line_sets(data, lines, unordered)
-                wanted = rows.column(2)
-                owner = np.repeat(np.arange(rows.num_rows), np.diff(wanted.offsets.to_numpy()))
-                number = wanted.flatten().to_numpy()
-                inside = number < np.diff(first)[owner]
-                owner, number = owner[inside], number[inside]
-                chosen = first[owner] + number
-                size = np.diff(at)[chosen]
+                owner = np.repeat(np.arange(rows.num_rows), np.diff(first))
+                number = np.arange(len(owner)) - first[owner]
+                at = places(rows.column(0).to_numpy()[owner], number)
+                chosen = np.flatnonzero(wanted.value[at >> 6] >> (at & 63) & 1)
+                size = np.diff(lines)[chosen]
                 ends = np.cumsum(size)
-                flat = np.repeat(at[chosen] - (ends - size), size) + np.arange(size.sum())
+                flat = np.repeat(lines[chosen] - (ends - size), size) + np.arange(size.sum())
+                hashes, begin = line_sets(data[flat], np.append(0, ends), unordered)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0).take(pa.array(owner)), pa.array(number.astype(np.int32)),
-                     binary_rows(hashes[flat], np.append(0, ends)), pa.array(size)], ["doc", "line", "words", "size"])
+                    [rows.column(0).take(pa.array(owner[chosen])), pa.array(number[chosen].astype(np.int32)),
+                     binary_rows(hashes, begin), pa.array(np.diff(begin))], ["doc", "line", "words", "size"])
 
-    named = (pairs.select(*_LINE).union(pairs.select("other_doc", "other_line")).distinct()
-             .groupBy("doc").agg(F.collect_list("line").alias("lines")))
-    words = saved(docs.join(named, F.col("doc_id") == F.col("doc")).select("doc_id", "text", "lines")
-                  .mapInArrow(sets, "doc long, line int, words binary, size long"), "line-words").dropDuplicates(_LINE)
+    read = docs.mapInArrow(sets, "doc long, line int, words binary, size long")
+    words = saved(read.join(named, _LINE, "left_semi").dropDuplicates(_LINE), "line-words")
     other = words.select(F.col("doc").alias("other_doc"), F.col("line").alias("other_line"),
                          F.col("words").alias("other_words"), F.col("size").alias("other_size"))
     shared = shared_elements("words", "other_words").alias("shared")
@@ -145,20 +145,19 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
         first.select(*same, F.col("doc").alias("first_doc"), F.col("line").alias("first_line")), same)
     copies = later.where("doc <> first_doc or line <> first_line").select(*_LINE)
 
-    leaders = described.join(first, [*_LINE, *same], "left_semi").dropDuplicates(_LINE)
-    rows = saved(leaders.select(*_LINE, "size", "bits", F.posexplode("keys").alias("position", "key"),
-                                F.xxhash64(*_LINE).alias("label")), "rare-words")
-    closest = (close_pairs(rows.withColumn("unsettled", F.lit(True)), percent, every=False)
-               .groupBy(*_LINE).agg(F.min(F.struct("distance", "other_doc", "other_line")).alias("best"))
-               .select(*_LINE, "best.other_doc", "best.other_line"))
-    closest = saved(closest, "pairs")
-    similar = saved(_verified(closest, docs, percent), "similar-lines")
-    unsure = closest.join(similar, _LINE, "left_anti").select(*_LINE, F.lit(True).alias("unsettled"))
+    leaders = saved(described.join(first, [*_LINE, *same], "left_semi").dropDuplicates(_LINE)
+                    .select(*_LINE, "size", "bits", "keys"), "distinct-lines")
+    rows = leaders.select(*_LINE, "size", "bits", F.posexplode("keys").alias("position", "key"), F.monotonically_increasing_id().alias("label"))
+    pairs = saved(close_pairs(rows.withColumn("unsettled", F.lit(True)), percent, FULL_ROWS)
+                  .groupBy(*_LINE, "other_doc", "other_line").agg(F.max("closest").alias("closest")), "pairs")
+    similar = saved(_verified(pairs, docs, percent), "similar-lines")
+    unsure = saved(pairs.where("closest").select(*_LINE).distinct().join(similar, _LINE, "left_anti"), "unsure-lines")
     if not unsure.isEmpty():
-        marked = rows.join(unsure, _LINE, "left").withColumn("unsettled", F.coalesce("unsettled", F.lit(False)))
-        open_keys = marked.where("unsettled").select("key").distinct()
-        others = close_pairs(marked.join(open_keys, "key", "left_semi"), percent, every=True)
-        others = saved(others.drop("distance").distinct().join(closest, [*_LINE, "other_doc", "other_line"], "left_anti"), "pairs")
+        keys = leaders.join(unsure, _LINE, "left_semi").select(F.explode("keys").alias("key")).distinct()
+        marked = rows.join(keys, "key", "left_semi").join(unsure.withColumn("unsettled", F.lit(True)), _LINE, "left")
+        others = close_pairs(marked.withColumn("unsettled", F.coalesce("unsettled", F.lit(False))), percent, ALL_ROWS)
+        others = saved(others.select(*_LINE, "other_doc", "other_line").distinct()
+                       .join(pairs, [*_LINE, "other_doc", "other_line"], "left_anti"), "pairs")
         similar = similar.union(_verified(others, docs, percent))
     twins = described.select(*_LINE, *same).join(described.join(similar, _LINE, "left_semi").select(*same).distinct(), same, "left_semi")
     return (copies.union(twins.select(*_LINE)).groupBy(F.col("doc").alias("doc_id"))

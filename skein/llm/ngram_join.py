@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from skein.llm.similar import close_pairs, components, parity_sketch, shared_elements
+from skein.llm.similar import ALL_ROWS, close_pairs, components, parity_sketch, shared_elements
 from skein.llm.texts import binary_rows, list_rows, mixed, ready, saved, slices, span_hashes, word_bounds
 
 SKETCH_WORDS = 4
@@ -168,13 +168,13 @@ def near_duplicates(documents: DataFrame, words: int = 3, percent: int = 90) ->
     postings = saved(postings.join(shared, "key").join(leaders, "doc", "left_semi").distinct(), "postings")
     rows = postings.join(described.select("doc", "size", "bits").dropDuplicates(["doc"]), "doc").select(
         "key", "doc", F.lit(0).alias("line"), "size", F.lit(0).alias("position"), "bits", F.lit(True).alias("unsettled"))
-    closest = (close_pairs(rows.withColumn("label", F.col("doc")), percent, every=False)
+    closest = (close_pairs(rows.withColumn("label", F.col("doc")), percent, full_rows=0)
                .groupBy("doc").agg(F.min(F.struct("distance", "other_doc")).alias("best"))
                .select(F.col("doc").alias("a"), F.col("best.other_doc").alias("b")))
     links = saved(_verified(saved(closest, "pairs"), docs, words, percent), "links")
     joined = components(links)
     labelled = rows.join(joined, F.col("doc") == F.col("node"), "left").withColumn("label", F.coalesce("component", "doc"))
-    apart = close_pairs(labelled.drop("node", "component"), percent, every=True)
+    apart = close_pairs(labelled.drop("node", "component"), percent, full_rows=ALL_ROWS)
     apart = saved(apart.select(F.col("doc").alias("a"), F.col("other_doc").alias("b")).distinct(), "pairs")
     if not apart.isEmpty():
         joined = components(links.union(_verified(apart, docs, words, percent)))

@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import IntegerType
 
-from skein.llm.texts import ready, saved
+from skein.llm.texts import mixed, ready, saved
 
 BLOCK_ROWS = 8192
+ALL_ROWS = 1 << 62
 
-_PAIR = "doc long, line int, other_doc long, other_line int, distance int"
+_PAIR = "doc long, line int, other_doc long, other_line int, distance int, closest boolean"
+FILTER_BITS = 25
 
 
 def parity_sketch(hashes: np.ndarray, offsets: np.ndarray, words: int) -> np.ndarray:
@@ -37,15 +39,17 @@ def parity_sketch(hashes: np.ndarray, offsets: np.ndarray, words: int) -> np.nda
 
 
 def _compare(group: np.ndarray, size: np.ndarray, position: np.ndarray, bits: np.ndarray, label: np.ndarray,
-             unsettled: np.ndarray, percent: int, every: bool) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+             unsettled: np.ndarray, percent: int, full_rows: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, bool]]:
     """Later row, earlier row and sketch distance of pairs in equal groups that may be similar.
 
     Rows of a group stand together, the earliest first.  Row i meets row i + 1, then i + 2, and
-    so on, for all groups at once.
+    so on, for all groups at once.  Groups of more than ``full_rows`` rows give only the closest
+    earlier row of each row, which the last value says.
     """
     count = len(group)
     ends = np.append(np.flatnonzero(group[1:] != group[:-1]) + 1, count)
-    end = np.repeat(ends, np.diff(ends, prepend=0))
+    rows = np.diff(ends, prepend=0)
+    end, every = np.repeat(ends, rows), np.repeat(rows, rows) <= full_rows
     best = np.full(count, np.iinfo(np.int32).max, dtype=np.int64)
     partner = np.full(count, -1, dtype=np.int64)
     active = np.arange(count)
@@ -66,25 +70,26 @@ def _compare(group: np.ndarray, size: np.ndarray, position: np.ndarray, bits: np
         distance = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1, dtype=np.int64)
         fits = distance * (100 + percent) <= total * (100 - percent)
         a, b, distance = a[fits], b[fits], distance[fits]
-        if every:
-            yield b, a, distance
-            continue
+        whole = every[b]
+        if whole.any():
+            yield b[whole], a[whole], distance[whole], False
+            a, b, distance = a[~whole], b[~whole], distance[~whole]
         closer = distance < best[b]
         best[b[closer]] = distance[closer]
         partner[b[closer]] = a[closer]
-    if not every:
-        found = np.flatnonzero(partner >= 0)
-        yield found, partner[found], best[found]
+    found = np.flatnonzero(partner >= 0)
+    yield found, partner[found], best[found], True
 
 
-def close_pairs(rows: DataFrame, percent: int, every: bool) -> DataFrame:
+def close_pairs(rows: DataFrame, percent: int, full_rows: int) -> DataFrame:
     """Pairs of rows with an equal key whose Jaccard similarity may reach ``percent`` / 100.
 
     ``rows``: key, doc, line (together the row's identity and its order), size (elements in the
     set), position (of the key in the set's order, 0 where it has none), bits (parity sketch),
     label and unsettled.  Rows with equal labels are not paired, and only unsettled rows look for
-    earlier ones.  With ``every`` all remaining pairs come
-    back, else only the closest earlier row of each row and key.
+    earlier ones.  Keys with at most
+    ``full_rows`` rows give all remaining pairs, others the closest earlier row of each row, marked
+    as closest.
 
     Keys with more than ``BLOCK_ROWS`` rows are cut into blocks, and every two blocks meet in a
     task of their own, so no task holds a whole hot key and no pair is lost.
@@ -109,14 +114,14 @@ def close_pairs(rows: DataFrame, percent: int, every: bool) -> DataFrame:
             numbers = {name: column[name].to_numpy(zero_copy_only=False).astype(np.int64)
                        for name in ("task", "size", "position", "label", "unsettled")}
             sketches = np.frombuffer(b"".join(column["bits"].to_pylist()), dtype=np.uint64).reshape(table.num_rows, -1)
-            for later, earlier, distance in _compare(numbers["task"], numbers["size"], numbers["position"], sketches,
-                                                     numbers["label"], numbers["unsettled"] > 0, percent, every):
+            for later, earlier, distance, closest in _compare(numbers["task"], numbers["size"], numbers["position"], sketches,
+                                                     numbers["label"], numbers["unsettled"] > 0, percent, full_rows):
                 if len(later):
                     yield pa.RecordBatch.from_arrays(
                         [column["doc"].take(pa.array(later)), column["line"].take(pa.array(later)),
                          column["doc"].take(pa.array(earlier)), column["line"].take(pa.array(earlier)),
-                         pa.array(distance.astype(np.int32))],
-                        ["doc", "line", "other_doc", "other_line", "distance"])
+                         pa.array(distance.astype(np.int32)), pa.array(np.full(len(later), closest))],
+                        ["doc", "line", "other_doc", "other_line", "distance", "closest"])
 
         for batch in batches:
             if not batch.num_rows:
@@ -146,6 +151,31 @@ def shared_elements(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(np.bincount(row[1:][same], minlength=len(left)).astype(np.int32))
 
 
+def places(doc: np.ndarray, line: np.ndarray) -> np.ndarray:
+    """Where a row stands in the filter that ``row_filter`` makes."""
+    return (mixed(doc.astype(np.int64).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + line.astype(np.uint64))
+            >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+
+
+def row_filter(rows: DataFrame) -> np.ndarray:
+    """A filter of ``2 ** FILTER_BITS`` bits that lets all given rows (doc, line) through, and few others.
+
+    Its size is fixed, so it can go to every task.  There it picks the rows to read before an exact
+    join, which then need not move whole texts.
+    """
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = places(batch.column(0).to_numpy(), batch.column(1).to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array((at >> 6).astype(np.int32)),
+                                              pa.array(np.left_shift(np.int64(1), at & 63))], ["word", "bits"])
+
+    ready(rows)
+    found = rows.select("doc", "line").mapInArrow(fill, "word int, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    words = np.zeros(1 << FILTER_BITS - 6, dtype=np.int64)
+    words[found.column("word").to_numpy()] = found.column("bits").to_numpy()
+    return words
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest reachable node) for every node that ``links`` (a, b) names.
 
