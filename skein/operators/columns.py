@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,18 +22,17 @@ def drop_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def all_positive(names: Sequence[str]) -> Column:
-    """True when every named column is > 0; NULL fails the test."""
-    condition = F.lit(True)
-    for name in names:
-        condition = condition & F.coalesce(F.col(name) > 0, F.lit(False))
-    return condition
+    """A filter that keeps rows whose named columns are all > 0; NULL fails it.
+
+    Plain comparisons, so that the filter reaches the Parquet scan.
+    """
+    return reduce(lambda left, right: left & right, [F.col(name) > 0 for name in names])
 
 
 def filter_valid_rows(df: DataFrame, range_column: str, low: int, high: int,
                       positive: Sequence[str]) -> DataFrame:
     """Keep rows with ``low <= range_column <= high`` and every ``positive`` column > 0."""
-    in_range = F.coalesce(F.col(range_column).between(low, high), F.lit(False))
-    return df.where(in_range & all_positive(positive))
+    return df.where(F.col(range_column).between(low, high) & all_positive(positive))
 
 
 def example_type(data_type: T.DataType) -> T.DataType:

@@ -134,8 +134,8 @@ def vocabulary_counts(dataset: DataFrame, columns: Sequence[str]) -> DataFrame:
 def top_tokens(counts: DataFrame, top_k: int) -> DataFrame:
     """The ``top_k`` tokens per feature by count, ties by token descending; ids from 0."""
     window = Window.partitionBy("feature").orderBy(F.desc("count"), F.desc("token"))
-    return (counts.withColumn("id", (F.row_number().over(window) - 1).cast("long"))
-            .where(F.col("id") < top_k))
+    ranked = counts.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= top_k)
+    return ranked.withColumn("id", (F.col("rank") - 1).cast("long")).drop("rank")
 
 
 class TopKVocabulary(Estimator, _ColumnsParams, DefaultParamsReadable, DefaultParamsWritable):

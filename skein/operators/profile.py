@@ -111,20 +111,18 @@ def equal_width_histogram(df: DataFrame, features: Sequence[str], buckets: int =
     """Counts in ``buckets`` equal-width bins between each feature's min and max.
 
     Bin ``floor((x - min) / w) + 1`` with ``w = (max - min) / buckets``; the maximum goes to
-    the last bin.  A constant feature gets one bin; a feature without values gets none.  The
-    rows are read once and counted per distinct value (map-side combined); bounds and bins
-    both come from those counts, and the bounds table (one row per feature) is broadcast.
+    the last bin.  A constant feature gets one bin; a feature without values gets none.  A first
+    pass finds every feature's bounds, one row each, which are broadcast; a second counts the
+    values per bin, so no task sends more than one row per feature and bin.
     """
     values = long_values(df, features, keep=by)
     keys = [*by, "feature"]
-    distinct = values.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_n"))
-    bounds = distinct.groupBy(*keys).agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"),
-                                         F.sum("_n").alias("_values")).where(F.col("_values") > 0)
+    bounds = values.groupBy(*keys).agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"))
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(buckets))
     bucket = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(
         F.least(F.floor((F.col("value") - F.col("_lo")) / width) + 1, F.lit(buckets)))
-    counts = (distinct.join(F.broadcast(bounds), on=keys)
-              .groupBy(*keys, bucket.cast("long").alias("bucket")).agg(F.sum("_n").alias("count")))
+    counts = (values.join(F.broadcast(bounds), on=keys)
+              .groupBy(*keys, bucket.cast("long").alias("bucket")).agg(F.count(F.lit(1)).alias("count")))
     grid = bounds.select(*keys, "_lo", "_hi", F.explode(
         F.when(F.col("_hi") == F.col("_lo"), F.array(F.lit(1))).otherwise(F.sequence(F.lit(1), F.lit(buckets)))
         .cast("array<bigint>")).alias("bucket"))

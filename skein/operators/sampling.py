@@ -65,7 +65,9 @@ def range_split(df: DataFrame, value: str, ranges: Mapping[str, tuple[int, int]]
 
     One scan serves every split, instead of one query per split.
     """
-    return df.withColumn(split_column, range_split_column(value, ranges)).where(F.col(split_column).isNotNull())
+    low, high = min(r[0] for r in ranges.values()), max(r[1] for r in ranges.values())
+    inside = df.where(F.col(value).between(low, high))
+    return inside.withColumn(split_column, range_split_column(value, ranges)).where(F.col(split_column).isNotNull())
 
 
 def shuffle_key(key_columns: Sequence[str], salt: int = 0) -> Column:

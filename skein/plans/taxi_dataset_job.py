@@ -13,15 +13,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.operators.profile import split_statistics
+from skein.operators.profile import split_statistics, string_value_counts, top_values
 from skein.operators.sampling import EVAL, TRAIN
-from skein.operators.schema import FeatureSchema, conformance_report, infer_schema, schema_table
+from skein.operators.schema import FeatureSchema, SchemaViolation, conformance_report, infer_schema, schema_table
 from skein.plans import taxi_preset as P
 from skein.plans.taxi_dataset import shuffled_examples, trips_table
 from skein.session import new_run_dir, run_once
+from skein.sources.tables import table_version
 from skein.sources.stores import load_schema, read_store, save_schema, write_table
 
 
+RANKED_VALUES = 1000
+
+
 @dataclass
 class DatasetOutput:
     """Where a dataset run left its outputs."""
@@ -40,6 +44,14 @@ class DatasetOutput:
     def schema(self) -> str:
         return f"{self.folder}/schema"
 
+    @property
+    def value_ranks(self) -> str:
+        return f"{self.folder}/value_ranks"
+
+    @property
+    def coverage(self) -> str:
+        return f"{self.folder}/coverage"
+
     def split_folder(self, split: str) -> str:
         return f"{self.examples}/split={split}"
 
@@ -57,13 +69,28 @@ def run_dataset_job(spark: SparkSession, trips: DataFrame, folder: str, rate: fl
     write_table(split_statistics(written, P.FEATURES, by=["split"]), out.statistics, partition_by=["split"])
     schema = infer_schema(written.where(F.col("split") == TRAIN), P.FEATURES)
     save_schema(spark, schema, out.schema)
+    save_text_statistics(written, schema, out)
     return out
 
 
+def save_text_statistics(examples: DataFrame, schema: FeatureSchema, out: DatasetOutput) -> None:
+    """Save each split's most frequent text values by rank, and how many rows the train domain covers."""
+    spark = examples.sparkSession
+    counts = string_value_counts(examples, P.STRING_FEATURES, by=["split"]).checkpoint(eager=True)
+    write_table(top_values(counts, RANKED_VALUES, by=["split"]), out.value_ranks)
+    allowed = [(f.name, value) for f in schema.features if f.domain is not None for value in f.values]
+    domain = spark.createDataFrame(allowed, "feature string, value string").withColumn("inside", F.lit(True))
+    with_domain = domain.select("feature", F.lit(True).alias("has_domain")).distinct()
+    inside = F.sum(F.when(F.col("inside"), F.col("count")).otherwise(0)).alias("num_in_domain")
+    covered = (counts.join(F.broadcast(domain), ["feature", "value"], "left").groupBy("split", "feature").agg(inside)
+               .join(F.broadcast(with_domain), "feature"))
+    write_table(covered, out.coverage)
+
+
 def dataset_for(spark: SparkSession, tables: str, rate: float = P.SAMPLE_RATE,
                 fraction: float = P.TRAIN_FRACTION) -> DatasetOutput:
-    """The dataset job's output for these tables and parameters, built once and reused."""
-    folder = run_once(spark, "taxi-dataset", (tables, rate, fraction),
+    """The dataset job's output for these tables and parameters, built again when the trips change."""
+    folder = run_once(spark, "taxi-dataset", (tables, table_version(spark, tables, [P.TRIPS]), rate, fraction),
                       lambda f: run_dataset_job(spark, trips_table(spark, tables), f, rate, fraction))
     return DatasetOutput(folder)
 
@@ -134,10 +161,18 @@ def infer_string_domains(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def conform_eval_to_train_schema(spark: SparkSession, tables: str) -> DataFrame:
-    """Violations of the train schema in the eval split, per feature."""
+    """Violations of the train schema in the eval split, per feature.
+
+    The report is saved first; if it holds any violation, ``SchemaViolation`` is raised after that.
+    """
     out = dataset_for(spark, tables)
-    schema = load_schema(spark, out.schema)
-    return conformance_report(read_examples(spark, out, EVAL), schema)
+    folder = new_run_dir(spark, "eval-conformance")
+    write_table(conformance_report(read_examples(spark, out, EVAL), load_schema(spark, out.schema)), folder)
+    report = read_store(spark, folder)
+    broken = report.where("violations > 0").select("feature", "violations").collect()
+    if broken:
+        raise SchemaViolation(f"eval rows break the train schema; report in {folder}: {[tuple(r) for r in broken]}")
+    return report
 
 
 def conform_requests_to_schema(spark: SparkSession, tables: str) -> DataFrame:

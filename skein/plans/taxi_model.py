@@ -38,11 +38,9 @@ from skein.sources.stores import load_schema, read_store, save_document, write_t
 from skein.sources.tables import read_table
 
 EXPORTED = ["accuracy", "auc", "auc_precision_recall"]
-# Training settings of the preset: rounds of parameter averaging, passes per round, Adagrad
-# rate, seed and batch size.  The shard count grows with the training rows (up to the
-# session's shuffle partitions), so training spreads over the cluster; runs repeat for the
-# same seed and shard count.
-TRAINING = {"rounds": 4, "localEpochs": 5, "learningRate": 0.1, "seed": 0, "batchSize": 40}
+# Training settings of the preset: rounds of parameter averaging, each one pass, Adagrad rate,
+# seed and batch size.  Runs repeat for the same seed and shard count, whatever the session.
+TRAINING = {"rounds": 10, "learningRate": 0.1, "seed": 0, "batchSize": 40}
 
 
 @dataclass
@@ -132,8 +130,8 @@ def run_model_job(spark: SparkSession, tables: str, folder: str) -> ModelOutput:
 
 def model_for(spark: SparkSession, tables: str) -> ModelOutput:
     """The saved model of these tables, trained once and reused by later jobs."""
-    shards = spark.conf.get("spark.sql.shuffle.partitions")
-    return ModelOutput(run_once(spark, "taxi-model", (tables, tuple(sorted(TRAINING.items())), shards),
+    transform = transform_for(spark, tables)
+    return ModelOutput(run_once(spark, "taxi-model", (transform.folder, tuple(sorted(TRAINING.items()))),
                                 lambda f: run_model_job(spark, tables, f)))
 
 

@@ -95,7 +95,7 @@ def transform_for(spark: SparkSession, tables: str) -> TransformOutput:
         out = run_analyze_and_transform(spark, dataset, folder)
         run_transform(spark, dataset, out.transform, folder, EVAL)
 
-    return TransformOutput(run_once(spark, "taxi-transform", (tables,), build))
+    return TransformOutput(run_once(spark, "taxi-transform", (dataset.folder,), build))
 
 
 def analyze_and_transform_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(folder: str, name: str) -> str:
@@ -17,6 +18,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def table_version(spark: SparkSession, folder: str, names: list[str]) -> str:
+    """A digest of the tables' files: their paths, lengths and modification times.
+
+    It changes when a table is replaced or gains a file.  Only the file listing is read.
+    """
+    paths = [table_path(folder, name) for name in names]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    digest = F.xxhash64("path", "length", F.unix_micros("modificationTime")).cast("decimal(38,0)")
+    return str(files.agg(F.count("*").alias("files"), F.sum(digest).alias("digest")).first())
+
+
 def register_tables(spark: SparkSession, folder: str, names: list[str]) -> dict[str, DataFrame]:
     """Register each table as a temporary view under its own name."""
     frames = {}

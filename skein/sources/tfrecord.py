@@ -587,6 +587,8 @@ class TFRecordDataSource(DataSource):
         return _Reader(self.options["path"], schema, int(self.options.get("batchRows", 4096)))
 
     def writer(self, schema: T.StructType, overwrite: bool) -> DataSourceArrowWriter:
+        if overwrite:
+            raise ValueError("example records are never replaced: write to a new folder with mode('append')")
         return _Writer(self.options["path"], schema)
 
 

@@ -50,7 +50,7 @@ def synthetic_inputs(spark, rows=3000):
 
 def test_training_learns_repeats_and_resumes(spark):
     data = synthetic_inputs(spark)
-    base = dict(hiddenUnits=[8, 4], rounds=3, localEpochs=1, shards=4, seed=7, learningRate=0.2)
+    base = dict(hiddenUnits=[8, 4], rounds=3, shards=4, seed=7, learningRate=0.2)
     first = WideDeepClassifier(**base)
     model = first.fit(data)
     losses = [h["mean_batch_loss"] for h in first.history]
