@@ -101,6 +101,12 @@ def fragment_keys(hashes: np.ndarray, offsets: np.ndarray, percent: int) -> tupl
     return keys[order], np.searchsorted(owners[order], np.arange(len(sizes) + 1))
 
 
+def _among(batch: pa.RecordBatch, wanted: np.ndarray) -> pa.RecordBatch:
+    """The rows whose document, in the first column, a filter of ``row_filter`` lets through."""
+    at = places(batch.column(0).to_numpy(), np.int64(0))
+    return batch.filter(pa.array((wanted[at >> 6] >> (at & 63) & 1) > 0))
+
+
 def _first_two(values: np.ndarray) -> np.ndarray:
     """The values in ascending order, those that occur more than twice only twice."""
     values = np.sort(values)
@@ -147,8 +153,7 @@ def shared_postings(docs: DataFrame, leaders: DataFrame, words: int, percent: in
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         for batch in batches:
-            at = places(batch.column(0).to_numpy(), np.int64(0))
-            for rows, data, offsets in slices(batch.filter(pa.array((chosen.value[at >> 6] >> (at & 63) & 1) > 0))):
+            for rows, data, offsets in slices(_among(batch, chosen.value)):
                 yield rows.column(0), *fragment_keys(*shingles(data, offsets, words), percent)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,10 +179,16 @@ def shared_postings(docs: DataFrame, leaders: DataFrame, words: int, percent: in
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) that are similar enough, by partial overlaps summed over fragments."""
+    """The pairs (a, b) that are similar enough, by partial overlaps summed over fragments.
+
+    A filter of fixed size picks the documents to read, so no texts move; the joins are exact.
+    """
+    named = pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct()
+    wanted = ready(docs).sparkContext.broadcast(row_filter(named.withColumn("line", F.lit(0))))
+
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in slices(batch):
+            for rows, data, offsets in slices(_among(batch, wanted.value)):
                 hashes, first = shingles(data, offsets, words)
                 row = np.repeat(np.arange(rows.num_rows), np.diff(first))
                 cell = row * COUNTED_FRAGMENTS + (hashes >> np.uint64(60)).astype(np.int64)
@@ -188,8 +199,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
                      binary_rows(hashes, np.searchsorted(cell, np.append(cells, len(cells)))),
                      pa.array(np.diff(first)[cells // COUNTED_FRAGMENTS])], ["doc", "fragment", "hashes", "size"])
 
-    named = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    fragments = saved(docs.join(named, "doc_id", "left_semi").mapInArrow(
+    fragments = saved(docs.where("doc_id is not null").mapInArrow(
         parts, "doc long, fragment int, hashes binary, size long"), "fragments")
     left = fragments.select(F.col("doc").alias("a"), "fragment", F.col("hashes").alias("of_a"), F.col("size").alias("size_a"))
     right = fragments.select(F.col("doc").alias("b"), "fragment", F.col("hashes").alias("of_b"), F.col("size").alias("size_b"))
