@@ -8,6 +8,9 @@ by the trip key, so no further exchange is needed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,20 +25,22 @@ from skein.sources.tables import read_table
 MODEL_KEYS = ["model_name"]
 SLICE_KEYS = ["model_name", "is_overall", "trip_start_hour"]
 EXPORTED_METRICS = ["accuracy", "auc", "auc_precision_recall"]
+CROSSED_SLICES = [["payment_type"], ["trip_start_hour", "payment_type"]]
 
 
-def scored_trips(spark: SparkSession, tables: str) -> DataFrame:
-    """``(model_name, trip_start_hour, label, prediction)`` per distinct scored trip."""
+def scored_trips(spark: SparkSession, tables: str, extra: Sequence[str] = ()) -> DataFrame:
+    """``(model_name, trip_start_hour, label, prediction)`` and ``extra`` trip columns per distinct scored trip."""
     trips = read_table(spark, tables, P.TRIPS)
     labelled = trips.groupBy("unique_key").agg(
         F.min(utc_hour(seconds_of(trips, "trip_start_timestamp"))).alias("trip_start_hour"),
         F.min(big_tip_label(F.col("tips"), F.col("fare"))).alias("label"),
+        *[F.min(c).alias(c) for c in extra],
     )
     scores = (read_table(spark, tables, P.SCORES)
               .where(F.col("prediction").isNotNull())
               .select("score_id", "unique_key", "model_name", "prediction"))
     joined = scores.join(labelled, on="unique_key", how="inner").distinct()
-    return joined.select("model_name", "trip_start_hour", "label", "prediction")
+    return joined.select("model_name", "trip_start_hour", "label", "prediction", *extra)
 
 
 def trip_score_summary(spark: SparkSession, tables: str) -> DataFrame:
@@ -92,6 +97,33 @@ def sliced_metrics_by_hour(spark: SparkSession, tables: str) -> DataFrame:
         *SLICE_KEYS, "example_count", "accuracy", "auc", "auc_precision_recall", "label_mean", "prediction_mean")
 
 
+def crossed_metrics(scored: DataFrame, slices: Sequence[Sequence[str]]) -> DataFrame:
+    """Metrics per model and combination of values, for every list of columns in ``slices``.
+
+    A row with NULL in a listed column is in none of that list's slices; columns that a list does
+    not name are NULL in its rows.  All lists share one pass over the scored rows.
+    """
+    columns = list(dict.fromkeys(c for names in slices for c in names))
+    summary = E.score_summary(scored, [*MODEL_KEYS, *columns]).checkpoint(eager=True)
+    parts = []
+    for names in slices:
+        metrics = E.sliced_metrics(summary.dropna(subset=list(names)), [*MODEL_KEYS, *names])
+        parts.append(metrics.select(
+            "model_name", F.lit(",".join(names)).alias("slice_columns"),
+            *[F.col(c) if c in names else F.lit(None).cast(summary.schema[c].dataType).alias(c) for c in columns],
+            "example_count", "accuracy", "auc", "label_mean", "prediction_mean"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def crossed_slice_metrics(spark: SparkSession, tables: str) -> DataFrame:
+    """Each model's metrics by payment type, alone and together with the start hour, stored and read back."""
+    folder = new_run_dir(spark, "crossed-slices")
+    write_table(crossed_metrics(scored_trips(spark, tables, ["payment_type"]), CROSSED_SLICES), folder)
+    return read_store(spark, folder).select(
+        "model_name", "slice_columns", "trip_start_hour", "payment_type", "example_count", "accuracy", "auc",
+        "label_mean", "prediction_mean")
+
+
 def threshold_curves(spark: SparkSession, tables: str) -> DataFrame:
     """Confusion counts, precision and recall at 10,000 thresholds per model and slice."""
     return E.threshold_curves(trip_score_summary(spark, tables), SLICE_KEYS)

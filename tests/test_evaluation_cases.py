@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from skein.operators import evaluation as E
+from skein.plans.taxi_evaluation import crossed_metrics, crossed_slice_metrics
 
 
 def summary_of(spark, rows, slice_column=None):
@@ -42,3 +43,20 @@ def test_calibration_buckets_and_counts(spark):
 def test_metric_names():
     assert E.metric_name("auc_precision_recall") == "auc-precision-recall"
     assert E.metric_name("Accuracy Baseline/2") == "accuracy-baseline-2"
+
+
+def test_crossed_slices_leave_out_missing_values(spark):
+    rows = [("m", 1, "Cash", 1, 0.9), ("m", 1, "Cash", 0, 0.2), ("m", 2, "Cash", 0, 0.7), ("m", None, "cash", 1, 0.6), ("m", 1, None, 1, 0.8)]
+    scored = spark.createDataFrame(rows, "model_name string, hour long, paid string, label long, prediction double")
+    got = {(r.slice_columns, r.hour, r.paid): (r.example_count, r.accuracy, r.auc)
+           for r in crossed_metrics(scored, [["paid"], ["hour", "paid"]]).collect()}
+    assert got == {("paid", None, "Cash"): (3, 2 / 3, 1.0), ("paid", None, "cash"): (1, 1.0, None),
+                   ("hour,paid", 1, "Cash"): (2, 1.0, 1.0), ("hour,paid", 2, "Cash"): (1, 0.0, None)}
+
+
+def test_crossed_slices_of_trips_add_up(spark, small):
+    totals: dict = {}
+    for r in crossed_slice_metrics(spark, small).collect():
+        key = (r.model_name, r.payment_type)
+        totals[key] = totals.get(key, 0) + (r.example_count if r.trip_start_hour is None else -r.example_count)
+    assert totals and not any(totals.values())
