@@ -24,6 +24,7 @@ from skein.sources.stores import load_schema, read_store, save_schema, write_tab
 
 
 RANKED_VALUES = 1000
+STOPPED = "dataset job stopped"
 
 
 @dataclass
@@ -119,11 +120,12 @@ def interrupted_then_rerun(spark: SparkSession, trips: DataFrame, folder: str, r
     """
     examples = shuffled_examples(trips, rate, fraction)
     stopping = examples.where(F.when(F.spark_partition_id() == stop_partition,
-                                     F.raise_error(F.lit("dataset job stopped"))).otherwise(F.lit(True)))
+                                     F.raise_error(F.lit(STOPPED))).otherwise(F.lit(True)))
     try:
         write_table(stopping, f"{folder}/examples", partition_by=["split"])
-    except Exception:
-        pass
+    except Exception as error:
+        if STOPPED not in str(error):
+            raise
     return run_dataset_job(spark, trips, folder, rate, fraction)
 
 
