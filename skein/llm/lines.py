@@ -1,8 +1,9 @@
 """Removal of repeated lines by an exact set-similarity join on their words.
 
 A line is its set of words, ASCII letters in lower case.  The words of every line are put in one
-global order, the rarest first.  Two lines that are similar enough then share a word among their
-first few, so only lines with an equal word there are compared.
+global order, the rarest first.  Two lines that are similar enough then share two words among
+their first ones that stand next to each other in both, so only lines with an equal pair of rare
+words are compared.  Very short lines are compared when they share one rare word.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import StringType
 
-from skein.llm.similar import ALL_ROWS, close_pairs, parity_sketch, places, row_filter, shared_elements
-from skein.llm.texts import binary_rows, list_rows, mixed, ready, saved, slices, span_hashes, word_bounds
+from skein.llm.similar import ALL_ROWS, close_pairs, parity_sketch, places, row_filter, shared_elements, shared_keys
+from skein.llm.texts import binary_rows, mixed, ready, saved, slices, span_hashes, word_bounds
 
 RARITY_BITS = 20
 FULL_ROWS = 32
@@ -70,6 +71,34 @@ def line_sets(data: np.ndarray, offsets: np.ndarray, rarity: np.ndarray) -> tupl
     return hashes, np.searchsorted(line, np.arange(len(offsets)))
 
 
+def prefix_length(size: np.ndarray, percent: int) -> np.ndarray:
+    """How many of a line's rarest words ``prefix_keys`` needs.
+
+    Let two lines differ in d words, m of the first line's among them.  Walking through both in order,
+    common words that never touch are at most one more than the differences passed, so the first two
+    that touch end at word m + d + 2 or before.  At a similarity of t of at least one half, m + d is
+    at most 2 (1 - t) times the line's size.
+    """
+    return size if percent < 50 else np.minimum(size, 2 * (100 - percent) * size // 100 + 2)
+
+
+def prefix_keys(words: np.ndarray, at: np.ndarray, size: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys such that two lines of that similarity share one, with each key's line and position.
+
+    ``words`` holds the first ``prefix_length`` words of every line, beginning at ``at``, and ``size``
+    the number of words in the whole line.  Lines so short that their common words may never touch
+    also have single words as keys.
+    """
+    line = np.repeat(np.arange(len(size)), np.diff(at))
+    position = np.arange(len(words)) - at[line]
+    pair = np.flatnonzero(line[1:] == line[:-1])
+    short = (2 * percent - 100) * size < 2 * (100 + percent)
+    alone = np.flatnonzero(short[line] & (position <= size[line] - -(-size[line] * percent // 100)))
+    keys = np.concatenate([mixed(words[pair] * np.uint64(0x9E3779B97F4A7C15) + words[pair + 1]), words[alone]])
+    chosen = np.concatenate([pair, alone])
+    return keys, line[chosen], position[chosen]
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The lines (doc, line) of those pairs whose Jaccard similarity is high enough."""
     named = saved(pairs.select(*_LINE).union(pairs.select("other_doc", "other_line")).distinct(), "named-lines")
@@ -102,6 +131,36 @@ def _verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
             .where(f"100 * shared >= {percent} * (total - shared)").select(*_LINE).distinct())
 
 
+def _shared_postings(described: DataFrame, leaders: DataFrame, percent: int) -> DataFrame:
+    """One row per key of the leading lines (doc, line), for nearly only those keys that two of them have."""
+    spark = ready(described)
+    chosen = spark.sparkContext.broadcast(row_filter(leaders))
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+        for batch in batches:
+            at = places(batch.column(0).to_numpy(), batch.column(1).to_numpy())
+            batch = batch.filter(pa.array((chosen.value[at >> 6] >> (at & 63) & 1) > 0))
+            words = batch.column(4).to_pylist()
+            begin = np.cumsum([0, *(len(part) // 8 for part in words)])
+            yield batch, *prefix_keys(np.frombuffer(b"".join(words), np.uint64), begin, batch.column(2).to_numpy(), percent)
+
+    lines = described.select(*_LINE, F.col("size").cast("long"), "bits", "words")
+    elements = described.agg(F.sum("size")).first()[0] or 0
+    shared = shared_keys(lines, lambda batches: (found for _, found, _, _ in keys(batches)), elements)
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, found, line, position in keys(batches):
+            fits = np.flatnonzero(shared.has(found))
+            owner = batch.select(["doc", "line", "size", "bits"]).take(pa.array(line[fits]))
+            yield pa.RecordBatch.from_arrays(
+                [*owner.columns, pa.array(position[fits].astype(np.int32)), pa.array(found[fits].view(np.int64))],
+                ["doc", "line", "size", "bits", "position", "key"])
+
+    posted = lines.mapInArrow(post, "doc long, line int, size long, bits binary, position int, key long")
+    return (posted.join(leaders, _LINE, "left_semi").dropDuplicates([*_LINE, "key"])
+            .withColumn("label", F.xxhash64(*_LINE)))
+
+
 def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     """Per document that repeats something: doc_id and the numbers of its lines to remove.
 
@@ -125,19 +184,19 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
                 np.cumsum(mixed(hashes), out=sums[1, 1:])
                 whole = (sums[:, at[1:]] - sums[:, at[:-1]]).view(np.int64)
                 owner = np.repeat(np.arange(rows.num_rows), np.diff(first))
-                leading = np.where(size > 0, size - -(-size * percent // 100) + 1, 0)
+                leading = prefix_length(size, percent)
                 ends = np.cumsum(leading)
                 flat = np.repeat(at[:-1] - (ends - leading), leading) + np.arange(leading.sum())
                 table = pa.RecordBatch.from_arrays(
                     [rows.column(0).take(pa.array(owner)), pa.array((np.arange(len(size)) - first[owner]).astype(np.int32)),
                      pa.array(size.astype(np.int32)), pa.array(whole[0]), pa.array(whole[1]),
                      binary_rows(parity_sketch(hashes, at, 1).reshape(-1), np.arange(len(size) + 1)),
-                     list_rows(hashes[flat].view(np.int64), np.append(0, ends))],
-                    ["doc", "line", "size", "set_a", "set_b", "bits", "keys"])
+                     binary_rows(hashes[flat], np.append(0, ends))],
+                    ["doc", "line", "size", "set_a", "set_b", "bits", "words"])
                 yield table.filter(pa.array(size > 0))
 
     described = saved(docs.mapInArrow(
-        describe, "doc long, line int, size int, set_a long, set_b long, bits binary, keys array<long>"), "lines")
+        describe, "doc long, line int, size int, set_a long, set_b long, bits binary, words binary"), "lines")
     same = ["size", "set_a", "set_b"]
     first = described.groupBy(*same).agg(F.min(F.struct(*_LINE)).alias("first"))
     first = saved(first.select(*same, "first.doc", "first.line"), "first-lines")
@@ -145,22 +204,19 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
         first.select(*same, F.col("doc").alias("first_doc"), F.col("line").alias("first_line")), same)
     copies = later.where("doc <> first_doc or line <> first_line").select(*_LINE)
 
-    leaders = saved(described.join(first, [*_LINE, *same], "left_semi").dropDuplicates(_LINE)
-                    .select(*_LINE, "size", "bits", "keys"), "distinct-lines")
-    rows = leaders.select(*_LINE, "size", "bits", F.posexplode("keys").alias("position", "key"), F.monotonically_increasing_id().alias("label"))
+    rows = saved(_shared_postings(described, first.select(*_LINE).distinct(), percent), "postings")
     pairs = saved(close_pairs(rows.withColumn("unsettled", F.lit(True)), percent, FULL_ROWS)
                   .groupBy(*_LINE, "other_doc", "other_line").agg(F.max("closest").alias("closest")), "pairs")
     similar = saved(_verified(pairs, docs, percent), "similar-lines")
     unsure = saved(pairs.where("closest").select(*_LINE).distinct().join(similar, _LINE, "left_anti"), "unsure-lines")
     if not unsure.isEmpty():
-        keys = leaders.join(unsure, _LINE, "left_semi").select(F.explode("keys").alias("key")).distinct()
+        keys = rows.join(unsure, _LINE, "left_semi").select("key").distinct()
         marked = rows.join(keys, "key", "left_semi").join(unsure.withColumn("unsettled", F.lit(True)), _LINE, "left")
         others = close_pairs(marked.withColumn("unsettled", F.coalesce("unsettled", F.lit(False))), percent, ALL_ROWS)
         others = saved(others.select(*_LINE, "other_doc", "other_line").distinct()
                        .join(pairs, [*_LINE, "other_doc", "other_line"], "left_anti"), "pairs")
         similar = similar.union(_verified(others, docs, percent))
-    twins = described.select(*_LINE, *same).join(described.join(similar, _LINE, "left_semi").select(*same).distinct(), same, "left_semi")
-    return (copies.union(twins.select(*_LINE)).groupBy(F.col("doc").alias("doc_id"))
+    return (copies.union(similar).groupBy(F.col("doc").alias("doc_id"))
             .agg(F.array_sort(F.collect_set("line")).alias("lines")))
 
 
@@ -183,7 +239,7 @@ def remove_repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     Two columns are added or replaced: n_lines and n_removed.  A null text stays null.  See
     ``repeated_lines`` for what counts as repeated.
     """
-    gone = repeated_lines(documents, percent).select(F.col("doc_id").alias("_doc"), F.col("lines").alias("_lines"))
+    gone = saved(repeated_lines(documents, percent), "repeated-lines").select(F.col("doc_id").alias("_doc"), F.col("lines").alias("_lines"))
     found = documents.join(gone, F.col("doc_id") == F.col("_doc"), "left")
     return (found.withColumn("n_lines", F.coalesce(F.length(F.regexp_replace("text", "[^\n]+", "")) + 1, F.lit(0)))
             .withColumn("n_removed", F.coalesce(F.size("_lines"), F.lit(0)))

@@ -15,12 +15,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from skein.llm.similar import ALL_ROWS, close_pairs, components, parity_sketch, places, row_filter, shared_elements
+from skein.llm.similar import ALL_ROWS, close_pairs, components, parity_sketch, places, row_filter, shared_elements, shared_keys
 from skein.llm.texts import binary_rows, mixed, ready, saved, slices, span_hashes, word_bounds
 
 SKETCH_WORDS = 4
 COUNTED_FRAGMENTS = 16
-BUCKET_KEYS_BITS = 20
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,48 +106,13 @@ def _among(batch: pa.RecordBatch, wanted: np.ndarray) -> pa.RecordBatch:
     return batch.filter(pa.array((wanted[at >> 6] >> (at & 63) & 1) > 0))
 
 
-def _first_two(values: np.ndarray) -> np.ndarray:
-    """The values in ascending order, those that occur more than twice only twice."""
-    values = np.sort(values)
-    kept = np.ones(len(values), dtype=bool)
-    kept[2:] = values[2:] != values[:-2]
-    return values[kept]
-
-
-def _repeated_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shortened keys that occur more than once, from rows (bucket, low halves) in order of bucket."""
-    def repeated(values: np.ndarray) -> pa.RecordBatch:
-        values = np.sort(values)
-        values = np.unique(values[1:][values[1:] == values[:-1]])
-        return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(np.zeros(len(values), np.int32))],
-                                          ["doc", "line"])
-
-    half = np.uint64(32)
-    held = np.zeros(0, dtype=np.uint64)
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        low = batch.column(1).to_pylist()
-        bucket = np.repeat(batch.column(0).to_numpy().astype(np.uint64) << half, [len(part) // 4 for part in low])
-        held = np.concatenate([held, bucket | np.frombuffer(b"".join(low), dtype=np.uint32)])
-        done = int(np.searchsorted(held >> half, held[-1] >> half))
-        yield repeated(held[:done])
-        held = held[done:]
-    yield repeated(held)
-
-
 def shared_postings(docs: DataFrame, leaders: DataFrame, words: int, percent: int, elements: int) -> DataFrame:
     """Rows (doc, key) of the leaders' fragment keys, nearly all of which another leader has too.
 
-    Most keys belong to one document only.  To find the others, keys travel without their documents,
-    shortened and packed by bucket, and each part of a task sends a key at most twice.  Those that
-    meet fill a filter of fixed size, and a second pass over the texts gives only keys that the
-    filter lets through.  A fuller filter lets more keys through and never loses one.  ``elements``,
-    the size of all sets, sets the number of buckets, so that each stays small.
+    Most keys belong to one document only.  ``shared_keys`` finds the others, and a second pass over
+    the texts gives only those.  ``elements`` is the size of all sets.
     """
     spark = ready(docs)
-    bits = max(12, elements.bit_length() - BUCKET_KEYS_BITS)
-    shift = np.uint64(32 - bits)
     chosen = spark.sparkContext.broadcast(row_filter(leaders.select("doc", F.lit(0).alias("line"))))
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
@@ -156,22 +120,12 @@ def shared_postings(docs: DataFrame, leaders: DataFrame, words: int, percent: in
             for rows, data, offsets in slices(_among(batch, chosen.value)):
                 yield rows.column(0), *fragment_keys(*shingles(data, offsets, words), percent)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, found, _ in keys(batches):
-            short = _first_two(found >> shift)
-            bucket = (short >> np.uint64(32)).astype(np.int32)
-            begin = np.flatnonzero(np.diff(bucket, prepend=-1))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(bucket[begin]), binary_rows(short.astype(np.uint32), np.append(begin, len(short)))], ["bucket", "low"])
-
     docs = docs.where("doc_id is not null")
-    packed = docs.mapInArrow(pack, "bucket int, low binary").repartition("bucket").sortWithinPartitions("bucket")
-    shared = spark.sparkContext.broadcast(row_filter(packed.mapInArrow(_repeated_keys, "doc long, line int")))
+    shared = shared_keys(docs, lambda batches: (found for _, found, _ in keys(batches)), elements)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc, found, first in keys(batches):
-            at = places((found >> shift).view(np.int64), np.int64(0))
-            fits = np.flatnonzero(shared.value[at >> 6] >> (at & 63) & 1)
+            fits = np.flatnonzero(shared.has(found))
             owner = np.repeat(np.arange(len(doc)), np.diff(first))
             yield pa.RecordBatch.from_arrays([doc.take(pa.array(owner[fits])), pa.array(found[fits].view(np.int64))], ["doc", "key"])
 

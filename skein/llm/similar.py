@@ -9,21 +9,24 @@ What remains is verified by the caller.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import IntegerType
 
-from skein.llm.texts import mixed, ready, saved
+from skein.llm.texts import binary_rows, mixed, ready, saved
 
 BLOCK_ROWS = 8192
 ALL_ROWS = 1 << 62
 
 _PAIR = "doc long, line int, other_doc long, other_line int, distance int, closest boolean"
 FILTER_BITS = 25
+BUCKET_KEYS_BITS = 20
 
 
 def parity_sketch(hashes: np.ndarray, offsets: np.ndarray, words: int) -> np.ndarray:
@@ -176,6 +179,71 @@ def row_filter(rows: DataFrame) -> np.ndarray:
     return words
 
 
+def _first_two(values: np.ndarray) -> np.ndarray:
+    """The values in ascending order, those that occur more than twice only twice."""
+    values = np.sort(values)
+    kept = np.ones(len(values), dtype=bool)
+    kept[2:] = values[2:] != values[:-2]
+    return values[kept]
+
+
+def _repeated_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shortened keys that occur more than once, from rows (bucket, low halves) in order of bucket."""
+    def repeated(values: np.ndarray) -> pa.RecordBatch:
+        values = np.sort(values)
+        values = np.unique(values[1:][values[1:] == values[:-1]])
+        return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(np.zeros(len(values), np.int32))],
+                                          ["doc", "line"])
+
+    half = np.uint64(32)
+    held = np.zeros(0, dtype=np.uint64)
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        low = batch.column(1).to_pylist()
+        bucket = np.repeat(batch.column(0).to_numpy().astype(np.uint64) << half, [len(part) // 4 for part in low])
+        held = np.concatenate([held, bucket | np.frombuffer(b"".join(low), dtype=np.uint32)])
+        done = int(np.searchsorted(held >> half, held[-1] >> half))
+        yield repeated(held[:done])
+        held = held[done:]
+    yield repeated(held)
+
+
+@dataclass(frozen=True)
+class KeyFilter:
+    """Keys that several sets have, as a filter of fixed size in every task."""
+
+    bits: Broadcast
+    shift: np.uint64
+
+    def has(self, keys: np.ndarray) -> np.ndarray:
+        """Which keys may be shared: all that are, and few others."""
+        at = places((keys >> self.shift).view(np.int64), np.int64(0))
+        return (self.bits.value[at >> 6] >> (at & 63) & 1) > 0
+
+
+def shared_keys(rows: DataFrame, keys_of: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], elements: int) -> KeyFilter:
+    """Find the keys that occur more than once among all that ``keys_of`` gives for the rows.
+
+    Keys travel without their rows, shortened and packed by bucket, and each array that ``keys_of``
+    yields sends a key at most twice.  A fuller filter lets more keys through and never loses one.
+    ``elements``, a bound on the number of keys, sets the number of buckets, so that each stays small.
+    """
+    spark = ready(rows)
+    shift = np.uint64(32 - max(12, elements.bit_length() - BUCKET_KEYS_BITS))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in keys_of(batches):
+            short = _first_two(found >> shift)
+            bucket = (short >> np.uint64(32)).astype(np.int32)
+            begin = np.flatnonzero(np.diff(bucket, prepend=-1))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(bucket[begin]), binary_rows(short.astype(np.uint32), np.append(begin, len(short)))], ["bucket", "low"])
+
+    packed = rows.mapInArrow(pack, "bucket int, low binary").repartition("bucket").sortWithinPartitions("bucket")
+    return KeyFilter(spark.sparkContext.broadcast(row_filter(packed.mapInArrow(_repeated_keys, "doc long, line int"))), shift)
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest reachable node) for every node that ``links`` (a, b) names.
 

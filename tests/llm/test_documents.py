@@ -204,3 +204,23 @@ def test_empty_tables(spark):
     assert language.identify(empty, language.fit_languages(empty)).isEmpty()
     labelled = empty.withColumn("toxic", F.lit(1))
     assert toxicity.score_toxicity(empty, toxicity.fit_toxicity(labelled)).isEmpty()
+
+
+@pytest.mark.parametrize("percent", [40, 60, 80, 90])
+def test_similar_lines_always_share_a_prefix_key(percent):
+    rng = np.random.default_rng(percent)
+    missed = compared = 0
+    for _ in range(3000):
+        common = rng.choice(1000, rng.integers(1, 30), replace=False)
+        sides = [np.union1d(common, rng.choice(1000, rng.integers(0, 1 + len(common) // 2))) for _ in range(2)]
+        shared = len(np.intersect1d(*sides))
+        if 100 * shared < percent * (len(sides[0]) + len(sides[1]) - shared):
+            continue
+        keys = []
+        for side in sides:
+            size = np.array([len(side)])
+            leading = side[:lines.prefix_length(size, percent)[0]].astype(np.uint64)
+            keys.append(lines.prefix_keys(leading, np.array([0, len(leading)]), size, percent)[0])
+        compared += 1
+        missed += not len(np.intersect1d(*keys))
+    assert compared > 100 and not missed
