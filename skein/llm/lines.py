@@ -157,8 +157,7 @@ def _shared_postings(described: DataFrame, leaders: DataFrame, percent: int) ->
                 ["doc", "line", "size", "bits", "position", "key"])
 
     posted = lines.mapInArrow(post, "doc long, line int, size long, bits binary, position int, key long")
-    return (posted.join(leaders, _LINE, "left_semi").dropDuplicates([*_LINE, "key"])
-            .withColumn("label", F.xxhash64(*_LINE)))
+    return posted.join(leaders, _LINE, "left_semi").distinct().withColumn("label", F.xxhash64(*_LINE))
 
 
 def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
@@ -200,9 +199,7 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     same = ["size", "set_a", "set_b"]
     first = described.groupBy(*same).agg(F.min(F.struct(*_LINE)).alias("first"))
     first = saved(first.select(*same, "first.doc", "first.line"), "first-lines")
-    later = described.select(*_LINE, *same).join(
-        first.select(*same, F.col("doc").alias("first_doc"), F.col("line").alias("first_line")), same)
-    copies = later.where("doc <> first_doc or line <> first_line").select(*_LINE)
+    copies = described.select(*_LINE, *same).join(first, [*_LINE, *same], "left_anti").select(*_LINE)
 
     rows = saved(_shared_postings(described, first.select(*_LINE).distinct(), percent), "postings")
     pairs = saved(close_pairs(rows.withColumn("unsettled", F.lit(True)), percent, FULL_ROWS)
