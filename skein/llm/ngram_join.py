@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 from skein.llm.similar import ALL_ROWS, close_pairs, components, parity_sketch, places, row_filter, shared_elements, shared_keys
 from skein.llm.texts import binary_rows, mixed, ready, saved, slices, span_hashes, word_bounds
 
-SKETCH_WORDS = 4
+SKETCH_WORDS = 16
 COUNTED_FRAGMENTS = 16
 
 

@@ -27,17 +27,20 @@ ALL_ROWS = 1 << 62
 _PAIR = "doc long, line int, other_doc long, other_line int, distance int, closest boolean"
 FILTER_BITS = 25
 BUCKET_KEYS_BITS = 20
+SKETCH_CELLS = 1 << 20
 
 
 def parity_sketch(hashes: np.ndarray, offsets: np.ndarray, words: int) -> np.ndarray:
     """One sketch of ``64 * words`` bits per set; sets lie one after another in ``hashes``."""
-    bit = (hashes >> np.uint64(17)) % np.uint64(64 * words)
+    width = 64 * words
+    bit = ((hashes >> np.uint64(17)) % np.uint64(width)).astype(np.int64)
     out = np.zeros((len(offsets) - 1, words), dtype=np.uint64)
-    for word in range(words):
-        flips = np.where(bit // np.uint64(64) == word, np.uint64(1) << (bit % np.uint64(64)), np.uint64(0))
-        sums = np.zeros(len(flips) + 1, dtype=np.uint64)
-        np.bitwise_xor.accumulate(flips, out=sums[1:])
-        out[:, word] = sums[offsets[1:]] ^ sums[offsets[:-1]]
+    step = SKETCH_CELLS // width
+    for low in range(0, len(out), step):
+        at = offsets[low:low + step + 1]
+        row = np.repeat(np.arange(len(at) - 1), np.diff(at))
+        odd = np.bincount(row * width + bit[at[0]:at[-1]], minlength=(len(at) - 1) * width) & 1
+        out[low:low + step] = np.packbits(odd.astype(np.uint8), bitorder="little").view(np.uint64).reshape(-1, words)
     return out
 
 
