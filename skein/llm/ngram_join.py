@@ -50,11 +50,15 @@ def shingles(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndar
 
 
 def _levels(percent: int, largest: int) -> np.ndarray:
-    """Where size classes begin; similar sets are in one class or in two neighbouring ones."""
+    """Where size classes begin; similar sets are in one class or in two neighbouring ones.
+
+    The bounds go on until the class after that of the ``largest`` set ends, and the same classes
+    begin at the same sizes whatever the largest set is.
+    """
     bounds = [1]
-    while bounds[-1] <= largest:
+    while len(bounds) < 3 or bounds[-2] <= largest:
         bounds.append(max(bounds[-1] + 1, bounds[-1] * 5 // 4, -(-bounds[-1] * 100 // percent)))
-    return np.array([*bounds, bounds[-1] * 2])
+    return np.array(bounds)
 
 
 def fragment_keys(hashes: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:

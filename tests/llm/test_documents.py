@@ -63,6 +63,18 @@ def test_near_duplicates_match_all_pairs(documents, monkeypatch, block_rows):
     assert len(set(want.values())) < len(want)
 
 
+@pytest.mark.parametrize("percent", [60, 80, 90])
+def test_near_copies_share_a_key_whatever_batch_they_are_in(percent):
+    random = np.random.default_rng(percent)
+    for size in (*range(1, 60), *random.integers(60, 6000, 60), 4240, 4237):
+        longer = np.sort(random.integers(0, 1 << 63, size + 1).astype(np.uint64) * np.uint64(2))
+        if 100 * size < percent * (size + 1):
+            continue
+        sides = [np.delete(longer, random.integers(size + 1)), longer]
+        keys = [ngram_join.fragment_keys(side, np.array([0, len(side)]), percent)[0] for side in sides]
+        assert len(np.intersect1d(*keys)), size
+
+
 def test_line_removal_matches_all_pairs(documents):
     got = {r.doc_id: (r.text, r.n_removed) for r in lines.remove_repeated_lines(documents).collect()}
     earlier: list[set] = []
