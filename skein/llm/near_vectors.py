@@ -2,9 +2,9 @@
 
 Vectors of one label are spread over shards of bounded size.  Each shard links its vectors to
 their nearest earlier ones, layer by layer, and every vector of the label searches every shard's
-graph.  A search keeps a beam of the best vectors found.  A beam that is full of links widens, at
-last to the whole shard, and all beams widen until an audit against a full comparison finds the
-links that it should.
+graph.  A search keeps a beam of the best vectors found.  A beam that is full of links becomes a
+comparison with the whole shard, and all beams widen until an audit against a full comparison
+finds the links that it should.  Equal vectors of a shard are one vector with a count.
 Found pairs count only if their cosine, in double precision, reaches the threshold.
 """
 
@@ -28,6 +28,9 @@ BEAM = 32
 WIDEST_BEAM = 64
 AUDITED = 256
 AUDIT_RECALL = 0.995
+COMPARED_ROWS = 1024
+PART_PAIRS = 65_536
+ROUNDING = 1e-6
 
 _SHARD = ["label", "width", "shard"]
 
@@ -128,68 +131,62 @@ def build(vectors: np.ndarray) -> Graph:
     return graph
 
 
-def linked(graph: Graph, queries: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, vector) whose cosine is at least ``threshold``."""
+def _reached(left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
+    """Flags of all pairs whose cosine is at least ``threshold``; close calls are summed in a fixed order."""
+    scores = left @ right.T
+    flags = scores >= threshold
+    row, column = np.nonzero(np.abs(scores - threshold) <= ROUNDING)
+    for at in range(0, len(row), PART_PAIRS):
+        a, b = row[at:at + PART_PAIRS], column[at:at + PART_PAIRS]
+        flags[a, b] = np.einsum("ij,ij->i", left[a], right[b]) >= threshold
+    return flags
+
+
+def linked(graph: Graph, queries: np.ndarray, threshold: float) -> np.ndarray:
+    """Flags of the pairs (query, vector) whose cosine is at least ``threshold``.
+
+    One byte a pair bounds the memory by the size of a shard, however many pairs link.
+    """
     size = len(graph.vectors)
     reached = np.zeros(size + 1, dtype=bool)
     reached[graph.links] = True
     reached[:TOP_ROWS] = True
     lonely = np.flatnonzero(~reached[:size])
-    loose = threshold - 1e-6
-    sample = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(np.int64)
-    full = queries[sample] @ graph.vectors.T >= loose
-
-    def search(rows: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        pairs = []
-        while len(rows):
-            full_beams = []
-            for at in range(0, len(rows), max(1, 65_536 // beam)):
-                part = rows[at:at + max(1, 65_536 // beam)]
-                found, scores = graph.search(queries[part], min(beam, size))
-                hits = scores >= loose
-                wider = hits.all(axis=1) & (beam < size)
-                row, column = np.nonzero(hits & ~wider[:, None])
-                pairs.append((part[row], found[row, column]))
-                full_beams.append(part[wider])
-            rows, beam = np.concatenate(full_beams), beam * 4
-            if beam > WIDEST_BEAM:
-                for at in range(0, len(rows), 1024):
-                    row, column = np.nonzero(queries[rows[at:at + 1024]] @ graph.vectors.T >= loose)
-                    pairs.append((rows[at:at + 1024][row], column))
-                break
-        row, column = np.nonzero(queries @ graph.vectors[lonely].T >= loose)
-        pairs.append((row, lonely[column]))
-        return tuple(np.concatenate(x) for x in zip(*pairs))
 
+    def search(rows: np.ndarray, beam: int) -> np.ndarray:
+        flags = np.zeros((len(rows), size), dtype=bool)
+        for at in range(0, len(rows), COMPARED_ROWS):
+            part = queries[rows[at:at + COMPARED_ROWS]]
+            full = np.ones(len(part), dtype=bool)
+            if beam <= min(size, WIDEST_BEAM):
+                found, scores = graph.search(part, beam)
+                hits = scores >= threshold - ROUNDING
+                full = hits.all(axis=1)
+                row, column = np.nonzero(hits)
+                column = found[row, column]
+                flags[at + row, column] = np.einsum("ij,ij->i", part[row], graph.vectors[column]) >= threshold
+                flags[at:at + len(part), lonely] = _reached(part, graph.vectors[lonely], threshold)
+            if full.any():
+                flags[at + np.flatnonzero(full)] = _reached(part[full], graph.vectors, threshold)
+        return flags
+
+    sample = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(np.int64)
+    wanted = _reached(queries[sample], graph.vectors, threshold)
     beam = BEAM
-    while beam < size:
-        row, column = search(sample, beam)
-        got = np.zeros((len(queries), 1), dtype=np.int64)
-        place = np.full(len(queries), -1)
-        place[sample] = np.arange(len(sample))
-        inside = place[row] >= 0
-        audit = np.zeros_like(full)
-        audit[place[row[inside]], column[inside]] = True
-        if (audit & full).sum() >= AUDIT_RECALL * full.sum():
-            break
+    while beam <= min(size, WIDEST_BEAM) and (search(sample, beam) & wanted).sum() < AUDIT_RECALL * wanted.sum():
         beam *= 2
-    row, column = search(np.arange(len(queries)), beam)
-    pairs = np.unique(row * size + column)
-    row, column = pairs // size, pairs % size
-    keep = np.concatenate([np.einsum("ij,ij->i", queries[row[i:i + 65_536]], graph.vectors[column[i:i + 65_536]]) >= threshold
-                           for i in range(0, len(row), 65_536)] or [np.zeros(0, bool)])
-    return row[keep], column[keep]
+    return search(np.arange(len(queries)), beam)
 
 
-def _smallest(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The smallest id that each row reaches over the links (a, b)."""
-    label = ids.copy()
-    while True:
-        before = label.copy()
-        np.minimum.at(label, a, before[b])
-        np.minimum.at(label, b, before[a])
-        if (label == before).all():
-            return label
+def _smallest(ids: np.ndarray, links: np.ndarray) -> np.ndarray:
+    """The smallest id that each row reaches over ``links``, a symmetric square of flags."""
+    label, left = ids.copy(), np.ones(len(ids), dtype=bool)
+    for start in np.argsort(ids, kind="stable"):
+        reached = np.array([start]) if left[start] else np.zeros(0, np.int64)
+        while len(reached):
+            label[reached], left[reached] = ids[start], False
+            reached = np.flatnonzero(links[reached].any(axis=0) & left)
+    return label
 
 
 def near_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
@@ -211,24 +208,30 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     def describe(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("vec_id", ignore_index=True)
         frame = frame.iloc[np.random.default_rng(0).permutation(len(frame))]
-        graph = build(unit(np.stack(frame["embedding"].to_list())))
-        a, b = linked(graph, graph.vectors, threshold)
-        pairs = np.unique(np.append(a * len(frame) + b, b * len(frame) + a))
-        a, b = pairs // len(frame), pairs % len(frame)
-        a, b = a[a != b], b[a != b]
-        ids = frame["vec_id"].to_numpy()
+        ids, vectors = frame["vec_id"].to_numpy(), unit(np.stack(frame["embedding"].to_list())) + 0.0
+        copy = pd.factorize(np.array([vector.tobytes() for vector in vectors], dtype=object))[0]
+        graph = build(vectors[np.unique(copy, return_index=True)[1]])
+        heads, copies = np.full(len(graph.vectors), ids.max()), np.bincount(copy)
+        np.minimum.at(heads, copy, ids)
+        links = linked(graph, graph.vectors, threshold)
+        links |= links.T
+        np.fill_diagonal(links, True)
+        counts = np.concatenate([links[at:at + COMPARED_ROWS] @ copies.astype(np.float64) for at in range(0, len(links), COMPARED_ROWS)])
+        near = _smallest(heads, links)
         first = frame.iloc[0]
         return pd.DataFrame([{
             "label": first["label"], "width": first["width"], "shard": first["shard"], "shards": first["shards"],
-            "ids": ids, "links": np.bincount(a, minlength=len(ids)), "near": _smallest(ids, a, b),
+            "ids": ids, "head": heads[copy], "links": counts.astype(np.int64)[copy] - 1, "group": near[copy],
+            "heads": heads, "copies": copies, "near": near,
             "vectors": graph.vectors.tobytes(), "graph": graph.links.tobytes(),
             "layers": [layer.tobytes() for layer in graph.layers]}])
 
     graphs = saved(spread.groupBy(*_SHARD).applyInPandas(
-        describe, "label string, width int, shard int, shards long, ids array<long>, links array<long>, near array<long>, "
+        describe, "label string, width int, shard int, shards long, ids array<long>, head array<long>, links array<long>, "
+                  "group array<long>, heads array<long>, copies array<long>, near array<long>, "
                   "vectors binary, graph binary, layers array<binary>"), "graphs")
-    own = graphs.select(F.explode(F.arrays_zip("ids", "links", "near")).alias("row")).select(
-        F.col("row.ids").alias("vec_id"), F.col("row.links").alias("n"), F.col("row.near").alias("near"))
+    own = graphs.select(F.explode(F.arrays_zip("ids", "head", "links", "group")).alias("row")).select(
+        F.col("row.ids").alias("vec_id"), F.col("row.head").alias("head"), F.col("row.links").alias("n"), F.col("row.group").alias("near"))
 
     def across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -237,18 +240,24 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
                 read = lambda name, kind, columns: np.frombuffer(row[name], dtype=kind).reshape(-1, columns)
                 graph = Graph(read("vectors", np.float64, width), read("graph", np.int64, 3 * LINKS),
                               [np.frombuffer(x, dtype=np.int64).reshape(-1, 3 * LINKS) for x in row["layers"]])
-                a, b = linked(graph, read("asking", np.float64, width), threshold)
-                ids, near = np.array(row["asking_ids"]), np.array(row["near"])
-                links = pd.DataFrame({"vec_id": ids[a], "near": near[b]}).groupby(["vec_id", "near"]).size().reset_index(name="n")
-                yield pa.RecordBatch.from_pandas(links[["vec_id", "n", "near"]], preserve_index=False)
+                links = linked(graph, read("asking", np.float64, width), threshold)
+                ids, near, copies = (np.array(row[name]) for name in ("asking_heads", "near", "copies"))
+                order = np.argsort(near, kind="stable")
+                groups, begin = np.unique(near[order], return_index=True)
+                for at in range(0, len(links), COMPARED_ROWS):
+                    counts = np.add.reduceat(links[at:at + COMPARED_ROWS, order] * copies[order], begin, axis=1)
+                    a, b = np.nonzero(counts)
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[at + a]), pa.array(counts[a, b]), pa.array(groups[b])],
+                                                     ["head", "n", "near"])
 
     several = graphs.where("shards > 1")
-    asking = several.select("label", "width", F.col("shard").alias("other"), F.col("ids").alias("asking_ids"), F.col("vectors").alias("asking"))
-    found = saved(several.drop("ids", "links").join(asking, ["label", "width"]).where("shard <> other")
-                  .repartition(F.col("label"), F.col("shard"), F.col("other")).mapInArrow(across, "vec_id long, n long, near long"), "links")
-    every = own.union(found)
-    joined = components(every.select(F.col("vec_id").alias("a"), F.col("near").alias("b")))
-    counted = every.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
+    asking = several.select("label", "width", F.col("shard").alias("other"), F.col("heads").alias("asking_heads"), F.col("vectors").alias("asking"))
+    found = saved(several.drop("ids", "head", "links", "group", "heads").join(asking, ["label", "width"]).where("shard <> other")
+                  .repartition(F.col("label"), F.col("shard"), F.col("other")).mapInArrow(across, "head long, n long, near long"), "links")
+    joined = components(own.select(F.col("vec_id").alias("a"), F.col("near").alias("b")).union(found.select("head", "near")))
+    elsewhere = found.groupBy("head").agg(F.sum("n").alias("more"))
+    counted = (own.join(elsewhere, "head", "left").groupBy("vec_id")
+               .agg(F.sum(F.col("n") + F.coalesce("more", F.lit(0))).alias("n_links")))
     return (vectors.select("vec_id").join(counted, "vec_id", "left").join(joined, F.col("vec_id") == F.col("node"), "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))

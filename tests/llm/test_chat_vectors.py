@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -69,6 +70,7 @@ def test_near_vectors_match_all_pairs(spark, monkeypatch, shard_rows):
     random = np.random.default_rng(7)
     centres = random.normal(size=(8, 12))
     points = np.vstack([random.normal(size=(200, 12)), centres[random.integers(0, 8, 120)] + random.normal(0, 0.15, (120, 12))])
+    points[150:180] = points[3]
     labels = random.integers(0, 2, len(points))
     rows = [(i, p.tolist(), int(label)) for i, (p, label) in enumerate(zip(points, labels))]
     odd = [(900, None, 1), (901, [0.0] * 12, 1), (902, [float("nan")] * 12, 1), (903, points[0].tolist(), None), (904, [], 0)]
@@ -82,3 +84,14 @@ def test_near_vectors_match_all_pairs(spark, monkeypatch, shard_rows):
         assert (got[i].n_links, got[i].component_id, got[i].kept) == (linked[i].sum() - 1, component[i], component[i] == i)
     for i in range(900, 905):
         assert (got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True)
+
+
+def test_a_shard_of_near_copies_takes_bounded_memory():
+    random = np.random.default_rng(8)
+    graph = near_vectors.build(near_vectors.unit(1 + random.normal(0, 0.01, (4096, 16))))
+    tracemalloc.start()
+    links = near_vectors.linked(graph, graph.vectors, 0.93)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 250e6
+    assert np.all(links)
