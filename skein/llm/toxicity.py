@@ -19,42 +19,56 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
-from skein.llm.texts import ready, saved, slices, span_hashes, word_bounds
+from skein.llm.texts import mixed, ready, saved, slices, span_hashes, word_bounds
 
 ORDERS = (1 << 30, 5, 4)
-TABLE_BITS = 21
-DISCOUNT = 2.0
+DISCOUNT = 2
+UNSEEN = 1 << 20
 CALIBRATION_PARTS = 5
 
 
 def expressions(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Table places of every word at each order, and where each text's words begin.
+    """Keys of every word at each order, and where each text's words begin.
 
     The orders are the whole word, its first five bytes and its first four.  ASCII letters are
     lower-cased, and a full stop, comma, exclamation or question mark after a word is left out.
+    A key has the order in its first two bits, then a hash, and a last bit of 0.
     """
     starts, ends, first = word_bounds(data, offsets)
     marked = np.isin(data[ends - 1], np.frombuffer(b".,!?", np.uint8)) & (ends - starts > 1)
     ends = ends - marked
-    places = [span_hashes(data, starts, np.minimum(ends, starts + order), lower=True) >> np.uint64(64 - TABLE_BITS)
-              for order in ORDERS]
-    return np.array(places, dtype=np.int64), first
+    keys = [span_hashes(data, starts, np.minimum(ends, starts + length), lower=True) >> np.uint64(3) << np.uint64(1)
+            | np.uint64(order << 62) for order, length in enumerate(ORDERS)]
+    return np.array(keys), first
 
 
 @dataclass
 class ToxicityModel:
-    """For each order and table place the log of its toxic over its ordinary probability."""
+    """The log of an expression's toxic over its ordinary probability, by ascending key.
 
+    Expressions in at most ``DISCOUNT`` documents of either class all have the ratio of their
+    order in ``others``, so they need no entry.
+    """
+
+    keys: np.ndarray
     ratios: np.ndarray
+    others: np.ndarray
     middle: float = 0.0
 
+    def _ratio(self, order: int, keys: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.full(len(keys), self.others[order])
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.ratios[at], self.others[order])
+
     def compare(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The highest log-likelihood ratio of any expression, normalised by the number of orders.
 
         One toxic expression marks a text however long it is.  Texts without words get -infinity.
         """
-        places, first = expressions(data, offsets)
-        ratio = sum(self.ratios[order][places[order]] for order in range(len(ORDERS))) / len(ORDERS)
+        keys, first = expressions(data, offsets)
+        _, one, word = np.unique(keys[0], return_index=True, return_inverse=True)
+        ratio = (sum(self._ratio(order, keys[order][one]) for order in range(len(ORDERS))) / len(ORDERS))[word]
         best = np.full(len(first) - 1, -np.inf)
         filled = np.flatnonzero(np.diff(first))
         if len(filled):
@@ -62,24 +76,24 @@ class ToxicityModel:
         return best
 
 
-def _log_ratios(counts: np.ndarray) -> np.ndarray:
-    """``counts``: documents per class (ordinary, toxic), order and table place."""
-    both = counts.sum(axis=0)
-    shared = (both + 0.5) / (both.sum(axis=1, keepdims=True) + 0.5 * both.shape[1])
-    chance = []
-    for own in counts:
-        total = np.maximum(own.sum(axis=1, keepdims=True), 1)
-        freed = np.maximum(np.minimum(own, DISCOUNT).sum(axis=1, keepdims=True), 1) / total
-        chance.append(np.maximum(own - DISCOUNT, 0) / total + freed * shared)
-    return np.log(chance[1] / chance[0]).astype(np.float32)
+def _log_ratios(own: np.ndarray, total: np.ndarray, low: np.ndarray, different: np.ndarray) -> np.ndarray:
+    """Log ratios of expressions from ``own``, their documents per class (ordinary, toxic).
+
+    For their order, ``total`` is the sum of these counts per class, ``low`` the sum of what the
+    discount takes of them, and ``different`` the number of expressions.
+    """
+    shared = (own.sum(axis=0) + 0.5) / (total.sum(axis=0) + 0.5 * different + UNSEEN)
+    total = np.maximum(total, 1)
+    chance = np.maximum(own - DISCOUNT, 0) / total + np.maximum(low, 1) / total * shared
+    return np.log(chance[1] / chance[0])
 
 
 def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Learn from ``text`` and ``toxic`` (1 or 0) of all given rows; rows with nulls are left out.
 
     A fifth of the texts, chosen by their hash, is kept out of the counts and sets the ratio from
-    which a text counts as toxic.  The tables have a fixed size, ``2 ** TABLE_BITS`` places per
-    order, whatever the number of texts.
+    which a text counts as toxic.  Every expression has counts of its own, so the model grows with
+    the number of expressions that occur in more than ``DISCOUNT`` documents of a class.
     """
     ready(labelled)
     rows = saved(labelled.where("text is not null and toxic in (0, 1)").select(
@@ -87,27 +101,32 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
         (F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_PARTS)) == 0).alias("apart")), "labelled")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = len(ORDERS) << TABLE_BITS
-        total = np.zeros(2 * width, dtype=np.int32)
         for batch in batches:
             for part, data, offsets in slices(batch):
-                places, first = expressions(data, offsets)
+                keys, first = expressions(data, offsets)
                 text = np.repeat(np.arange(part.num_rows), np.diff(first))
-                toxic = part.column(1).to_numpy()[text].astype(np.int64)
-                for order, place in enumerate(places):
-                    pairs = np.unique(text << TABLE_BITS | place)
-                    key = toxic[np.searchsorted(text, pairs >> TABLE_BITS)] * width + (order << TABLE_BITS)
-                    np.add.at(total, key + (pairs & (1 << TABLE_BITS) - 1), 1)
-        used = np.flatnonzero(total)
-        for at in range(0, len(used), 1 << 17):
-            part = used[at:at + (1 << 17)]
-            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(total[part])], ["place", "n"])
-
-    found = (rows.where("not apart").select("text", "toxic").mapInArrow(count, "place int, n int")
-             .groupBy("place").agg(F.sum("n").cast("int").alias("n")).toArrow())
-    counts = np.zeros(2 * len(ORDERS) << TABLE_BITS, dtype=np.float32)
-    counts[found.column("place").to_numpy()] = found.column("n").to_numpy()
-    model = ToxicityModel(_log_ratios(counts.reshape(2, len(ORDERS), -1)))
+                toxic, salt = part.column(1).to_numpy()[text].astype(np.uint64), mixed(text + 1)
+                for own in keys:
+                    once = np.unique(own ^ salt, return_index=True)[1]
+                    found, n = np.unique(own[once] | toxic[once], return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["key", "n"])
+
+    classes = ["ordinary", "toxic"]
+    counts = saved(rows.where("not apart").select("text", "toxic").mapInArrow(count, "key long, n long")
+                   .groupBy(F.expr("key & -2L").alias("key"))
+                   .agg(*(F.sum(F.when(F.expr(f"key & 1L = {i}"), F.col("n")).otherwise(0)).alias(name) for i, name in enumerate(classes))),
+                   "expressions")
+    sums = np.zeros((5, len(ORDERS)))
+    for order, *values in counts.groupBy(F.shiftrightunsigned("key", 62).cast("int")).agg(
+            *(F.sum(name) for name in classes), *(F.sum(F.least(name, F.lit(DISCOUNT))) for name in classes), F.count("*")).collect():
+        sums[:, order] = values
+    total, low, different = sums[:2], sums[2:4], sums[4]
+    table = counts.where((F.col("ordinary") > DISCOUNT) | (F.col("toxic") > DISCOUNT)).toArrow()
+    keys = table.column("key").to_numpy().view(np.uint64)
+    order = (keys >> np.uint64(62)).astype(np.int64)
+    ratios = _log_ratios(np.array([table.column(name).to_numpy() for name in classes]), total[:, order], low[:, order], different[order])
+    ascending = np.argsort(keys)
+    model = ToxicityModel(keys[ascending], ratios[ascending].astype(np.float32), _log_ratios(np.zeros((2, len(ORDERS))), total, low, different))
 
     ratio = F.round(_compared(rows, model), 1)
     table = rows.where("apart").groupBy(ratio.alias("ratio")).agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).toPandas()

@@ -206,6 +206,15 @@ def test_toxic_expressions_are_found_in_long_texts(spark):
         assert (row.score >= 0.5) == bool(row.want), row
 
 
+def test_expressions_with_similar_hashes_have_their_own_counts(spark):
+    # Two made-up words whose hashes agree in the first 21 bits.
+    rows = [(f"kalo {'daka' if i % 4 else 'fozo'} n{i}", int(i % 4 == 0)) for i in range(300)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    asked = spark.createDataFrame([("kalo daka", 0), ("kalo fozo", 1), ("kalo", 0)], "text string, want int")
+    for row in toxicity.score_toxicity(asked, model).collect():
+        assert (row.score >= 0.5) == bool(row.want), row
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert ngram_join.near_duplicates(empty).isEmpty()
