@@ -82,21 +82,27 @@ def shard_quotas(shard: int, shards: int, quotas: np.ndarray, seed: int) -> tupl
     return start, counts
 
 
+def _row_key(documents: DataFrame):
+    """What tells a row from others, also where doc_id is null or repeated; maps cannot be hashed."""
+    columns = [f"`{name}`" for name, kind in documents.dtypes if "map<" not in kind and kind != "variant"]
+    return F.struct("doc_id", F.xxhash64(*columns, *(F.isnull(name) for name in columns)).alias("hash"))
+
+
 def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
                 block_words: int = 1024, shard_blocks: int = 1024, seed: int = 0) -> tuple[DataFrame, DataFrame]:
     """Decide what a mix of ``share`` times all words takes from each document.
 
     Sources are ordered by code point, null last, and get ``weights`` in turn.  The first result
     has a row per document: doc_id, source, size (words), source_size, target and key, which
-    identifies the row.  The second has a row per draw: key, doc_id, epoch, first and last (word
+    identifies the row.  The second has a row per draw: key, doc_id, row (of the text), epoch, first and last (word
     numbers, the last one excluded), shard and place (random order within the shard).
 
     Null and blank texts have no words and are never drawn.  Rows that repeat a doc_id are drawn
     each by themselves.  The same input gives the same mix, however it is partitioned.
     """
     spark = ready(documents)
-    sized = saved(documents.select("doc_id", "source", word_count("text").alias("size"))
-                  .withColumn("order", F.xxhash64("doc_id", F.lit(seed))), "sizes")
+    sized = saved(documents.select("doc_id", "source", word_count("text").alias("size"), _row_key(documents).alias("row"))
+                  .withColumn("order", F.xxhash64("doc_id", F.when(F.isnull("doc_id"), F.col("row.hash")), F.lit(seed))), "sizes")
     sources = sorted(sized.groupBy("source").agg(F.sum("size"), F.count("*")).collect(), key=lambda r: (r[0] is None, r[0] or ""))
     sizes, rows = [r[1] for r in sources], sum(r[2] for r in sources)
     wanted = targets(sizes, weights, share, most)
@@ -121,7 +127,7 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sh
     before = Window.partitionBy("number").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     parts = known.groupBy("number", "bucket").agg(F.sum("size").alias("words")).select(
         "number", "bucket", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("before"))
-    inside = Window.partitionBy("number", "bucket").orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("number", "bucket").orderBy("order", "doc_id", "size", "row").rowsBetween(Window.unboundedPreceding, -1)
     placed = (known.withColumn("within", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(parts, ["number", "bucket"])
               .withColumn("start", F.col("before") + F.col("within")))
     placed = saved(placed.drop("before", "within", "bucket", "order")
@@ -149,7 +155,7 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sh
                .withColumn("high", F.expr("case when rank + 1 > drawn then low + cast(round((drawn - rank) * (high - low)) as bigint) else high end"))
                .where("rank < quota").withColumn("slot", F.expr("rank div cell")))
     draws = (touched.join(ranges, ["number", "slot"]).where("rank >= from_rank and rank < to_rank")
-             .select("key", "doc_id", "epoch", F.expr("greatest(low, start) - start").alias("first"),
+             .select("key", "doc_id", "row", "epoch", F.expr("greatest(low, start) - start").alias("first"),
                      F.expr("least(high, start + size) - start").alias("last"), "shard",
                      F.xxhash64("number", "rank", F.lit(seed)).alias("place")).where("first < last"))
     return placed.select("doc_id", "source", "size", "source_size", "target", "key"), draws
@@ -174,15 +180,15 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     """The mix as documents, with every column: each row is a part that was drawn in one piece.
 
     A document appears once per time that it is taken; where only some of its blocks are, its
-    text is cut to each run of neighbouring ones.  Options are those of ``mix_sources``.
+    text is cut to each run of neighbouring ones.  Rows whose doc_id is null or repeated are
+    documents of their own.  Options are those of ``mix_sources``.
     """
     _, draws = mix_sources(documents, **options)
     order = Window.partitionBy("key", "epoch").orderBy("first")
     starts = F.coalesce((F.col("first") != F.lag("last").over(order)).cast("int"), F.lit(1))
     runs = (draws.withColumn("starts", starts).withColumn("run", F.sum("starts").over(order))
-            .groupBy(F.col("doc_id").alias("_doc"), "key", "epoch", "run")
+            .groupBy(F.col("row").alias("_row"), "key", "epoch", "run")
             .agg(F.min("first").alias("_first"), F.max("last").alias("_last")))
-    taken = runs.select("_doc", "_first", "_last", F.col("key").getField("start").alias("_start"))
-    unique = documents.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return (unique.join(taken, F.col("doc_id") == F.col("_doc"))
-            .withColumn("text", _words_between("text", "_first", "_last")).drop("_doc", "_first", "_last", "_start"))
+    unique = documents.withColumn("_row", _row_key(documents)).dropDuplicates(["_row"])
+    return (unique.join(runs.select("_row", "_first", "_last"), "_row")
+            .withColumn("text", _words_between("text", "_first", "_last")).drop("_row", "_first", "_last"))

@@ -179,6 +179,14 @@ def test_mix_reaches_targets_and_repeats(documents):
     assert mixed.select(F.sum(mixing.word_count("text"))).first()[0] == sum(by_source.values())
 
 
+def test_mix_takes_rows_without_an_id_of_their_own(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(size)) for name, size in (("a", 40), ("b", 30), ("c", 5), ("d", 50), ("e", 20))]
+    rows = list(zip([None, None, 7, 7, 8], texts, ["web"] * 5))
+    mixed = mixing.mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"), share=2.0, block_words=16)
+    got = [(r.doc_id, word) for r in mixed.collect() for word in r.text.split()]
+    assert Counter(got) == {(doc, word): 2 for doc, text, _ in rows for word in text.split()}
+
+
 def test_targets_share_what_a_source_cannot_give():
     assert mixing.targets([10, 100, 100], (3, 1, 2), 1.5, 2.0) == pytest.approx([20, 295 / 3, 590 / 3])
     assert mixing.targets([0, 0], (3, 1, 2), 1.5, 2.0) == [0, 0]
