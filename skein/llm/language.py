@@ -148,5 +148,7 @@ def identify(documents: DataFrame, model: LanguageFilter) -> DataFrame:
             scores += np.where(counts > 0, shares.max(axis=1), 0.0).tolist()
         return pd.DataFrame({"lang_pred": names, "score": scores})
 
-    return documents.withColumn("_found", predict("text")).withColumns(
-        {"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}).drop("_found")
+    lettered = F.col("text").rlike(r"\p{L}")
+    return documents.withColumn("_found", predict("text")).withColumn("_lettered", lettered).withColumns(
+        {"lang_pred": F.when(F.col("_lettered"), F.col("_found.lang_pred")).otherwise("und"),
+         "score": F.when(F.col("_lettered"), F.col("_found.score")).otherwise(0.0)}).drop("_found", "_lettered")

@@ -197,7 +197,7 @@ def test_languages_are_told_apart(spark):
     random = np.random.default_rng(3)
     rows = [(" ".join("".join(random.choice(parts[name], 2)) for _ in range(20)), name) for name in parts for _ in range(40)]
     model = language.fit_languages(spark.createDataFrame(rows[::2], "text string, lang string"))
-    odd = [(None, "und"), ("", "und"), ("12 + 3", "und")]
+    odd = [(None, "und"), ("", "und"), ("12 + 3", "und"), ("12 – 3 €", "und"), ("5 🙂", "und")]
     asked = spark.createDataFrame(rows[1::2] + odd, "text string, want string")
     for row in language.identify(asked, model).collect():
         assert row.lang_pred == row.want
