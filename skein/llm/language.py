@@ -76,18 +76,18 @@ class LanguageFilter:
 def fit_languages(labelled: DataFrame, rows_per_language: int = 20_000, dominance: float = 3.0) -> LanguageFilter:
     """Learn from ``text`` and ``lang``; null texts and languages are left out.
 
-    At most about ``rows_per_language`` texts of each language are read, chosen by a hash of the
-    text.  A language contains an n-gram whose rate there is at least 1 / ``dominance`` of its
+    At most about ``rows_per_language`` different texts of each language count, chosen by a hash
+    of the text, and each counts once however many copies it has.  A language contains an n-gram whose rate there is at least 1 / ``dominance`` of its
     highest rate in any language.  The filter's size is fixed by ``SLOT_BITS``.
     """
     spark = ready(labelled)
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
-    sizes = {r[0]: r[1] for r in labelled.groupBy("lang").count().collect()}
+    sizes = {r[0]: r[1] for r in labelled.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect()}
     languages = sorted(sizes)
     plan = spark.createDataFrame([(name, i, min(1.0, rows_per_language / sizes[name])) for i, name in enumerate(languages)],
                                  "lang string, number int, part double")
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    chosen = labelled.join(F.broadcast(plan), "lang").where(chance < F.col("part")).select("text", "number")
+    chosen = labelled.join(F.broadcast(plan), "lang").where(chance < F.col("part")).select("text", "number").distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

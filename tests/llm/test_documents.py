@@ -204,6 +204,13 @@ def test_languages_are_told_apart(spark):
         assert 0 <= row.score <= 1
 
 
+def test_copies_of_a_text_do_not_change_its_language(spark):
+    parts = {"aa": ["kala", "mato", "sulo"], "bb": ["kala", "stolg", "frump"]}
+    rows = [(f"{a} {b} {i}", name) for name in parts for a in parts[name] for b in parts[name] for i in range(5)]
+    models = [language.fit_languages(spark.createDataFrame(rows + [("sulo sulo", "aa")] * copies, "text string, lang string")) for copies in (1, 900)]
+    assert np.array_equal(models[0].planes[0], models[1].planes[0])
+
+
 def test_toxic_expressions_are_found_in_long_texts(spark):
     random = np.random.default_rng(4)
     words_ = [f"{a}{b}" for a in "bcdfgh" for b in ("anta", "elmo", "irus", "olda")]
