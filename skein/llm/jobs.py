@@ -12,7 +12,20 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from skein.llm import chat, language, lines, mixing, near_vectors as embeddings, ngram_join, packing, repeats, search, toxicity
+from skein.llm import (
+    chat,
+    clusters,
+    cutting_stock,
+    language,
+    lines,
+    mixing,
+    near_vectors as embeddings,
+    ngram_join,
+    packing,
+    repeats,
+    search,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -25,6 +38,19 @@ def pack_documents(spark: SparkSession, tables: str) -> DataFrame:
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
+def pack_full_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1,024 tokens that need no padding."""
+    packed = cutting_stock.pack_without_padding(_table(spark, tables, "documents"), capacity=1024)
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def cluster_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The cluster of every embedding of 64 components after three updates of 16 centroids."""
+    found = clusters.cluster_vectors(_whole_vectors(spark, tables), clusters=16, rounds=3, components=64, seed=1)
+    digest = F.sha2(F.array_join(F.transform("centroid", lambda x: x.cast("string")), ",").cast("binary"), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
 def mix_sources(spark: SparkSession, tables: str) -> DataFrame:
     """How many words a weighted mix of all sources takes from each document, repeats counted."""
     plan, draws = mixing.mix_sources(_table(spark, tables, "documents"))
@@ -97,11 +123,16 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
         digest, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
 
 
-def top_vectors(spark: SparkSession, tables: str) -> DataFrame:
-    """The 20 closest vectors by integer inner product for every twentieth embedding."""
+def _whole_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The embeddings without missing or infinite components, in steps of 1/64."""
     finite = "embedding is not null and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))"
-    vectors = _table(spark, tables, "embeddings").where(finite).select(
+    return _table(spark, tables, "embeddings").where(finite).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(64 * x.cast("double"))).alias("vector"))
+
+
+def top_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 closest vectors by integer inner product for every twentieth embedding."""
+    vectors = _whole_vectors(spark, tables)
     return search.top_k(vectors, vectors.where("vec_id % 20 = 0"), k=20)
 
 
