@@ -8,9 +8,9 @@ value first; that table feeds distinct counts, mean lengths, top values and doma
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,17 +51,14 @@ def presence(df: DataFrame, features: Sequence[str], by: Sequence[str] = (),
 def numeric_summary(df: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per numeric feature, over values neither NULL nor NaN: mean, population std, zeros, min, max.
 
-    ``num_nan`` counts NaNs.  Lists are flattened first (each element is a value).
+    ``num_nan`` counts NaNs.  For the values inside lists there is ``element_summary``.
     """
-    flat = {}
-    for c in features:
-        data_type = df.schema[c].dataType
-        flat[c] = F.col(c)
-        if isinstance(data_type, T.ArrayType):
-            raise TypeError("flatten list features with numeric_summary_of_lists")
+    lists = _lists(df, features)
+    if lists:
+        raise TypeError(f"element_summary describes the values of list features: {lists}")
     aggs = []
     for i, c in enumerate(features):
-        x = flat[c].cast("double")
+        x = F.col(c).cast("double")
         v = _valid(x)
         aggs += [
             F.avg(v).alias(f"_mean{i}"),
@@ -155,10 +152,28 @@ def quantile_histogram(df: DataFrame, features: Sequence[str], buckets: int = 10
     return inner.unionByName(ends)
 
 
+def _lists(df: DataFrame, features: Sequence[str]) -> list[str]:
+    return [c for c in features if isinstance(df.schema[c].dataType, T.ArrayType)]
+
+
+def _elements(features: Sequence[str], data_type: str) -> Column:
+    """The single values of all list features as structs of feature and value, for ``inline``."""
+    def entry(name: str) -> Callable[[Column], Column]:
+        return lambda x: F.struct(F.lit(name).alias("feature"), x.cast(data_type).alias("value"))
+
+    return F.flatten(F.array(*[F.transform(F.coalesce(F.col(c), F.array()), entry(c)) for c in features]))
+
+
 def string_value_counts(df: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """``(*by, feature, value, count)`` for every present value of each text feature."""
+    """``(*by, feature, value, count)`` for every present value of each text feature.
+
+    Every element of a list is a value.
+    """
+    lists = _lists(df, features)
     entries = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value"))
-                        for c in features])
+                        for c in features if c not in lists])
+    if lists:
+        entries = F.concat(entries, _elements(lists, "string")) if len(lists) < len(features) else _elements(lists, "string")
     exploded = df.select(*by, F.inline(entries)).where(F.col("value").isNotNull())
     return exploded.groupBy(*by, "feature", "value").agg(F.count(F.lit(1)).alias("count"))
 
@@ -228,3 +243,85 @@ def split_statistics(df: DataFrame, features: Sequence[str], by: Sequence[str] =
             "avg_length", F.lit(None).cast("double"))
     return result.select(*by, "feature", "type", "num_present", "num_missing", "mean", "std_dev",
                          F.col("num_zeros").cast("long").alias("num_zeros"), "min", "max", "unique", "avg_length")
+
+
+def element_summary(df: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Per numeric list feature, over all single values but NULL and NaN: mean, population std, zeros, min, max."""
+    values = df.select(*by, F.inline(_elements(features, "double"))).where(~F.isnan("value"))
+    return values.groupBy(*by, "feature").agg(
+        F.avg("value").alias("mean"), F.stddev_pop("value").alias("std_dev"), F.count_if(F.col("value") == 0).alias("num_zeros"),
+        F.min("value").alias("min"), F.max("value").alias("max"))
+
+
+def length_edges(df: DataFrame, features: Sequence[str], buckets: int = 10, by: Sequence[str] = ()) -> DataFrame:
+    """Per list feature, the edges of ``buckets`` equal-count bins of its list lengths, smallest first."""
+    lengths = df.select(*by, *[F.size(c).alias(c) for c in features])
+    edges = quantile_histogram(lengths, features, buckets, by)
+    ordered = F.sort_array(F.collect_list(F.struct("edge", F.col("value").cast("long").alias("value"))))
+    return edges.groupBy(*by, "feature").agg(ordered["value"].alias("length_edges"))
+
+
+def observe_numbers(df: DataFrame, features: Sequence[str], by: str,
+                    groups: Sequence[str]) -> tuple[DataFrame, Callable[[], DataFrame]]:
+    """Gather presence and numeric summaries of the named groups while ``df`` is written.
+
+    Returns ``df`` with the gathering attached, and a function that gives the numbers once a job
+    has gone over all its rows: one row per group that has rows, and feature.  Lists have presence
+    only.  What reaches the driver are a few numbers per group and feature.
+    """
+    observation = Observation()
+    single = [c for c in features if c not in _lists(df, features) and feature_type_name(df.schema[c].dataType) != "STRING"]
+    aggs = []
+    for g, group in enumerate(groups):
+        inside = F.col(by) == group
+        aggs.append(F.count_if(inside).alias(f"{g}"))
+        for i, c in enumerate(features):
+            aggs.append(F.count(F.when(inside, F.col(c))).alias(f"{g}_{i}_present"))
+            if c in single:
+                x = F.when(inside, F.col(c).cast("double"))
+                v = _valid(x)
+                aggs += [F.avg(v).alias(f"{g}_{i}_mean"), F.stddev_pop(v).alias(f"{g}_{i}_std_dev"),
+                         F.count_if(x == 0).alias(f"{g}_{i}_num_zeros"), F.min(v).alias(f"{g}_{i}_min"), F.max(v).alias(f"{g}_{i}_max")]
+
+    def numbers() -> DataFrame:
+        seen = observation.get
+        rows = [(group, c, feature_type_name(df.schema[c].dataType), seen[f"{g}"], seen[f"{g}_{i}_present"],
+                 *[seen.get(f"{g}_{i}_{name}") for name in ("mean", "std_dev", "num_zeros", "min", "max")])
+                for g, group in enumerate(groups) if seen[f"{g}"] for i, c in enumerate(features)]
+        return df.sparkSession.createDataFrame(
+            rows, f"{by} string, feature string, type string, num_rows long, num_present long, "
+                  "mean double, std_dev double, num_zeros long, min double, max double")
+
+    return df.observe(observation, *aggs), numbers
+
+
+def example_statistics(df: DataFrame, features: Sequence[str], by: str, numbers: DataFrame) -> DataFrame:
+    """The statistics saved beside example sets, one row per group and feature.
+
+    ``numbers`` come from ``observe_numbers``.  Added here are distinct values and mean UTF-8 length
+    of text, and for lists the same summaries over their single values, and their lengths: min,
+    max, mean, sum and the edges of ten equal-count bins.  What does not apply to a feature is NULL.
+    """
+    keys = [by, "feature"]
+    lists = _lists(df, features)
+    strings = [c for c in features if feature_type_name(df.schema[c].dataType) == "STRING"]
+    numeric_lists = [c for c in lists if c not in strings]
+    moments = ["mean", "std_dev", "num_zeros", "min", "max"]
+    result = numbers
+    if numeric_lists:
+        inner = element_summary(df, numeric_lists, [by]).select(*keys, *[F.col(c).alias(f"_{c}") for c in moments])
+        result = result.join(inner, keys, "left").withColumns({c: F.coalesce(c, f"_{c}") for c in moments})
+    if strings:
+        result = result.join(string_summary(string_value_counts(df, strings, [by]), [by]), keys, "left")
+    else:
+        result = result.withColumns({"unique": F.lit(None).cast("long"), "avg_length": F.lit(None).cast("double")})
+    lengths = {"min_values": "long", "max_values": "long", "avg_values": "double", "total_values": "long",
+               "length_edges": "array<long>"}
+    if lists:
+        sizes = valency(df, lists, [by]).drop("num_present", "num_missing")
+        result = result.join(sizes, keys, "left").join(length_edges(df, lists, 10, [by]), keys, "left")
+    else:
+        result = result.withColumns({c: F.lit(None).cast(kind) for c, kind in lengths.items()})
+    return result.select(*keys, "type", "num_rows", "num_present", (F.col("num_rows") - F.col("num_present")).alias("num_missing"),
+                         *moments, F.when(F.col("type") == "STRING", F.coalesce("unique", F.lit(0))).cast("long").alias("unique"),
+                         "avg_length", *lengths)

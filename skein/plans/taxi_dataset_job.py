@@ -8,8 +8,6 @@ training, evaluation) read these saved outputs.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +15,7 @@ from skein.operators.profile import split_statistics, string_value_counts, top_v
 from skein.operators.sampling import EVAL, TRAIN
 from skein.operators.schema import FeatureSchema, SchemaViolation, conformance_report, infer_schema, schema_table
 from skein.plans import taxi_preset as P
+from skein.plans.example_sets import ExampleSets
 from skein.plans.taxi_dataset import shuffled_examples, trips_table
 from skein.session import new_run_dir, run_once
 from skein.sources.tables import table_version
@@ -27,24 +26,9 @@ RANKED_VALUES = 1000
 STOPPED = "dataset job stopped"
 
 
-@dataclass
-class DatasetOutput:
+class DatasetOutput(ExampleSets):
     """Where a dataset run left its outputs."""
 
-    folder: str
-
-    @property
-    def examples(self) -> str:
-        return f"{self.folder}/examples"
-
-    @property
-    def statistics(self) -> str:
-        return f"{self.folder}/statistics"
-
-    @property
-    def schema(self) -> str:
-        return f"{self.folder}/schema"
-
     @property
     def value_ranks(self) -> str:
         return f"{self.folder}/value_ranks"
@@ -53,9 +37,6 @@ class DatasetOutput:
     def coverage(self) -> str:
         return f"{self.folder}/coverage"
 
-    def split_folder(self, split: str) -> str:
-        return f"{self.examples}/split={split}"
-
 
 def run_dataset_job(spark: SparkSession, trips: DataFrame, folder: str, rate: float = P.SAMPLE_RATE,
                     fraction: float = P.TRAIN_FRACTION, salt: int = 0) -> DatasetOutput:

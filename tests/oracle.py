@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ["taxi_trips", "trip_scores", "trip_requests", "natality", "embeddings"]
+TABLES = ["taxi_trips", "trip_scores", "trip_requests", "natality", "embeddings", "orders", "lineitem", "request_tips"]
 
 
 def duck(folder: str):
@@ -25,6 +25,8 @@ def _norm(v, digits):
         if math.isnan(v):
             return "nan"
         return round(v, digits)
+    if isinstance(v, list):
+        return [_norm(x, digits) for x in v]
     return v
 
 
