@@ -9,7 +9,9 @@ features, label and prediction side by side and can be sliced by raw values.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from types import MappingProxyType
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -21,6 +23,7 @@ from skein.operators import evaluation as E
 from skein.operators.features import BigTipLabeler, TopKVocabulary, ZScoreScaler
 from skein.operators.sampling import EVAL, TRAIN, training_batches
 from skein.operators.schema import SchemaViolation, conformance_report
+from skein.operators.trainers import Trainer, train_with
 from skein.operators.training import (
     InputAssembler,
     NarrowToExamples,
@@ -40,6 +43,7 @@ from skein.sources.tables import read_table
 EXPORTED = ["accuracy", "auc", "auc_precision_recall"]
 # Training settings of the preset: rounds of parameter averaging, each one pass, Adagrad rate,
 # seed and batch size.  Runs repeat for the same seed and shard count, whatever the session.
+FOREST_SETTINGS = MappingProxyType({"numTrees": 30, "maxDepth": 6, "seed": 11})
 TRAINING = {"rounds": 10, "learningRate": 0.1, "seed": 0, "batchSize": 40}
 
 
@@ -255,13 +259,13 @@ def resume_training_after_stop(spark: SparkSession, tables: str, stop_after: int
     return scored.select("resumed", "uninterrupted", "warm_started", "label")
 
 
-def custom_trainer(spark: SparkSession, tables: str) -> DataFrame:
-    """A user-chosen MLlib estimator and its hyperparameters in place of the preset classifier."""
-    user_estimator = RandomForestClassifier(featuresCol="features", labelCol=f"{P.LABEL_KEY}_xf",
-                                            numTrees=30, maxDepth=6, seed=11)
-    model = Pipeline(stages=[*linear_feature_stages(), user_estimator]).fit(_transformed(spark, tables, TRAIN))
+def custom_trainer(spark: SparkSession, tables: str, trainer: Trainer = RandomForestClassifier,
+                   hyperparameters: Mapping[str, object] = FOREST_SETTINGS) -> DataFrame:
+    """Eval probabilities of the caller's classifier, trained with the caller's hyperparameters."""
+    label = f"{P.LABEL_KEY}_xf"
+    model = train_with(trainer, hyperparameters, _transformed(spark, tables, TRAIN), linear_feature_stages(), label)
     scored = probability_of_one(model.transform(_transformed(spark, tables, EVAL)))
-    return scored.select("probability", F.col(f"{P.LABEL_KEY}_xf").alias("label"))
+    return scored.select("probability", F.col(label).alias("label"))
 
 
 def custom_preprocessing(spark: SparkSession, tables: str) -> DataFrame:
