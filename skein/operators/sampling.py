@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TRAIN, EVAL, TEST = "train", "eval", "test"
+SHARD_ROWS = 1 << 20
 
 
 def hash_sample(df: DataFrame, chance: Column | str, rate: float) -> DataFrame:
@@ -103,7 +104,12 @@ def limit_per_group(df: DataFrame, group: str, order: Sequence[Column | str], n:
     return df.withColumn("_rank", F.row_number().over(window)).where(F.col("_rank") <= n).drop("_rank")
 
 
-def training_batches(df: DataFrame, key_columns: Sequence[str], batch_size: int = 40, shards: int = 8,
+def shard_count(df: DataFrame) -> int:
+    """How many shards training rows are dealt into: one per ``SHARD_ROWS`` rows, 8 at least."""
+    return max(8, -(-df.count() // SHARD_ROWS))
+
+
+def training_batches(df: DataFrame, key_columns: Sequence[str], batch_size: int = 40, shards: int = 0,
                      epochs: int = 1, seed: int = 0, label: str = "label") -> DataFrame:
     """Shuffled, repeating batches: rows get ``(epoch, shard, batch, position)``.
 
@@ -111,8 +117,9 @@ def training_batches(df: DataFrame, key_columns: Sequence[str], batch_size: int
     hash salted with the epoch, so every epoch visits the rows in a new order, and batches
     are consecutive runs of ``batch_size``.  The label is moved to its own column ``label``
     and the features are gathered in a ``features`` struct.  Each window covers one shard,
-    so the work spreads over ``shards`` tasks.
+    so the work spreads over ``shards`` tasks; 0 lets their number follow the rows.
     """
+    shards = shards or shard_count(df)
     feature_columns = [c for c in df.columns if c != label]
     epochs_col = F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))).alias("epoch")
     keyed = df.select(F.struct(*feature_columns).alias("features"), F.col(label).alias("label"), epochs_col,

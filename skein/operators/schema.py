@@ -146,7 +146,7 @@ def conformance_report(df: DataFrame, schema: FeatureSchema) -> DataFrame:
         if spec.name not in df.columns:
             aggs.append(F.lit(None).cast("long").alias(f"_v{i}"))
             continue
-        if schema_type_name(df.schema[spec.name].dataType) != spec.type:
+        if not _fits(df, spec):
             aggs.append(F.lit(None).cast("long").alias(f"_v{i}"))
             continue
         bad = F.col(spec.name).isNull() if spec.required else F.lit(False)
@@ -161,16 +161,39 @@ def conformance_report(df: DataFrame, schema: FeatureSchema) -> DataFrame:
     return wide.select(F.inline(F.array(*structs)))
 
 
-def enforce_schema(df: DataFrame, schema: FeatureSchema) -> DataFrame:
-    """Check ``df`` against ``schema`` and return it with the schema's columns and types.
+def require_schema(df: DataFrame, schema: FeatureSchema) -> None:
+    """Raise ``SchemaViolation``, naming features and counts, if any row of ``df`` breaks the schema.
 
     The check is its own aggregation that runs before anything is written: a check inside a
-    projection would be dropped by the optimizer wherever the column is unused.  Raises
-    ``SchemaViolation`` when any feature has violations.
+    projection would be dropped by the optimizer wherever the column is unused.
     """
     report = conformance_report(df, schema).where(F.col("violations") > 0).collect()
     if report:
         details = ", ".join(f"{r['feature']}: {r['violations']}" for r in report)
         raise SchemaViolation(f"rows break the feature schema ({details})")
+
+
+def guarded(df: DataFrame, schema: FeatureSchema, column: str) -> DataFrame:
+    """``df`` whose ``column`` cannot be computed for a row that breaks the schema.
+
+    For streams, which cannot be counted beforehand: a batch with such a row fails before any of it
+    is published.  ``column`` must be one that is written.  Wrong types raise at once.
+    """
+    for spec in schema.features:
+        if spec.name not in df.columns or not _fits(df, spec):
+            raise SchemaViolation(f"rows break the feature schema ({spec.name}: missing or not of type {spec.type})")
+    missing = F.concat_ws(", ", *[F.when(F.col(spec.name).isNull(), F.lit(spec.name)) for spec in schema.features if spec.required])
+    message = F.concat(F.lit("rows break the feature schema (missing "), missing, F.lit(")"))
+    return df.withColumn(column, F.when(missing == "", F.col(column)).otherwise(F.raise_error(message)))
+
+
+def _fits(df: DataFrame, spec: FeatureSpec) -> bool:
+    data_type = df.schema[spec.name].dataType
+    return schema_type_name(data_type) == spec.type and isinstance(data_type, T.ArrayType) != spec.single_valued
+
+
+def enforce_schema(df: DataFrame, schema: FeatureSchema) -> DataFrame:
+    """Check ``df`` against ``schema`` and return it with the schema's columns and types."""
+    require_schema(df, schema)
     return df.select(*[F.col(spec.name).cast(schema.spark_type(spec.name)).alias(spec.name)
                        for spec in schema.features], *[c for c in df.columns if c not in schema.names()])

@@ -19,10 +19,11 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skein.functions.values import big_tip_label
 from skein.operators import evaluation as E
 from skein.operators.features import BigTipLabeler, TopKVocabulary, ZScoreScaler
 from skein.operators.sampling import EVAL, TRAIN, training_batches
-from skein.operators.schema import SchemaViolation, conformance_report
+from skein.operators.schema import FeatureSchema, require_schema
 from skein.operators.trainers import Trainer, train_with
 from skein.operators.training import (
     InputAssembler,
@@ -44,7 +45,7 @@ EXPORTED = ["accuracy", "auc", "auc_precision_recall"]
 # Training settings of the preset: rounds of parameter averaging, each one pass, Adagrad rate,
 # seed and batch size.  Runs repeat for the same seed and shard count, whatever the session.
 FOREST_SETTINGS = MappingProxyType({"numTrees": 30, "maxDepth": 6, "seed": 11})
-TRAINING = {"rounds": 10, "learningRate": 0.1, "seed": 0, "batchSize": 40}
+TRAINING = {"rounds": 20, "learningRate": 0.1, "seed": 0, "batchSize": 40}
 
 
 @dataclass
@@ -173,14 +174,20 @@ def score_for_evaluation(spark: SparkSession, tables: str) -> DataFrame:
     return score_eval_rows(spark, tables, model_for(spark, tables).evaluation_model)
 
 
+def request_schema(spark: SparkSession, tables: str) -> FeatureSchema:
+    """What scoring requests must look like: the train schema without the tip."""
+    return load_schema(spark, dataset_for(spark, tables).schema).without([P.LABEL_KEY])
+
+
+def serving_model(spark: SparkSession, tables: str, requests: DataFrame) -> PipelineModel:
+    """The saved serving model, once ``requests`` have been checked against the schema."""
+    require_schema(requests, request_schema(spark, tables))
+    return PipelineModel.load(model_for(spark, tables).serving)
+
+
 def score_requests(spark: SparkSession, tables: str, requests: DataFrame) -> DataFrame:
     """Score raw requests with the saved serving model, after checking them against the schema."""
-    schema = load_schema(spark, dataset_for(spark, tables).schema).without([P.LABEL_KEY])
-    bad = conformance_report(requests, schema).where(F.col("violations") > 0).collect()
-    if bad:
-        raise SchemaViolation("requests break the feature schema: " +
-                              ", ".join(f"{r['feature']}: {r['violations']}" for r in bad))
-    model = PipelineModel.load(model_for(spark, tables).serving)
+    model = serving_model(spark, tables, requests)
     return model.transform(requests).select("request_id", F.col("probability").cast("double").alias("probability"))
 
 
@@ -190,20 +197,42 @@ def score_trip_requests(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def reload_model_and_score(spark: SparkSession, tables: str) -> DataFrame:
-    """Score requests with the model in memory and again after saving and reloading it.
+    """Score requests with a model as training returned it, and again after saving and reloading it.
 
     Both models run over the same rows in one plan, so each row carries both scores.
     """
-    in_memory = PipelineModel.load(model_for(spark, tables).serving)
+    requests = read_table(spark, tables, P.REQUESTS)
+    require_schema(requests, request_schema(spark, tables))
+    fitted = transform_for(spark, tables)
+    classifier = wide_deep().fit(assemble_inputs(read_store(spark, fitted.transformed(TRAIN))))
+    in_memory = bundle(PipelineModel.load(fitted.transform), classifier, keep_label=False)
     target = f"{new_run_dir(spark, 'taxi-model-copy')}/serving_model"
     in_memory.write().overwrite().save(target)
-    reloaded = PipelineModel.load(target)
-    requests = read_table(spark, tables, P.REQUESTS)
     before = in_memory.transform(requests).withColumnRenamed("probability", "before")
-    both = reloaded.transform(before).withColumnRenamed("probability", "after")
+    both = PipelineModel.load(target).transform(before).withColumnRenamed("probability", "after")
     return both.select("request_id", F.col("before").cast("double"), F.col("after").cast("double"))
 
 
+def request_quality(scored: DataFrame, tips: DataFrame) -> DataFrame:
+    """Scored requests whose tip is known: start hour, label and prediction, copies counted once."""
+    settled = tips.select("request_id", "tips").dropDuplicates(["request_id"])
+    return scored.join(settled, "request_id").select(
+        "trip_start_hour", big_tip_label(F.col("tips"), F.col("fare")).alias("label"), F.col("probability").alias("prediction"))
+
+
+def served_model_quality_job(spark: SparkSession, tables: str) -> DataFrame:
+    """How well the served scores matched the tips later paid, overall and per start hour.
+
+    Metrics, curves and calibration are stored per slice.  Requests whose payment was never settled
+    are left out before scoring.
+    """
+    requests, tips = read_table(spark, tables, P.REQUESTS), read_table(spark, tables, P.REQUEST_TIPS)
+    model = serving_model(spark, tables, requests)
+    matched = requests.dropDuplicates(["request_id"]).join(tips.select("request_id"), "request_id", "left_semi")
+    slices = eval_slices(spark, request_quality(model.transform(matched), tips), new_run_dir(spark, "served-quality"))
+    return slices.select("is_overall", "trip_start_hour", "example_count", "label_mean", "prediction_mean", "auc")
+
+
 def assemble_model_inputs(spark: SparkSession, tables: str) -> DataFrame:
     """Dense values, one-hot indices and label of every transformed train row."""
     return assemble_inputs(read_store(spark, transform_for(spark, tables).transformed(TRAIN)))
@@ -291,5 +320,5 @@ def training_batches_report(spark: SparkSession, tables: str, epochs: int = 2) -
     rows = _transformed(spark, tables, TRAIN)
     keyed = rows.withColumn("_row_key", F.xxhash64(*rows.columns))
     batches = training_batches(keyed.withColumnRenamed(f"{P.LABEL_KEY}_xf", "label"), ["_row_key"],
-                               batch_size=40, shards=8, epochs=epochs, seed=3)
+                               batch_size=40, epochs=epochs, seed=3)
     return batches.withColumn("features", F.col("features").dropFields("_row_key"))

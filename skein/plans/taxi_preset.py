@@ -11,6 +11,7 @@ from skein.functions.hashing import selection_chance
 TRIPS = "taxi_trips"
 SCORES = "trip_scores"
 REQUESTS = "trip_requests"
+REQUEST_TIPS = "request_tips"
 
 ROW_ID = "row_id"
 LABEL_KEY = "tips"

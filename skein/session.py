@@ -59,6 +59,8 @@ def shared_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     folder = tempfile.mkdtemp(prefix="skein-run-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir().rstrip("/")
@@ -90,15 +92,10 @@ def ship_package(spark: SparkSession) -> None:
     app = sc.applicationId
     if app in _SHIPPED:
         return
-    from pyarrow import fs as pafs
+    from skein.sources.stores import write_small_file
 
     target = f"{shared_root(spark)}/pyfiles-{uuid.uuid4().hex[:8]}/skein.zip"
-    if target.startswith("file:") and not target.startswith("file://"):
-        target = "file://" + target[len("file:"):]
-    filesystem, path = pafs.FileSystem.from_uri(target if "://" in target else "file://" + target)
-    filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
-    with filesystem.open_output_stream(path) as out:
-        out.write(_package_zip_bytes())
+    write_small_file(spark, target, _package_zip_bytes())
     sc.addPyFile(target)
     _SHIPPED.add(app)
 

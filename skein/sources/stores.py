@@ -56,10 +56,8 @@ def load_schema(spark: SparkSession, path: str) -> FeatureSchema:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on whatever file system the cluster's Hadoop client reaches."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    filesystem = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(filesystem.exists(hadoop_path))
+    filesystem, target = _hadoop(spark, path)
+    return bool(filesystem.exists(target))
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:
@@ -67,40 +65,46 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def _arrow_fs(path: str):
-    from pyarrow import fs as pafs
+def _hadoop(spark: SparkSession, path: str):
+    """A path and its file system as Spark sees them; without a scheme, the cluster's default one."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
 
-    uri = path
-    if uri.startswith("file:") and not uri.startswith("file://"):
-        uri = "file://" + uri[len("file:"):]
-    if "://" not in uri:
-        uri = "file://" + uri
-    return pafs.FileSystem.from_uri(uri)
 
+def write_small_file(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small new file from the driver: to a hidden name first, then moved into place."""
+    filesystem, target = _hadoop(spark, path)
+    hidden = _hadoop(spark, f"{target.getParent()}/.{target.getName()}.writing")[1]
+    stream = filesystem.create(hidden, True)
+    try:
+        stream.write(bytearray(data))
+    finally:
+        stream.close()
+    if not filesystem.rename(hidden, target):
+        raise OSError(f"cannot move {hidden} to {target}")
 
-def write_small_file(path: str, data: bytes) -> None:
-    """Write a small file from the driver: to a hidden name first, then moved into place."""
-    filesystem, local = _arrow_fs(path)
-    folder, name = local.rsplit("/", 1)
-    filesystem.create_dir(folder, recursive=True)
-    hidden = f"{folder}/.{name}.writing"
-    with filesystem.open_output_stream(hidden) as out:
-        out.write(data)
-    filesystem.move(hidden, local)
 
+def read_small_file(spark: SparkSession, path: str) -> bytes:
+    """Read a small file, such as one written by ``write_small_file``."""
+    filesystem, target = _hadoop(spark, path)
+    stream = filesystem.open(target)
+    try:
+        return bytes(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
+    finally:
+        stream.close()
 
-def read_small_file(path: str) -> bytes | None:
-    """Read a small file written by ``write_small_file``; None when it does not exist."""
-    from pyarrow import fs as pafs
 
-    filesystem, local = _arrow_fs(path)
-    if filesystem.get_file_info(local).type != pafs.FileType.File:
+def newest_file(spark: SparkSession, folder: str, ending: str) -> str | None:
+    """The file with this ending that was last written into a folder; None when there is none."""
+    filesystem, target = _hadoop(spark, folder)
+    if not filesystem.exists(target):
         return None
-    with filesystem.open_input_stream(local) as stream:
-        return stream.read()
+    files = [(status.getModificationTime(), status.getPath().getName(), status.getPath().toString())
+             for status in filesystem.listStatus(target)]
+    return max((f for f in files if f[1].endswith(ending) and not f[1].startswith(".")), default=(0, "", None))[2]
 
 
-def delete_file(path: str) -> None:
+def delete_file(spark: SparkSession, path: str) -> None:
     """Delete one file this process wrote earlier in the same run."""
-    filesystem, local = _arrow_fs(path)
-    filesystem.delete_file(local)
+    filesystem, target = _hadoop(spark, path)
+    filesystem.delete(target, False)

@@ -21,6 +21,7 @@ from skein.functions.dates import seconds_of, utc_hour
 from skein.functions.hashing import selection_chance
 from skein.functions.values import big_tip_label
 from skein.operators.sampling import hash_split
+from skein.operators.schema import FeatureSchema, guarded
 
 
 def arriving(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -114,9 +115,12 @@ def slice_metrics_from_totals(totals: DataFrame) -> DataFrame:
                        (F.col("l") / F.col("n")).alias("label_mean"), (F.col("p") / F.col("n")).alias("prediction_mean"))
 
 
-def score_arriving(requests: DataFrame, model: PipelineModel, output: str, checkpoint: str,
+def score_arriving(requests: DataFrame, model: PipelineModel, schema: FeatureSchema, output: str, checkpoint: str,
                    key: str = "request_id") -> StreamingQuery:
-    """Score arriving raw requests with a saved serving model (append, exactly once)."""
-    scored = model.transform(requests).select(key, F.col("probability").cast("double").alias("probability"))
+    """Score arriving raw requests with a saved serving model (append, exactly once).
+
+    A batch with a request that breaks the feature schema stops the stream; none of it is written.
+    """
+    scored = guarded(model.transform(requests), schema, "probability").select(key, F.col("probability").cast("double").alias("probability"))
     return (scored.writeStream.format("parquet").outputMode("append")
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(output))

@@ -14,17 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skein.operators.columns import feature_type_name
 from skein.plans import taxi_preset as P
-from skein.plans.taxi_model import model_for
+from skein.plans.taxi_model import model_for, request_schema
 from skein.session import new_run_dir, ship_package
 from skein.sources.tables import read_table, table_path
 from skein.streaming import jobs
 
 
-def _stream(spark: SparkSession, tables: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    schema = read_table(spark, tables, name).schema
-    return jobs.arriving(spark, table_path(tables, name), schema, files_per_batch)
-
-
 def stream_split_arriving_trips(spark: SparkSession, tables: str, source: str | None = None,
                                 folder: str | None = None) -> DataFrame:
     """Arriving trips routed into train and eval folders by key hash; the folders read back.
@@ -70,5 +65,5 @@ def stream_score_requests(spark: SparkSession, tables: str, source: str | None =
     folder = folder or new_run_dir(spark, "stream-scores")
     schema = read_table(spark, tables, P.REQUESTS).schema
     requests = jobs.arriving(spark, source or table_path(tables, P.REQUESTS), schema, files_per_batch=1)
-    jobs.run_available(jobs.score_arriving(requests, model, f"{folder}/scores", f"{folder}/checkpoint"))
+    jobs.run_available(jobs.score_arriving(requests, model, request_schema(spark, tables), f"{folder}/scores", f"{folder}/checkpoint"))
     return spark.read.parquet(f"{folder}/scores").select("request_id", "probability")

@@ -76,3 +76,48 @@ def test_input_assembler_offsets_and_december(spark):
     out = InputAssembler().transform(row).select("dense", "indices").collect()[0]
     assert out["dense"] == [1.0, 2.0, 3.0]
     assert out["indices"] == [5, 1010, 2023, 2034, 2045, 2056, 2083, 2091, 2115]
+
+
+def test_train_steps_bound_every_fit_and_a_resumed_one(spark):
+    data = synthetic_inputs(spark, rows=800)
+    base = dict(hiddenUnits=[4], rounds=6, shards=2, seed=1, batchSize=40, trainSteps=25)
+    trainer = WideDeepClassifier(**base)
+    first = trainer.fit(data)
+    assert sum(h["longest"] for h in trainer.history) == 25
+    # A second fit starts from the beginning and takes as many steps as the first.
+    assert np.array_equal(trainer.fit(data).parameters(), first.parameters())
+    assert sum(h["longest"] for h in trainer.history) == 25
+    folder = new_run_dir(spark, "step-limit")
+    stopped = WideDeepClassifier(**{**base, "rounds": 1}, checkpointPath=folder)
+    stopped.fit(data)
+    resumed = WideDeepClassifier(**base, checkpointPath=folder, resume=True)
+    assert np.array_equal(resumed.fit(data).parameters(), first.parameters())
+    assert sum(h["longest"] for h in stopped.history + resumed.history) == 25
+
+
+def test_more_shards_than_one_merge_takes(spark):
+    data = synthetic_inputs(spark, rows=600)
+    base = dict(hiddenUnits=[4], rounds=1, shards=70, seed=1)
+    trainer = WideDeepClassifier(**base)
+    model = trainer.fit(data)
+    assert trainer.history[0]["rows"] == 600
+    assert np.array_equal(model.parameters(), WideDeepClassifier(**base).fit(data.repartition(3)).parameters())
+
+
+def test_saves_follow_the_default_file_system(spark):
+    from skein.sources.stores import newest_file, path_exists, read_small_file, write_small_file
+
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    folder = new_run_dir(spark, "small-files").removeprefix("file:")
+    # A mount of another scheme over the same folder: only Hadoop's client resolves it.
+    conf.set("fs.viewfs.mounttable.default.link./shared", "file://" + folder)
+    conf.set("fs.defaultFS", "viewfs:///")
+    try:
+        write_small_file(spark, "/shared/one/a.npz", b"first")
+        write_small_file(spark, "/shared/one/b.npz", b"\x00\xff" * 9)
+        assert read_small_file(spark, newest_file(spark, "/shared/one", "b.npz")) == b"\x00\xff" * 9
+    finally:
+        conf.set("fs.defaultFS", before or "file:///")
+    assert path_exists(spark, f"file:{folder}/one/a.npz")
+    assert newest_file(spark, f"file:{folder}/none", ".npz") is None
