@@ -248,6 +248,34 @@ def sliced_metrics(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     return join_slices(binary_metrics(summary, keys), auc_metrics(summary, keys), keys, how="left")
 
 
+def jackknife_intervals(scored: DataFrame, group: Sequence[str], slice_column: str, part: str,
+                        metrics: Sequence[str] = ("accuracy", "auc")) -> DataFrame:
+    """Each slice's metrics with 95% intervals, from leaving out one ``part`` of the examples at a time.
+
+    ``part`` names a column that deals the examples into a few parts at random.  One pass counts
+    examples per slice, part and score level; the metrics without a part come from these counts,
+    so neither time nor memory grows with parts x examples.  An interval is NULL for fewer than two
+    parts, or where the metric is undefined with or without some part.
+    """
+    keys = [*group, "is_overall", slice_column]
+    half = F.when(F.col("level") > CURVE_STEPS // 2, F.lit(CURVE_STEPS)).otherwise(F.lit(0))
+    counts = sliced_summary(scored, [*group, part], slice_column).groupBy(*keys, part, "label", "auc_level", half.alias("level")).agg(
+        F.sum("n").alias("n"), F.sum("p_sum").alias("p_sum"), F.sum("loss_sum").alias("loss_sum"))
+    counts = counts.withColumn("_parts", F.collect_set(part).over(Window.partitionBy(*keys)))
+    left_out = F.explode(F.concat(F.array(F.lit(None)), F.array_except("_parts", F.array(part))))
+    without = counts.withColumn("left_out", left_out).drop("_parts").checkpoint(eager=True)
+    found = sliced_metrics(without, [*keys, "left_out"])
+    each = F.array(*[F.struct(F.lit(name).alias("metric"), F.col(name).alias("value")) for name in metrics])
+    rows = found.select(*keys, "left_out", F.inline(each))
+    whole, value = F.col("left_out").isNull(), F.col("value")
+    result = rows.groupBy(*keys, "metric").agg(
+        F.max(F.when(whole, value)).alias("value"), F.count("left_out").alias("_k"), F.count(F.when(~whole, value)).alias("_defined"),
+        F.var_pop(F.when(~whole, value)).alias("_var"))
+    # The sum of squares is k times the variance, which leaves (k - 1) times it.
+    error = F.when((F.col("_k") >= 2) & (F.col("_k") == F.col("_defined")) & value.isNotNull(), F.sqrt((F.col("_k") - 1) * F.col("_var")))
+    return result.select(*keys, "metric", "value", (value - 1.96 * error).alias("low"), (value + 1.96 * error).alias("high"))
+
+
 def select_slice(results: DataFrame, filters: dict[str, object] | None = None,
                  overall: bool | None = None) -> DataFrame:
     """Pick stored results: the overall slice, one column's slices, or one value."""

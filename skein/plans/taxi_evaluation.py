@@ -29,12 +29,15 @@ CROSSED_SLICES = [["payment_type"], ["trip_start_hour", "payment_type"]]
 
 
 def scored_trips(spark: SparkSession, tables: str, extra: Sequence[str] = ()) -> DataFrame:
-    """``(model_name, trip_start_hour, label, prediction)`` and ``extra`` trip columns per distinct scored trip."""
+    """``(model_name, trip_start_hour, label, prediction)`` and ``extra`` trip columns per distinct scored trip.
+
+    ``extra`` may name the trip's key too.
+    """
     trips = read_table(spark, tables, P.TRIPS)
     labelled = trips.groupBy("unique_key").agg(
         F.min(utc_hour(seconds_of(trips, "trip_start_timestamp"))).alias("trip_start_hour"),
         F.min(big_tip_label(F.col("tips"), F.col("fare"))).alias("label"),
-        *[F.min(c).alias(c) for c in extra],
+        *[F.min(c).alias(c) for c in extra if c != "unique_key"],
     )
     scores = (read_table(spark, tables, P.SCORES)
               .where(F.col("prediction").isNotNull())

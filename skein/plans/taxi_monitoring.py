@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skein.functions.hashing import selection_chance
 from skein.functions.values import big_tip_label
 from skein.operators import evaluation as E
 from skein.operators.sampling import TRAIN
 from skein.plans import taxi_preset as P
 from skein.plans.taxi_dataset_job import dataset_for, read_examples
-from skein.plans.taxi_evaluation import SLICE_KEYS, trip_score_summary, write_evaluation
+from skein.plans.taxi_evaluation import SLICE_KEYS, scored_trips, trip_score_summary, write_evaluation
 from skein.session import new_run_dir
-from skein.sources.stores import read_store
+from skein.sources.stores import read_store, write_table
 from skein.sources.tables import read_table
 
 CALIBRATION_BINS = 10
+JACKKNIFE_PARTS = 20
 
 
 def calibration_error(histogram: DataFrame, keys: list[str], bins: int = CALIBRATION_BINS) -> DataFrame:
@@ -34,6 +36,15 @@ def calibration_error_by_slice(spark: SparkSession, tables: str) -> DataFrame:
     return calibration_error(read_store(spark, paths["calibration"]), SLICE_KEYS)
 
 
+def metric_confidence_intervals(spark: SparkSession, tables: str) -> DataFrame:
+    """Accuracy and ROC area of each model with 95% intervals, overall and per start hour, stored and read back."""
+    scored = scored_trips(spark, tables, extra=["unique_key"])
+    dealt = scored.withColumn("part", F.floor(selection_chance(F.col("unique_key")) * JACKKNIFE_PARTS))
+    folder = new_run_dir(spark, "metric-intervals")
+    write_table(E.jackknife_intervals(dealt, ["model_name"], "trip_start_hour", "part"), folder)
+    return read_store(spark, folder).select(*SLICE_KEYS, "metric", "value", "low", "high")
+
+
 def model_comparison_job(spark: SparkSession, tables: str) -> DataFrame:
     """Every two models side by side, on the trips that both have scored.
 

@@ -6,7 +6,7 @@ import pytest
 
 import oracle
 from conftest import tables_dir
-from skein.plans import births, orders, taxi_dataset as D, taxi_dataset_job as J, taxi_evaluation as V
+from skein.plans import births, orders, taxi_daily, taxi_dataset as D, taxi_dataset_job as J, taxi_evaluation as V
 from skein.plans import taxi_profile as TP, taxi_records as R, taxi_transform as X
 from skein.streaming import taxi as S
 
@@ -60,6 +60,7 @@ CASES = [
     (births.gestation_histogram, births.GESTATION_HISTOGRAM_SQL),
     (births.custom_row_function, births.CUSTOM_ROW_FUNCTION_SQL),
     (S.stream_sliced_metrics, V.SLICE_MEANS_SQL),
+    (taxi_daily.tip_history_job, taxi_daily.TIP_HISTORY_JOB_SQL),
     (orders.order_dataset_job, orders.ORDER_DATASET_JOB_SQL),
     (orders.list_feature_statistics, orders.LIST_FEATURE_STATISTICS_SQL),
 ]
