@@ -15,13 +15,16 @@ yields Arrow batches typed by the given schema; a checksum mismatch is an error.
 from __future__ import annotations
 
 import fnmatch
+import json
 import struct
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import (
     DataSource,
@@ -31,7 +34,11 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
+from skein.operators.schema import SchemaViolation
+from skein.sources.example_batches import decode_batch
+
 FORMAT = "tfrecord"
+CHECK_COLUMNS = {"faults": T.StructField("faults", T.ArrayType(T.StringType())), "record": T.StructField("record", T.BinaryType())}
 SUFFIX = ".tfrecord.gz"
 _MASK64 = (1 << 64) - 1
 
@@ -70,8 +77,6 @@ def masked_crc(data: bytes) -> int:
 
 def crc32c_many(items: Sequence[bytes]):
     """CRC-32C of many byte strings at once: one NumPy step per byte position."""
-    import numpy as np
-
     count = len(items)
     if count == 0:
         return np.zeros(0, dtype=np.uint32)
@@ -95,8 +100,6 @@ _TABLE_ARRAY: list = []
 
 
 def _table_array():
-    import numpy as np
-
     if not _TABLE_ARRAY:
         _TABLE_ARRAY.append(np.array(_TABLE, dtype=np.uint32))
     return _TABLE_ARRAY[0]
@@ -104,8 +107,6 @@ def _table_array():
 
 def masked_many(items: Sequence[bytes]):
     """Masked checksums of many byte strings (see ``masked_crc``)."""
-    import numpy as np
-
     crc = crc32c_many(items).astype(np.uint64)
     rotated = ((crc >> np.uint64(15)) | (crc << np.uint64(17))) & np.uint64(0xFFFFFFFF)
     return ((rotated + np.uint64(0xA282EAD8)) & np.uint64(0xFFFFFFFF)).astype(np.uint32)
@@ -301,20 +302,6 @@ def encode_row(row: dict, schema: T.StructType) -> bytes:
                            for f in schema.fields})
 
 
-def _column_value(kind: int, values: list, data_type: T.DataType):
-    if isinstance(data_type, T.ArrayType):
-        base = data_type.elementType
-        return [v.decode("utf-8") if isinstance(base, T.StringType) else v for v in values]
-    if not values:
-        return None
-    value = values[0]
-    if isinstance(data_type, T.StringType):
-        return value.decode("utf-8")
-    if isinstance(data_type, T.BinaryType):
-        return value
-    return value
-
-
 def _column_entries(name: str, data_type: T.DataType, column: pa.Array) -> list[bytes]:
     """The encoded map entry of one feature for every row of a column.
 
@@ -328,8 +315,6 @@ def _column_entries(name: str, data_type: T.DataType, column: pa.Array) -> list[
     if isinstance(data_type, T.ArrayType):
         return [_field(1, key_part + _field(2, encode_feature(kind, _values(v, data_type)))) for v in values]
     if kind == KIND_FLOAT:
-        import numpy as np
-
         raw = np.asarray([0.0 if v is None else v for v in values], dtype=np.float32).tobytes()
         prefix = _field(1, key_part + _field(2, _field(2, _field(1, b"0000"))))[:-4]
         return [empty if v is None else prefix + raw[4 * i:4 * i + 4] for i, v in enumerate(values)]
@@ -366,84 +351,6 @@ def encode_batch(batch: pa.RecordBatch, schema: T.StructType) -> list[bytes]:
     return payloads
 
 
-_EXAMPLE_CLASS: list = []
-
-
-def example_message_class():
-    """The example message class built with the installed protobuf runtime, or None."""
-    if _EXAMPLE_CLASS:
-        return _EXAMPLE_CLASS[0]
-    try:
-        from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
-    except ImportError:
-        _EXAMPLE_CLASS.append(None)
-        return None
-    F = descriptor_pb2.FieldDescriptorProto
-    proto = descriptor_pb2.FileDescriptorProto(name="skein_example.proto", package="skein", syntax="proto3")
-    for name, kind in [("BytesList", F.TYPE_BYTES), ("FloatList", F.TYPE_FLOAT), ("Int64List", F.TYPE_INT64)]:
-        message = proto.message_type.add(name=name)
-        message.field.add(name="value", number=1, type=kind, label=F.LABEL_REPEATED)
-    feature = proto.message_type.add(name="Feature")
-    feature.oneof_decl.add(name="kind")
-    for number, name, field_name in [(1, "BytesList", "bytes_list"), (2, "FloatList", "float_list"),
-                                     (3, "Int64List", "int64_list")]:
-        feature.field.add(name=field_name, number=number, type=F.TYPE_MESSAGE, type_name=f".skein.{name}",
-                          label=F.LABEL_OPTIONAL, oneof_index=0)
-    features = proto.message_type.add(name="Features")
-    entry = features.nested_type.add(name="FeatureEntry")
-    entry.options.map_entry = True
-    entry.field.add(name="key", number=1, type=F.TYPE_STRING, label=F.LABEL_OPTIONAL)
-    entry.field.add(name="value", number=2, type=F.TYPE_MESSAGE, type_name=".skein.Feature", label=F.LABEL_OPTIONAL)
-    features.field.add(name="feature", number=1, type=F.TYPE_MESSAGE, type_name=".skein.Features.FeatureEntry",
-                       label=F.LABEL_REPEATED)
-    example = proto.message_type.add(name="Example")
-    example.field.add(name="features", number=1, type=F.TYPE_MESSAGE, type_name=".skein.Features",
-                      label=F.LABEL_OPTIONAL)
-    pool = descriptor_pool.DescriptorPool()
-    pool.Add(proto)
-    _EXAMPLE_CLASS.append(message_factory.GetMessageClass(pool.FindMessageTypeByName("skein.Example")))
-    return _EXAMPLE_CLASS[0]
-
-
-def decode_payloads(payloads: list[bytes], schema: T.StructType) -> dict[str, list]:
-    """Column values of many serialized examples under a schema.
-
-    Uses the installed protobuf runtime when there is one, else the parser above.  A feature
-    absent or with an empty list is NULL (an empty list for list columns).
-    """
-    columns: dict[str, list] = {f.name: [] for f in schema.fields}
-    message = example_message_class()
-    if message is None:
-        for payload in payloads:
-            example = decode_example(payload)
-            for f in schema.fields:
-                kind, values = example.get(f.name, (0, []))
-                columns[f.name].append(_column_value(kind, values, f.dataType))
-        return columns
-    kinds = {KIND_BYTES: "bytes_list", KIND_FLOAT: "float_list", KIND_INT: "int64_list"}
-    plan = [(f.name, f.dataType, isinstance(f.dataType, T.ArrayType),
-             isinstance(f.dataType.elementType if isinstance(f.dataType, T.ArrayType) else f.dataType, T.StringType))
-            for f in schema.fields]
-    parse = message.FromString
-    for payload in payloads:
-        feature_map = parse(payload).features.feature
-        for name, _data_type, is_list, is_text in plan:
-            target = columns[name]
-            if name not in feature_map:
-                target.append([] if is_list else None)
-                continue
-            feature = feature_map[name]
-            kind = feature.WhichOneof("kind")
-            values = list(getattr(feature, kind).value) if kind else []
-            if is_text:
-                values = [v.decode("utf-8") for v in values]
-            if is_list:
-                target.append(values)
-            else:
-                target.append(values[0] if values else None)
-    return columns
-
-
 # ---------------------------------------------------------------- file system helpers
 
 
@@ -495,20 +402,34 @@ class _Staged(WriterCommitMessage):
 
 
 class _Reader(DataSourceReader):
-    def __init__(self, pattern: str, schema: T.StructType, batch_rows: int):
+    def __init__(self, pattern: str, schema: T.StructType, batch_rows: int, lengths: dict[str, int], checked: bool):
         self.pattern = pattern
         self.schema = schema
         self.batch_rows = batch_rows
+        self.lengths = lengths
+        self.checked = checked
 
     def partitions(self):
         return [_Shard(p) for p in list_matching(self.pattern)]
 
     def read(self, partition: _Shard):
         filesystem, local = _filesystem(partition.path)
-        arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in self.schema.fields])
+        features = T.StructType([f for f in self.schema.fields if not (self.checked and f.name in CHECK_COLUMNS)])
+        types = {f.name: _arrow_type(f.dataType) for f in features.fields}
+        kinds = {f.name: _kind_of(f.dataType) for f in features.fields}
         with filesystem.open_input_stream(local, compression="gzip") as stream:
             for payloads in read_frames_checked(stream, self.batch_rows):
-                yield pa.RecordBatch.from_pydict(decode_payloads(payloads, self.schema), schema=arrow_schema)
+                columns, faults = decode_batch(payloads, features, types, kinds, self.lengths)
+                wrong = np.column_stack([faults[name] for name in sorted(faults)]) if faults else np.zeros((len(payloads), 0), bool)
+                if self.checked:
+                    names = pa.array(sorted(faults), pa.string()).take(pa.array(np.nonzero(wrong)[1]))
+                    at = np.append(0, np.cumsum(wrong.sum(axis=1))).astype(np.int32)
+                    columns["faults"] = pa.ListArray.from_arrays(pa.array(at), names)
+                    columns["record"] = pa.array(payloads, pa.binary(), mask=~wrong.any(axis=1))
+                elif wrong.any():
+                    name = sorted(faults)[int(np.flatnonzero(wrong.any(axis=0))[0])]
+                    raise ValueError(f"{partition.path}: feature {name} has another type or number of values than the schema")
+                yield pa.RecordBatch.from_arrays([columns[f.name] for f in self.schema.fields], self.schema.names)
 
 
 def _arrow_type(data_type: T.DataType) -> pa.DataType:
@@ -573,7 +494,9 @@ class _Writer(DataSourceArrowWriter):
 class TFRecordDataSource(DataSource):
     """``spark.read.format("tfrecord").schema(s).load(glob)``; ``df.write.format("tfrecord").save(folder)``.
 
-    Options: ``batchRows`` (rows per Arrow batch when reading, default 4096).
+    Options for reading: ``batchRows`` (rows per Arrow batch, default 4096), ``lengths`` (a JSON object
+    with the exact number of values of features that have one) and ``checked`` (see
+    ``read_checked_records``).
     """
 
     @classmethod
@@ -584,7 +507,8 @@ class TFRecordDataSource(DataSource):
         raise ValueError("reading example records needs a schema: spark.read.format('tfrecord').schema(...)")
 
     def reader(self, schema: T.StructType) -> DataSourceReader:
-        return _Reader(self.options["path"], schema, int(self.options.get("batchRows", 4096)))
+        return _Reader(self.options["path"], schema, int(self.options.get("batchRows", 4096)),
+                       json.loads(self.options.get("lengths", "{}")), self.options.get("checked", "false") == "true")
 
     def writer(self, schema: T.StructType, overwrite: bool) -> DataSourceArrowWriter:
         if overwrite:
@@ -606,7 +530,41 @@ def write_records(df: DataFrame, folder: str) -> None:
     df.write.format(FORMAT).mode("append").save(folder)
 
 
-def read_records(spark: SparkSession, pattern: str, schema: T.StructType | str) -> DataFrame:
-    """Read every record of the files matching ``pattern`` under ``schema``."""
+def read_records(spark: SparkSession, pattern: str, schema: T.StructType | str, lengths: Mapping[str, int] | None = None) -> DataFrame:
+    """Read every record of the files matching ``pattern`` under ``schema``.
+
+    ``lengths`` fixes how many values a feature must hold.  A feature with another number, several
+    values under a single-valued type, or values of another type is an error.
+    """
+    register(spark)
+    return spark.read.format(FORMAT).schema(schema).option("lengths", json.dumps(dict(lengths or {}))).load(pattern)
+
+
+def read_checked_records(spark: SparkSession, pattern: str, schema: T.StructType | str, lengths: Mapping[str, int]) -> DataFrame:
+    """As ``read_records``, but records that break the schema are kept and marked.
+
+    Adds ``faults`` (names of the features at fault in alphabetical order, which are NULL; empty if
+    none) and ``record`` (the serialized record if it has faults, else NULL).
+    """
     register(spark)
-    return spark.read.format(FORMAT).schema(schema).load(pattern)
+    columns = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
+    marked = T.StructType([*columns.fields, *CHECK_COLUMNS.values()])
+    return (spark.read.format(FORMAT).schema(marked).option("lengths", json.dumps(dict(lengths))).option("checked", "true")
+            .load(pattern))
+
+
+def import_records(spark: SparkSession, pattern: str, schema: T.StructType | str, lengths: Mapping[str, int], quarantine: str,
+                   fail: bool = False) -> DataFrame:
+    """Read records, setting those that break the schema aside with their faults.
+
+    Faulty records are written to the new folder ``quarantine`` as ``faults`` and ``record``.  No record
+    is missing from the result.  With ``fail``, any faulty record raises ``SchemaViolation`` after that.
+    """
+    rows = read_checked_records(spark, pattern, schema, lengths)
+    rows.where(F.size("faults") > 0).select("faults", "record").write.parquet(quarantine)
+    if fail:
+        broken = spark.read.parquet(quarantine).select(F.explode("faults").alias("feature")).groupBy("feature").count().collect()
+        if broken:
+            counts = ", ".join(f"{r['feature']}: {r['count']}" for r in sorted(broken))
+            raise SchemaViolation(f"records break the feature schema ({counts}); they are in {quarantine}")
+    return rows.drop("record")

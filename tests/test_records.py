@@ -112,3 +112,57 @@ def test_corrupt_checksum_fails(spark):
         out.write(bytes(framed))
     with pytest.raises(Exception, match="checksum"):
         TF.read_records(spark, folder, "a long").collect()
+
+
+def test_batch_decoder_reads_what_a_plain_parser_reads():
+    import random
+
+    import pyarrow as pa
+    from pyspark.sql import types as T
+
+    from skein.sources.example_batches import decode_batch
+
+    rng = random.Random(3)
+    schema = T.StructType.fromDDL("n array<long>, f array<float>, s array<string>, b binary, nn long")
+    kinds = {"n": 3, "f": 2, "s": 1, "b": 1, "nn": 3}
+    types = {"n": pa.list_(pa.int64()), "f": pa.list_(pa.float32()), "s": pa.list_(pa.string()), "b": pa.binary(), "nn": pa.int64()}
+    payloads = []
+    for _ in range(300):
+        example = {"n": (3, [rng.choice([0, 1, -1, 300, 2**63 - 1, -2**63]) for _ in range(rng.randrange(4))]),
+                   "f": (2, [rng.choice([0.5, -2.0, 1e30]) for _ in range(rng.randrange(70))]),
+                   "s": (1, ["né".encode() * rng.randrange(90) for _ in range(rng.randrange(3))]),
+                   "b": (1, [b"\xff\x00"]), "nn": (3, [7]), "other": (2, [1.0])}
+        payloads.append(TF.encode_example({k: v for k, v in example.items() if rng.random() < 0.8}))
+    columns, faults = decode_batch([*payloads, b""], schema, types, kinds, {})
+    assert not any(f.any() for f in faults.values())
+    for i, payload in enumerate(payloads):
+        plain = TF.decode_example(payload)
+        for name in ("n", "f"):
+            assert columns[name][i].as_py() == pytest.approx(plain.get(name, (0, []))[1])
+        assert columns["s"][i].as_py() == [v.decode() for v in plain.get("s", (0, []))[1]]
+        assert columns["b"][i].as_py() == (b"\xff\x00" if "b" in plain else None)
+        assert columns["nn"][i].as_py() == (7 if "nn" in plain else None)
+    with pytest.raises(ValueError, match="corrupt"):
+        decode_batch([payloads[0][:-3]], schema, types, kinds, {})
+
+
+def test_records_with_other_shapes_are_errors_or_set_aside(spark):
+    from skein.operators.schema import SchemaViolation
+
+    # Made-up records: 2 has two labels, 3 a short vector, 4 text as its label and no vector.
+    rows = [(1, [5], None, [1.0, 2.0]), (2, [5, 6], None, [1.0, 2.0]), (3, [5], None, [1.0]), (4, None, None, None)]
+    folder = new_run_dir(spark, "shapes")
+    TF.write_records(spark.createDataFrame(rows, "id long, label array<long>, note string, v array<float>"), f"{folder}/a")
+    TF.write_records(spark.createDataFrame([(5, "x", [1.0, 2.0])], "id long, label string, v array<float>"), f"{folder}/b")
+    schema, lengths = "id long, label long, v array<float>", {"id": 1, "label": 1, "v": 2}
+    found = {r.id: r for r in TF.import_records(spark, f"{folder}/*/part-*.tfrecord.gz", schema, lengths, f"{folder}/aside").collect()}
+    assert {i: r.faults for i, r in found.items()} == {1: [], 2: ["label"], 3: ["v"], 4: ["label", "v"], 5: ["label"]}
+    assert (found[1].label, found[1].v, found[3].label, found[3].v) == (5, [1.0, 2.0], 5, None)
+    aside = spark.read.parquet(f"{folder}/aside").collect()
+    assert sorted(TF.decode_example(bytes(r.record))["id"][1][0] for r in aside) == [2, 3, 4, 5]
+    with pytest.raises(SchemaViolation, match="label: 3, v: 2"):
+        TF.import_records(spark, f"{folder}/*/part-*.tfrecord.gz", schema, lengths, f"{folder}/again", fail=True)
+    with pytest.raises(Exception, match="feature label"):
+        TF.read_records(spark, f"{folder}/a", "id long, label long").collect()
+    with pytest.raises(Exception, match="feature v"):
+        TF.read_records(spark, f"{folder}/a", "id long, v array<float>", lengths={"v": 2}).collect()
