@@ -37,14 +37,6 @@ def decode_codes(code: Column, names: Mapping[int, str] = MOTHER_RACE_NAMES,
     return F.coalesce(F.try_element_at(F.create_map(*pairs), code.cast("long")), F.lit(default))
 
 
-def _first_exact(magnitude: Column, precisions: list[int]) -> Column:
-    result = F.format_string(f"%.{precisions[-1]}e", magnitude)
-    for p in reversed(precisions[:-1]):
-        candidate = F.format_string(f"%.{p}e", magnitude)
-        result = F.when(candidate.cast("double") == magnitude, candidate).otherwise(result)
-    return result
-
-
 def _subnormal_digits(magnitude: Column) -> Column:
     """Every precision tried in turn, for the rare subnormal numbers (fewer digits than normal)."""
     texts = F.transform(F.sequence(F.lit(0), F.lit(16)),
@@ -56,12 +48,17 @@ def _subnormal_digits(magnitude: Column) -> Column:
 def shortest_scientific(magnitude: Column) -> Column:
     """Scientific text of a positive finite double with the fewest digits that read back exactly.
 
-    For normal numbers 15 significant digits always suffice to find the shortest form (its
-    trailing zeros are dropped later); subnormal numbers carry fewer digits, so every
-    precision is tried for them.  NULL, NaN, infinities and zero give NULL (they have fixed
+    For normal numbers 15 to 17 significant digits find the shortest form (its trailing zeros are
+    dropped later); next to a power of two the 16 digits that read back can be one above the
+    closest ones.  Subnormal numbers carry fewer digits, so every precision is tried for them.  NULL, NaN, infinities and zero give NULL (they have fixed
     texts).
     """
-    normal = _first_exact(magnitude, [14, 15, 16])
+    sixteen = F.format_string("%.15e", magnitude)
+    above = (F.regexp_replace(F.substring_index(sixteen, "e", 1), r"\.", "").cast("long") + 1).cast("string")
+    above = F.concat(F.substr(above, F.lit(1), F.lit(1)), F.lit("."), F.substr(above, F.lit(2)), F.lit("e"), F.substring_index(sixteen, "e", -1))
+    shorter = F.when(sixteen.cast("double") == magnitude, sixteen).when(above.cast("double") == magnitude, above)
+    normal = F.coalesce(F.when(F.format_string("%.14e", magnitude).cast("double") == magnitude, F.format_string("%.14e", magnitude)),
+                        shorter, F.format_string("%.16e", magnitude))
     special = magnitude.isNull() | F.isnan(magnitude) | (magnitude == float("inf")) | (magnitude == 0)
     return (F.when(special, F.lit(None).cast("string"))
             .when(magnitude < F.lit(2.2250738585072014e-308), _subnormal_digits(magnitude))

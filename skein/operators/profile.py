@@ -295,10 +295,10 @@ def observe_numbers(df: DataFrame, features: Sequence[str], by: str,
     return df.observe(observation, *aggs), numbers
 
 
-def example_statistics(df: DataFrame, features: Sequence[str], by: str, numbers: DataFrame) -> DataFrame:
+def example_statistics(df: DataFrame, features: Sequence[str], by: str, numbers: DataFrame, counts: DataFrame) -> DataFrame:
     """The statistics saved beside example sets, one row per group and feature.
 
-    ``numbers`` come from ``observe_numbers``.  Added here are distinct values and mean UTF-8 length
+    ``numbers`` come from ``observe_numbers`` and ``counts`` from ``string_value_counts``.  Added here are distinct values and mean UTF-8 length
     of text, and for lists the same summaries over their single values, and their lengths: min,
     max, mean, sum and the edges of ten equal-count bins.  What does not apply to a feature is NULL.
     """
@@ -312,7 +312,7 @@ def example_statistics(df: DataFrame, features: Sequence[str], by: str, numbers:
         inner = element_summary(df, numeric_lists, [by]).select(*keys, *[F.col(c).alias(f"_{c}") for c in moments])
         result = result.join(inner, keys, "left").withColumns({c: F.coalesce(c, f"_{c}") for c in moments})
     if strings:
-        result = result.join(string_summary(string_value_counts(df, strings, [by]), [by]), keys, "left")
+        result = result.join(string_summary(counts, [by]), keys, "left")
     else:
         result = result.withColumns({"unique": F.lit(None).cast("long"), "avg_length": F.lit(None).cast("double")})
     lengths = {"min_values": "long", "max_values": "long", "avg_values": "double", "total_values": "long",

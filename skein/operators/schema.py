@@ -36,6 +36,7 @@ class FeatureSpec:
     single_valued: bool = True
     domain: str | None = None
     values: list[str] = field(default_factory=list)
+    length: int | None = None
 
 
 @dataclass
@@ -125,6 +126,31 @@ def infer_schema(df: DataFrame, features: Sequence[str], domain_limit: int = DOM
     return FeatureSchema(specs)
 
 
+def schema_from_statistics(examples: T.StructType, statistics: DataFrame, counts: DataFrame,
+                           domain_limit: int = DOMAIN_LIMIT) -> FeatureSchema:
+    """The schema of the features that ``statistics`` describe, without reading their rows again.
+
+    ``statistics`` come from ``example_statistics`` and ``counts`` from ``string_value_counts``, both for
+    one group.  A list feature that holds the same number of values in every row has this length.
+    """
+    rows = {r["feature"]: r for r in statistics.collect()}
+    specs = []
+    for column in examples.fields:
+        seen, kind = rows.get(column.name), schema_type_name(column.dataType)
+        single = not isinstance(column.dataType, T.ArrayType)
+        fixed = not single and seen is not None and seen["min_values"] and seen["min_values"] == seen["max_values"]
+        domain = kind == "BYTES" and (seen is None or seen["unique"] <= domain_limit)
+        specs.append(FeatureSpec(name=column.name, type=kind, required=seen is None or seen["num_missing"] == 0, single_valued=single,
+                                 domain=column.name if domain else None, length=seen["min_values"] if fixed else None))
+    with_domain = [s.name for s in specs if s.domain]
+    values: dict[str, list[str]] = {}
+    for r in counts.where(F.col("feature").isin(with_domain)).select("feature", "value").collect() if with_domain else []:
+        values.setdefault(r["feature"], []).append(r["value"])
+    for spec in specs:
+        spec.values = sorted(values.get(spec.name, []))
+    return FeatureSchema(specs)
+
+
 def schema_table(spark: SparkSession, schema: FeatureSchema) -> DataFrame:
     """The schema as a DataFrame (feature, type, required, single_valued, domain)."""
     rows = [(f.name, f.type, f.required, f.single_valued, f.domain) for f in schema.features]
@@ -135,7 +161,8 @@ def schema_table(spark: SparkSession, schema: FeatureSchema) -> DataFrame:
 def conformance_report(df: DataFrame, schema: FeatureSchema) -> DataFrame:
     """Per schema feature: type, required and the number of violating rows.
 
-    A row violates a required feature when the value is NULL.  A column whose type differs
+    A row violates a required feature when the value is NULL, and a feature of fixed length when a
+    list has another number of values.  A column whose type differs
     from the schema's (or that is absent) makes every row a violation.  Values outside a
     string domain are not violations; NaN is a value.  One aggregation checks every feature.
     """
@@ -149,7 +176,7 @@ def conformance_report(df: DataFrame, schema: FeatureSchema) -> DataFrame:
         if not _fits(df, spec):
             aggs.append(F.lit(None).cast("long").alias(f"_v{i}"))
             continue
-        bad = F.col(spec.name).isNull() if spec.required else F.lit(False)
+        bad = _breaks(spec)
         aggs.append(F.count_if(bad).alias(f"_v{i}"))
     wide = df.agg(*aggs)
     structs = [
@@ -182,9 +209,17 @@ def guarded(df: DataFrame, schema: FeatureSchema, column: str) -> DataFrame:
     for spec in schema.features:
         if spec.name not in df.columns or not _fits(df, spec):
             raise SchemaViolation(f"rows break the feature schema ({spec.name}: missing or not of type {spec.type})")
-    missing = F.concat_ws(", ", *[F.when(F.col(spec.name).isNull(), F.lit(spec.name)) for spec in schema.features if spec.required])
-    message = F.concat(F.lit("rows break the feature schema (missing "), missing, F.lit(")"))
-    return df.withColumn(column, F.when(missing == "", F.col(column)).otherwise(F.raise_error(message)))
+    broken = F.concat_ws(", ", *[F.when(_breaks(spec), F.lit(spec.name)) for spec in schema.features])
+    message = F.concat(F.lit("rows break the feature schema ("), broken, F.lit(")"))
+    return df.withColumn(column, F.when(broken == "", F.col(column)).otherwise(F.raise_error(message)))
+
+
+def _breaks(spec: FeatureSpec) -> F.Column:
+    """Whether a row breaks what the schema says about one feature, its type apart."""
+    missing = F.col(spec.name).isNull() if spec.required else F.lit(False)
+    if spec.length is None:
+        return missing
+    return missing | F.coalesce(F.size(spec.name) != spec.length, F.lit(False))
 
 
 def _fits(df: DataFrame, spec: FeatureSpec) -> bool:

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skein.functions.hashing import selection_chance
-from skein.operators.columns import to_examples
-from skein.operators.profile import example_statistics, observe_numbers
+from skein.operators.columns import feature_type_name, to_examples
+from skein.operators.profile import example_statistics, observe_numbers, string_value_counts
 from skein.operators.sampling import EVAL, TRAIN, hash_split, shuffle_rows
-from skein.operators.schema import infer_schema
-from skein.sources.stores import save_schema, write_table
+from skein.operators.schema import schema_from_statistics
+from skein.sources.stores import read_store, save_schema, write_table
 
 KEY = "row_id"
 
@@ -40,6 +40,10 @@ class ExampleSets:
     def statistics(self) -> str:
         return f"{self.folder}/statistics"
 
+    @property
+    def value_counts(self) -> str:
+        return f"{self.folder}/value_counts"
+
     @property
     def schema(self) -> str:
         return f"{self.folder}/schema"
@@ -65,13 +69,21 @@ def split_examples(rows: DataFrame, rate: float, fraction: float, key: str = KEY
 
 def build_example_sets(rows: DataFrame, folder: str, rate: float, fraction: float, key: str = KEY,
                        salt: int = 0) -> ExampleSets:
-    """Write train and eval examples, the statistics of both and the schema inferred from train."""
-    out = ExampleSets(folder)
+    """Write train and eval examples, the statistics of both and the schema inferred from train.
+
+    Text values are counted once per split; statistics, schema and later reports use these counts.
+    """
+    spark, out = rows.sparkSession, ExampleSets(folder)
     examples = split_examples(rows, rate, fraction, key, salt)
     features = [c for c in examples.columns if c != "split"]
     observed, numbers = observe_numbers(examples, features, "split", [TRAIN, EVAL])
     write_table(observed, out.examples, partition_by=["split"])
-    written = rows.sparkSession.read.schema(examples.schema).parquet(out.examples)
-    write_table(example_statistics(written, features, "split", numbers()), out.statistics, partition_by=["split"])
-    save_schema(rows.sparkSession, infer_schema(written.where(F.col("split") == TRAIN), features), out.schema)
+    written = spark.read.schema(examples.schema).parquet(out.examples)
+    texts = [c for c in features if feature_type_name(examples.schema[c].dataType) == "STRING"]
+    no_counts = spark.createDataFrame([], "split string, feature string, value string, count long")
+    write_table(string_value_counts(written, texts, ["split"]) if texts else no_counts, out.value_counts)
+    counts = read_store(spark, out.value_counts)
+    write_table(example_statistics(written, features, "split", numbers(), counts), out.statistics)
+    train = [table.where(F.col("split") == TRAIN) for table in (read_store(spark, out.statistics), counts)]
+    save_schema(spark, schema_from_statistics(examples.drop("split").schema, *train), out.schema)
     return out

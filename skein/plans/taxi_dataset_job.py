@@ -11,15 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.operators.profile import split_statistics, string_value_counts, top_values
+from skein.operators.profile import top_values
 from skein.operators.sampling import EVAL, TRAIN
-from skein.operators.schema import FeatureSchema, SchemaViolation, conformance_report, infer_schema, schema_table
+from skein.operators.schema import FeatureSchema, SchemaViolation, conformance_report, schema_table
 from skein.plans import taxi_preset as P
-from skein.plans.example_sets import ExampleSets
+from skein.plans.example_sets import ExampleSets, build_example_sets
 from skein.plans.taxi_dataset import shuffled_examples, trips_table
 from skein.session import new_run_dir, run_once
 from skein.sources.tables import table_version
-from skein.sources.stores import load_schema, read_store, save_schema, write_table
+from skein.sources.stores import load_schema, read_store, write_table
 
 
 RANKED_VALUES = 1000
@@ -42,31 +42,18 @@ def run_dataset_job(spark: SparkSession, trips: DataFrame, folder: str, rate: fl
                     fraction: float = P.TRAIN_FRACTION, salt: int = 0) -> DatasetOutput:
     """Write examples per split, statistics per split and the schema inferred from train.
 
-    Unsupported column types fail while the plan is built, before any row is written.
+    Also saved are each split's most frequent text values by rank, and how many rows hold a value
+    of the train domain.
     """
+    build_example_sets(P.trip_base_query(trips), folder, rate, fraction, key=P.ROW_ID, salt=salt)
     out = DatasetOutput(folder)
-    examples = shuffled_examples(trips, rate, fraction, salt)
-    write_table(examples, out.examples, partition_by=["split"])
-    written = read_store(spark, out.examples)
-    write_table(split_statistics(written, P.FEATURES, by=["split"]), out.statistics, partition_by=["split"])
-    schema = infer_schema(written.where(F.col("split") == TRAIN), P.FEATURES)
-    save_schema(spark, schema, out.schema)
-    save_text_statistics(written, schema, out)
-    return out
-
-
-def save_text_statistics(examples: DataFrame, schema: FeatureSchema, out: DatasetOutput) -> None:
-    """Save each split's most frequent text values by rank, and how many rows the train domain covers."""
-    spark = examples.sparkSession
-    counts = string_value_counts(examples, P.STRING_FEATURES, by=["split"]).checkpoint(eager=True)
+    counts = read_store(spark, out.value_counts)
     write_table(top_values(counts, RANKED_VALUES, by=["split"]), out.value_ranks)
-    allowed = [(f.name, value) for f in schema.features if f.domain is not None for value in f.values]
-    domain = spark.createDataFrame(allowed, "feature string, value string").withColumn("inside", F.lit(True))
-    with_domain = domain.select("feature", F.lit(True).alias("has_domain")).distinct()
-    inside = F.sum(F.when(F.col("inside"), F.col("count")).otherwise(0)).alias("num_in_domain")
-    covered = (counts.join(F.broadcast(domain), ["feature", "value"], "left").groupBy("split", "feature").agg(inside)
-               .join(F.broadcast(with_domain), "feature"))
-    write_table(covered, out.coverage)
+    allowed = [(f.name, value) for f in load_schema(spark, out.schema).features if f.domain is not None for value in f.values]
+    domain = spark.createDataFrame(allowed, "feature string, value string")
+    inside = counts.join(F.broadcast(domain), ["feature", "value"], "left_semi")
+    write_table(inside.groupBy("split", "feature").agg(F.sum("count").alias("num_in_domain")), out.coverage)
+    return out
 
 
 def dataset_for(spark: SparkSession, tables: str, rate: float = P.SAMPLE_RATE,

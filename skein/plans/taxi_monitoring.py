@@ -13,7 +13,7 @@ from skein.plans import taxi_preset as P
 from skein.plans.taxi_dataset_job import dataset_for, read_examples
 from skein.plans.taxi_evaluation import SLICE_KEYS, scored_trips, trip_score_summary, write_evaluation
 from skein.session import new_run_dir
-from skein.sources.stores import read_store, write_table
+from skein.sources.stores import load_schema, read_store, write_table
 from skein.sources.tables import read_table
 
 CALIBRATION_BINS = 10
@@ -98,10 +98,10 @@ def value_rank_histogram(spark: SparkSession, tables: str) -> DataFrame:
 def split_feature_coverage(spark: SparkSession, tables: str) -> DataFrame:
     """The share of each split's rows whose text value is in the domain learned from train."""
     out = dataset_for(spark, tables)
-    rows = read_store(spark, out.statistics).where(F.col("feature").isin(P.STRING_FEATURES)).select(
-        "split", "feature", (F.col("num_present") + F.col("num_missing")).alias("num_rows"), "num_present")
+    with_domain = [f.name for f in load_schema(spark, out.schema).features if f.domain is not None]
+    rows = read_store(spark, out.statistics).where(F.col("feature").isin(P.STRING_FEATURES))
     found = rows.join(read_store(spark, out.coverage), ["split", "feature"], "left")
-    has_domain = F.coalesce("has_domain", F.lit(False))
+    has_domain = F.col("feature").isin(with_domain)
     inside = F.when(has_domain, F.coalesce("num_in_domain", F.lit(0)))
-    return found.where("num_rows > 0").select("split", "feature", has_domain.alias("has_domain"), "num_rows", "num_present",
-                                              inside.alias("num_in_domain"), (inside / F.col("num_rows")).alias("share"))
+    return found.select("split", "feature", has_domain.alias("has_domain"), "num_rows", "num_present",
+                        inside.alias("num_in_domain"), (inside / F.col("num_rows")).alias("share"))

@@ -46,13 +46,13 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
 
 def split_arriving_trips(trips: DataFrame, output: str, checkpoint: str, rate: float, fraction: float,
                          key: str = "unique_key") -> StreamingQuery:
-    """Route each arriving trip to the train or eval folder by its key hash (append only).
+    """Append each arriving trip, with all its columns, to the train or eval folder by its key hash.
 
     The split is a function of the key alone, so it never depends on arrival time or batch
     boundaries, and late rows are routed like any other.
     """
-    keyed = trips.select(key).withColumn("_u", selection_chance(F.col(key)))
-    routed = hash_split(keyed, "_u", rate, fraction).select(key, "split")
+    keyed = trips.withColumn("_u", selection_chance(F.col(key)))
+    routed = hash_split(keyed, "_u", rate, fraction).drop("_u")
     return (routed.writeStream.format("parquet").partitionBy("split").outputMode("append")
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(output))
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from skein.operators.columns import feature_type_name
+from skein.operators.columns import feature_type_name, to_examples
 from skein.plans import taxi_preset as P
 from skein.plans.taxi_model import model_for, request_schema
 from skein.session import new_run_dir, ship_package
@@ -22,14 +22,15 @@ from skein.streaming import jobs
 
 def stream_split_arriving_trips(spark: SparkSession, tables: str, source: str | None = None,
                                 folder: str | None = None) -> DataFrame:
-    """Arriving trips routed into train and eval folders by key hash; the folders read back.
+    """Arriving trips appended as full examples to train and eval folders by key hash; the folders read back.
 
     ``source`` is where trip files arrive (by default the trips table itself).
     """
     folder = folder or new_run_dir(spark, "stream-split")
     schema = read_table(spark, tables, P.TRIPS).schema
     trips = jobs.arriving(spark, source or table_path(tables, P.TRIPS), schema, files_per_batch=1)
-    jobs.run_available(jobs.split_arriving_trips(trips, f"{folder}/examples", f"{folder}/checkpoint",
+    examples = to_examples(P.trip_base_query(trips)).withColumnRenamed(P.ROW_ID, "unique_key")
+    jobs.run_available(jobs.split_arriving_trips(examples, f"{folder}/examples", f"{folder}/checkpoint",
                                                  P.SAMPLE_RATE, P.TRAIN_FRACTION))
     return spark.read.parquet(f"{folder}/examples").select("unique_key", "split")
 

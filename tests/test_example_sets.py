@@ -64,3 +64,14 @@ def test_no_rows_give_empty_sets(spark):
     rows = spark.sql("SELECT string(id) AS row_id, id AS n, array(id) AS ids FROM range(5)")
     out = build_example_sets(rows, new_run_dir(spark, "no-rows"), rate=0.0, fraction=0.75)
     assert load_schema(spark, out.schema).names() == ["n", "ids"]
+
+
+def test_lists_of_one_length_fix_it_in_the_schema(spark):
+    from skein.operators.schema import SchemaViolation, require_schema
+
+    rows = spark.sql("SELECT string(id) AS row_id, array(id, id) AS pair, sequence(0, id) AS any FROM range(6)")
+    schema = load_schema(spark, build_example_sets(rows, new_run_dir(spark, "pairs"), 1.0, 1.0).schema)
+    assert (schema.get("pair").length, schema.get("any").length) == (2, None)
+    require_schema(rows, schema)
+    with pytest.raises(SchemaViolation, match="pair: 6"):
+        require_schema(rows.withColumn("pair", F.array(F.lit(1))), schema)

@@ -140,3 +140,9 @@ def test_filter_valid_rows(spark):
     kept = filter_valid_rows(df, "year", 1980, 2004, ["w", "age"]).collect()
     assert [tuple(r) for r in kept] == [(1990, 1.0, 99)]
     assert math.isclose(kept[0]["w"], 1.0)
+
+
+def test_float_text_next_to_powers_of_two(spark):
+    values = [2.0**e for e in range(-1022, 1024, 3)] + [2.0**89, -(2.0**-44), 9.999999999999999e22]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    assert [r[0] for r in df.select(python_float_str(F.col("x"))).collect()] == [str(v) for v in values]
