@@ -109,29 +109,40 @@ def shard_count(df: DataFrame) -> int:
     return max(8, -(-df.count() // SHARD_ROWS))
 
 
-def training_batches(df: DataFrame, key_columns: Sequence[str], batch_size: int = 40, shards: int = 0,
-                     epochs: int = 1, seed: int = 0, label: str = "label") -> DataFrame:
-    """Shuffled, repeating batches: rows get ``(epoch, shard, batch, position)``.
-
-    Each row goes to a shard by its key hash; within a shard and epoch rows are ordered by a
-    hash salted with the epoch, so every epoch visits the rows in a new order, and batches
-    are consecutive runs of ``batch_size``.  The label is moved to its own column ``label``
-    and the features are gathered in a ``features`` struct.  Each window covers one shard,
-    so the work spreads over ``shards`` tasks; 0 lets their number follow the rows.
+def with_position(df: DataFrame, order: Sequence[str], position: str = "position") -> DataFrame:
+    """Number all rows from 0 in the order of the given columns, without one task seeing them all.
+
+    Rows are divided into ranges and sorted within them; a range starts at the number of rows in
+    earlier ranges, a table of one row per task.  The checkpoint keeps the ranges as they are when a
+    lost task runs again.  Only rows that are equal in ``order`` can change places between runs.
+    """
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id())
+    placed = placed.checkpoint(eager=True)
+    # The id is the task's number times 2^33 plus the row's place in the task.
+    task = F.shiftright("_id", 33)
+    earlier = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy(task.alias("_task")).agg(F.count("*").alias("_rows")).select(
+        "_task", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
+    in_task = F.col("_id") - F.shiftleft(F.col("_task"), 33)
+    return placed.withColumn("_task", task).join(F.broadcast(starts), "_task").select(
+        *df.columns, (F.col("_start") + in_task).alias(position))
+
+
+def training_batches(df: DataFrame, key_columns: Sequence[str], batch_size: int = 40, epochs: int = 1, seed: int = 0,
+                     label: str = "label") -> DataFrame:
+    """Shuffled, repeating batches: rows get ``(epoch, batch, position)``.
+
+    Every epoch visits all rows in a new random order, a hash of their key salted with the epoch, and
+    batches are consecutive runs of ``batch_size``; only the last one of an epoch can be shorter.  The
+    label is moved to its own column ``label`` and the features are gathered in a ``features`` struct.
+    Work is divided by ranges of the random order, whose number follows the session's partitions.
     """
-    shards = shards or shard_count(df)
     feature_columns = [c for c in df.columns if c != label]
-    epochs_col = F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))).alias("epoch")
-    keyed = df.select(F.struct(*feature_columns).alias("features"), F.col(label).alias("label"), epochs_col,
-                      *[F.col(c).alias(f"_key_{i}") for i, c in enumerate(key_columns)])
-    key_cols = [f"_key_{i}" for i in range(len(key_columns))]
-    shard = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in key_cols]), F.lit(shards))
-    order = F.xxhash64(F.lit(seed), F.col("epoch"), *[F.col(c) for c in key_cols])
-    keyed = keyed.withColumn("shard", shard).withColumn("_order", order)
-    window = Window.partitionBy("epoch", "shard").orderBy("_order", *key_cols)
-    position = F.row_number().over(window) - 1
-    return (keyed.withColumn("_position", position)
-            .select("epoch", "shard",
-                    F.floor(F.col("_position") / batch_size).cast("long").alias("batch"),
-                    F.pmod(F.col("_position"), F.lit(batch_size)).cast("long").alias("position"),
-                    "features", "label"))
+    epoch = F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))).alias("epoch")
+    rows = df.select(F.struct(*feature_columns).alias("features"), F.col(label).alias("label"), epoch)
+    keys = [F.col(f"features.{c}") for c in key_columns]
+    numbered = with_position(rows.withColumn("_order", F.xxhash64(F.lit(seed), "epoch", *keys)), ["epoch", "_order"], "_place")
+    first = numbered.groupBy("epoch").agg(F.min("_place").alias("_first"))
+    place = F.col("_place") - F.col("_first")
+    return numbered.join(F.broadcast(first), "epoch").select(
+        "epoch", F.floor(place / batch_size).alias("batch"), (place % batch_size).alias("position"), "features", "label")

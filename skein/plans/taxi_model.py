@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from skein.functions.values import big_tip_label
 from skein.operators import evaluation as E
 from skein.operators.features import BigTipLabeler, TopKVocabulary, ZScoreScaler
-from skein.operators.sampling import EVAL, TRAIN, training_batches
+from skein.operators.sampling import EVAL, TRAIN, training_batches, with_position
 from skein.operators.schema import FeatureSchema, require_schema
 from skein.operators.trainers import Trainer, train_with
 from skein.operators.training import (
@@ -317,8 +317,35 @@ def custom_preprocessing(spark: SparkSession, tables: str) -> DataFrame:
 
 def training_batches_report(spark: SparkSession, tables: str, epochs: int = 2) -> DataFrame:
     """Shuffled, repeating batches of 40 transformed train rows, label apart from features."""
-    rows = _transformed(spark, tables, TRAIN)
-    keyed = rows.withColumn("_row_key", F.xxhash64(*rows.columns))
-    batches = training_batches(keyed.withColumnRenamed(f"{P.LABEL_KEY}_xf", "label"), ["_row_key"],
-                               batch_size=40, epochs=epochs, seed=3)
-    return batches.withColumn("features", F.col("features").dropFields("_row_key"))
+    rows = _transformed(spark, tables, TRAIN).withColumnRenamed(f"{P.LABEL_KEY}_xf", "label")
+    return training_batches(rows, [c for c in rows.columns if c != "label"], batch_size=40, epochs=epochs, seed=3)
+
+
+def mixed_up(rows: DataFrame, features: list[str], seed: int) -> DataFrame:
+    """Every row once per feature, with that feature's value taken from another row at random.
+
+    ``mixed`` names the feature.  Rows are put in random order, and for each feature every row passes
+    its value on by a different number of places, so each value is used exactly once.
+    """
+    numbered = with_position(rows.withColumn("_order", F.xxhash64(F.lit(seed), *rows.columns)), ["_order", *rows.columns], "_place")
+    total = numbered.count()
+    shifts = F.create_map(*[F.lit(x) for i, c in enumerate(features) for x in (c, (i + 1) * total // (len(features) + 1) or 1)])
+    each = F.explode(F.array(*map(F.lit, features))).alias("mixed")
+    given = numbered.select("*", each).select(
+        "mixed", ((F.col("_place") + shifts[F.col("mixed")]) % max(total, 1)).alias("_place"),
+        F.struct(*[F.when(F.col("mixed") == c, F.col(c)).alias(c) for c in features]).alias("_given"))
+    taken = numbered.select("*", each).join(given, ["mixed", "_place"])
+    return taken.select("mixed", *[F.when(F.col("mixed") == c, F.col(f"_given.{c}")).otherwise(F.col(c)).alias(c) if c in features else F.col(c)
+                                   for c in rows.columns])
+
+
+def feature_importance_job(spark: SparkSession, tables: str, seed: int = 5) -> DataFrame:
+    """How far the saved model's ROC area on eval falls when one raw feature's values are mixed up."""
+    model = PipelineModel.load(model_for(spark, tables).serving)
+    label = big_tip_label(F.col(P.LABEL_KEY), F.col("fare")).alias("label")
+    rows = read_examples(spark, dataset_for(spark, tables), EVAL).select("*", label).drop(P.LABEL_KEY)
+    features = [c for c in P.FEATURES if c != P.LABEL_KEY]
+    versions = mixed_up(rows, features, seed).unionByName(rows.select(F.lit("").alias("mixed"), "*"))
+    summary = E.sliced_summary(model.transform(versions), ["mixed"], None, "label", "probability")
+    areas = {r["mixed"]: r["auc"] for r in E.auc_metrics(summary, ["mixed"]).collect()}
+    return spark.createDataFrame([(c, areas.get(""), areas.get(c)) for c in features], "feature string, auc double, shuffled_auc double")
