@@ -35,11 +35,15 @@ from skein.sources.stores import load_schema, read_store, write_table
 
 
 def taxi_preprocessing(exact: bool = True) -> Pipeline:
-    """The preset recipe as a pipeline of fitted and row-level stages."""
+    """The preset recipe as a pipeline of fitted and row-level stages.
+
+    Stages are fitted one after another on rows that the earlier ones have transformed, so the
+    vocabularies, which are joined to the rows, come after the other fitted stages.
+    """
     return Pipeline(stages=[
         ZScoreScaler(inputCols=P.DENSE_FLOAT_FEATURES),
-        TopKVocabulary(inputCols=P.VOCAB_FEATURES, topK=P.VOCAB_SIZE, numOovBuckets=P.OOV_SIZE),
         QuantileBucketizer(inputCols=P.BUCKET_FEATURES, numBuckets=P.FEATURE_BUCKET_COUNT, exact=exact),
+        TopKVocabulary(inputCols=P.VOCAB_FEATURES, topK=P.VOCAB_SIZE, numOovBuckets=P.OOV_SIZE),
         FillCategories(inputCols=P.CATEGORICAL_FEATURES),
         BigTipLabeler(tipsCol=P.LABEL_KEY, fareCol="fare", labelCol=f"{P.LABEL_KEY}_xf"),
     ])

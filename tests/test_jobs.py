@@ -44,7 +44,8 @@ def test_saved_transform_reproduces_fit_and_apply(spark, odd):
     written = X.analyze_and_transform_job(spark, odd)
     assert applied.exceptAll(written).count() == 0 and written.exceptAll(applied).count() == 0
     eval_rows = X.transform_job(spark, odd)
-    sizes = {len(v) for v in model.stages[1].getOrDefault(model.stages[1].vocabularies)}
+    vocabulary = next(stage for stage in model.stages if hasattr(stage, "vocabularies"))
+    sizes = {len(v) for v in vocabulary.getOrDefault(vocabulary.vocabularies)}
     assert eval_rows.where(F.col("payment_type_xf") >= max(sizes) + 10).count() == 0
 
 
