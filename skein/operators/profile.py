@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -261,53 +261,37 @@ def length_edges(df: DataFrame, features: Sequence[str], buckets: int = 10, by:
     return edges.groupBy(*by, "feature").agg(ordered["value"].alias("length_edges"))
 
 
-def observe_numbers(df: DataFrame, features: Sequence[str], by: str,
-                    groups: Sequence[str]) -> tuple[DataFrame, Callable[[], DataFrame]]:
-    """Gather presence and numeric summaries of the named groups while ``df`` is written.
-
-    Returns ``df`` with the gathering attached, and a function that gives the numbers once a job
-    has gone over all its rows: one row per group that has rows, and feature.  Lists have presence
-    only.  What reaches the driver are a few numbers per group and feature.
-    """
-    observation = Observation()
+def number_statistics(df: DataFrame, features: Sequence[str], by: str) -> DataFrame:
+    """Presence of all features and the numeric summary of single-valued numbers, in one pass: one row per group and feature."""
     single = [c for c in features if c not in _lists(df, features) and feature_type_name(df.schema[c].dataType) != "STRING"]
-    aggs = []
-    for g, group in enumerate(groups):
-        inside = F.col(by) == group
-        aggs.append(F.count_if(inside).alias(f"{g}"))
-        for i, c in enumerate(features):
-            aggs.append(F.count(F.when(inside, F.col(c))).alias(f"{g}_{i}_present"))
-            if c in single:
-                x = F.when(inside, F.col(c).cast("double"))
-                v = _valid(x)
-                aggs += [F.avg(v).alias(f"{g}_{i}_mean"), F.stddev_pop(v).alias(f"{g}_{i}_std_dev"),
-                         F.count_if(x == 0).alias(f"{g}_{i}_num_zeros"), F.min(v).alias(f"{g}_{i}_min"), F.max(v).alias(f"{g}_{i}_max")]
-
-    def numbers() -> DataFrame:
-        seen = observation.get
-        rows = [(group, c, feature_type_name(df.schema[c].dataType), seen[f"{g}"], seen[f"{g}_{i}_present"],
-                 *[seen.get(f"{g}_{i}_{name}") for name in ("mean", "std_dev", "num_zeros", "min", "max")])
-                for g, group in enumerate(groups) if seen[f"{g}"] for i, c in enumerate(features)]
-        return df.sparkSession.createDataFrame(
-            rows, f"{by} string, feature string, type string, num_rows long, num_present long, "
-                  "mean double, std_dev double, num_zeros long, min double, max double")
-
-    return df.observe(observation, *aggs), numbers
-
-
-def example_statistics(df: DataFrame, features: Sequence[str], by: str, numbers: DataFrame, counts: DataFrame) -> DataFrame:
+    kinds = {"mean": "double", "std_dev": "double", "num_zeros": "long", "min": "double", "max": "double"}
+    aggs, per_feature = [F.count("*").alias("_rows")], {}
+    for i, c in enumerate(features):
+        aggs.append(F.count(c).alias(f"_present{i}"))
+        if c in single:
+            x = F.col(c).cast("double")
+            v = _valid(x)
+            aggs += [F.avg(v).alias(f"_mean{i}"), F.stddev_pop(v).alias(f"_std_dev{i}"), F.count_if(x == 0).alias(f"_num_zeros{i}"),
+                     F.min(v).alias(f"_min{i}"), F.max(v).alias(f"_max{i}")]
+        per_feature[c] = {"type": F.lit(feature_type_name(df.schema[c].dataType)), "num_rows": F.col("_rows"), "num_present": F.col(f"_present{i}"),
+                          **{name: F.col(f"_{name}{i}") if c in single else F.lit(None).cast(kind) for name, kind in kinds.items()}}
+    return _unpivot(df.groupBy(by).agg(*aggs), [by], per_feature)
+
+
+def example_statistics(df: DataFrame, features: Sequence[str], by: str, counts: DataFrame) -> DataFrame:
     """The statistics saved beside example sets, one row per group and feature.
 
-    ``numbers`` come from ``observe_numbers`` and ``counts`` from ``string_value_counts``.  Added here are distinct values and mean UTF-8 length
-    of text, and for lists the same summaries over their single values, and their lengths: min,
-    max, mean, sum and the edges of ten equal-count bins.  What does not apply to a feature is NULL.
+    Besides presence and numeric summaries, text has distinct values and its mean UTF-8 length, taken
+    from ``counts`` (see ``string_value_counts``).  Lists have the same summaries over their single
+    values, and min, max, mean, sum and the edges of ten equal-count bins of their lengths.  What
+    does not apply to a feature is NULL.
     """
     keys = [by, "feature"]
     lists = _lists(df, features)
     strings = [c for c in features if feature_type_name(df.schema[c].dataType) == "STRING"]
     numeric_lists = [c for c in lists if c not in strings]
     moments = ["mean", "std_dev", "num_zeros", "min", "max"]
-    result = numbers
+    result = number_statistics(df, features, by)
     if numeric_lists:
         inner = element_summary(df, numeric_lists, [by]).select(*keys, *[F.col(c).alias(f"_{c}") for c in moments])
         result = result.join(inner, keys, "left").withColumns({c: F.coalesce(c, f"_{c}") for c in moments})

@@ -4,8 +4,8 @@ The query is the user's own.  It needs a text key and columns that examples can
 numbers, floating-point numbers, text, or lists of one of these.  Everything else follows from its
 schema, so an unsupported column fails while the plan is built, before any row is read.
 
-Row counts, ranges and moments of single-valued features are gathered while the examples are
-written.  Only text and lists are read once more, for what needs all their values.
+Statistics and schema come from the written examples: one pass over all numbers, one that counts
+text values, and for lists those that need their single values.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 
 from skein.functions.hashing import selection_chance
 from skein.operators.columns import feature_type_name, to_examples
-from skein.operators.profile import example_statistics, observe_numbers, string_value_counts
-from skein.operators.sampling import EVAL, TRAIN, hash_split, shuffle_rows
+from skein.operators.profile import example_statistics, string_value_counts
+from skein.operators.sampling import TRAIN, hash_split, shuffle_rows
 from skein.operators.schema import schema_from_statistics
 from skein.sources.stores import read_store, save_schema, write_table
 
@@ -76,14 +76,13 @@ def build_example_sets(rows: DataFrame, folder: str, rate: float, fraction: floa
     spark, out = rows.sparkSession, ExampleSets(folder)
     examples = split_examples(rows, rate, fraction, key, salt)
     features = [c for c in examples.columns if c != "split"]
-    observed, numbers = observe_numbers(examples, features, "split", [TRAIN, EVAL])
-    write_table(observed, out.examples, partition_by=["split"])
+    write_table(examples, out.examples, partition_by=["split"])
     written = spark.read.schema(examples.schema).parquet(out.examples)
     texts = [c for c in features if feature_type_name(examples.schema[c].dataType) == "STRING"]
     no_counts = spark.createDataFrame([], "split string, feature string, value string, count long")
     write_table(string_value_counts(written, texts, ["split"]) if texts else no_counts, out.value_counts)
     counts = read_store(spark, out.value_counts)
-    write_table(example_statistics(written, features, "split", numbers(), counts), out.statistics)
+    write_table(example_statistics(written, features, "split", counts), out.statistics)
     train = [table.where(F.col("split") == TRAIN) for table in (read_store(spark, out.statistics), counts)]
     save_schema(spark, schema_from_statistics(examples.drop("split").schema, *train), out.schema)
     return out
