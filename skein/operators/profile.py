@@ -217,34 +217,6 @@ def valency(df: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> D
     return _unpivot(wide, by, per_feature)
 
 
-def split_statistics(df: DataFrame, features: Sequence[str], by: Sequence[str] = ("split",)) -> DataFrame:
-    """Per group and feature: type, presence, numeric summary (INT and FLOAT) and string summary.
-
-    The statistics a dataset job saves beside each split's examples.
-    """
-    by = list(by)
-    numeric = [c for c in features if feature_type_name(df.schema[c].dataType) != "STRING"]
-    strings = [c for c in features if c not in numeric]
-    present = presence(df, features, by)
-    result = present
-    if numeric:
-        summary = numeric_summary(df, numeric, by).drop("num_values", "num_nan")
-        result = result.join(summary, on=[*by, "feature"], how="left")
-    else:
-        for name in ["mean", "std_dev", "num_zeros", "min", "max"]:
-            result = result.withColumn(name, F.lit(None).cast("double"))
-    if strings:
-        text = string_summary(string_value_counts(df, strings, by), by)
-        result = result.join(text, on=[*by, "feature"], how="left")
-        result = result.withColumn(
-            "unique", F.when(F.col("type") == "STRING", F.coalesce(F.col("unique"), F.lit(0))).cast("long"))
-    else:
-        result = result.withColumn("unique", F.lit(None).cast("long")).withColumn(
-            "avg_length", F.lit(None).cast("double"))
-    return result.select(*by, "feature", "type", "num_present", "num_missing", "mean", "std_dev",
-                         F.col("num_zeros").cast("long").alias("num_zeros"), "min", "max", "unique", "avg_length")
-
-
 def element_summary(df: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per numeric list feature, over all single values but NULL and NaN: mean, population std, zeros, min, max."""
     values = df.select(*by, F.inline(_elements(features, "double"))).where(~F.isnan("value"))
