@@ -11,6 +11,7 @@ runs, whose number does not depend on the amount of data.
 from __future__ import annotations
 
 import os
+import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
@@ -20,46 +21,79 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
-from skein.llm.texts import binary_rows, ready, saved, slices, span_hashes, word_bounds
+from skein.llm.byte_tokens import KnownPieces, in_a_row
+from skein.llm.texts import binary_rows, ready, saved, slices, word_bounds
 
 END_ID = 1
-CACHED_WORDS = 1 << 20
+_BLANK, _WIDE, _OTHER, _APOSTROPHE, _DIGIT, _LETTER = -1, 0, 1, 2, 3, 4
+_KINDS = np.full(256, _OTHER, dtype=np.int8)
+_KINDS[128:] = _WIDE
+_KINDS[[9, 10, 11, 12, 13, 32]] = _BLANK
+_KINDS[ord("'")] = _APOSTROPHE
+_KINDS[ord("0"):ord("9") + 1] = _DIGIT
+_KINDS[ord("A"):ord("Z") + 1] = _KINDS[ord("a"):ord("z") + 1] = _LETTER
+
+
+def word_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end byte of the parts of words that the vocabulary encodes on their own, in order.
+
+    It splits at white space, around every digit and where letters begin or end, but an apostrophe
+    can belong to the letters after it.  Only ASCII neighbours are cut apart here, as other ones can
+    join, and words that may hold the name of a special token stay whole.
+    """
+    starts, ends, _ = word_bounds(data, offsets)
+    kind = _KINDS[data]
+    left, right = kind[:-1], kind[1:]
+    cut = np.zeros(len(data) + 1, dtype=bool)
+    cut[1:-1] = (left > 0) & (right > 0) & ((left != right) | (left == _DIGIT)) & ~((left == _APOSTROPHE) & (right != _DIGIT))
+    cut[1:-1] &= ~((left == _OTHER) & (right == _APOSTROPHE))
+    names = np.flatnonzero((data[:-1] == ord("<")) & (data[1:] == ord("|")))
+    for word in np.unique(np.searchsorted(starts, names, side="right") - 1):
+        cut[starts[word]:ends[word]] = False
+    cut[starts] = True
+    begin = np.flatnonzero(cut[:-1] & (kind != _BLANK))
+    word = np.searchsorted(starts, begin, side="right") - 1
+    return begin, np.minimum(np.append(begin[1:], len(data)), ends[word])
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(path: str | None):
+def _tokenizer(path: str | None) -> KnownPieces:
+    """The encoder of a vocabulary file.
+
+    Parts of ASCII letters are merged all in one call.  In this vocabulary ``</w>`` ends the last token
+    of a part; a space stands for it there, so the tokens that end with one show where parts end.
+    """
+    from tiktoken import Encoding
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), {}
+    model = Tokenizer.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    ranks = {token.replace("</w>", " ").encode(): number for token, number in model.get_vocab().items()
+             if re.fullmatch("[a-z]+(</w>)?", token)}
+    merge = Encoding("letters", pat_str="[a-z]+ ", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    closing = np.zeros(model.get_vocab_size(), dtype=bool)
+    closing[[number for token, number in ranks.items() if token.endswith(b" ")]] = True
+
+    def encode(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        plain = np.fromiter((part.isascii() and part.isalpha() for part in parts), bool, len(parts))
+        merged = np.array(merge("".join(f"{part} " for part, fits in zip(parts, plain) if fits).lower()), dtype=np.uint32)
+        other, other_size = in_a_row([x.ids for x in model.encode_batch(
+            [part for part, fits in zip(parts, plain) if not fits], add_special_tokens=False)])
+        size = np.empty(len(parts), dtype=np.int64)
+        size[plain] = np.diff(np.flatnonzero(closing[merged]), prepend=-1)
+        size[~plain] = other_size
+        ids, owner = np.empty(size.sum(), dtype=np.uint32), np.repeat(plain, size)
+        ids[owner], ids[~owner] = merged, other
+        return ids, size
+
+    return KnownPieces(encode, word_pieces)
 
 
 def token_ids(data: np.ndarray, offsets: np.ndarray, tokenizer: str | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts, each with ``END_ID`` after it, and where each text's ids begin.
 
-    The vocabulary splits at white space before anything else, so every word has the same ids
-    wherever it stands; each different word is encoded once and its ids are copied.
+    Each different part of a word is encoded once per worker and its ids are copied.
     """
-    model, known = _tokenizer(tokenizer)
-    starts, ends, first = word_bounds(data, offsets)
-    distinct, where, number = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-    if len(known) > CACHED_WORDS:
-        known.clear()
-    keys = distinct.tolist()
-    new = [i for i, key in enumerate(keys) if key not in known]
-    raw = data.tobytes()
-    words = [raw[starts[where[i]]:ends[where[i]]].decode("utf-8") for i in new]
-    for i, encoded in zip(new, model.encode_batch(words, add_special_tokens=False)):
-        known[keys[i]] = encoded.ids
-    ids = [known[key] for key in keys] + [[END_ID]]
-    sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
-    pool = np.fromiter((x for word in ids for x in word), dtype=np.uint32, count=int(sizes.sum()))
-    pool_at = np.cumsum(sizes) - sizes
-    order = np.insert(number, first[1:], len(distinct))
-    size = sizes[order]
-    at = np.cumsum(size)
-    flat = np.repeat(pool_at[order] - (at - size), size) + np.arange(size.sum())
-    last = first[1:] + np.arange(len(offsets) - 1)
-    return pool[flat], np.append(0, at[last])
+    return _tokenizer(tokenizer).ids(data, offsets, END_ID)
 
 
 def best_fit_runs(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:

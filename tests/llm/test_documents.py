@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from skein.llm import language, lines, mixing, ngram_join, packing, repeats, similar, suffixes, toxicity
+from skein.llm.texts import utf8
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, line string, key int"
 
@@ -112,6 +115,14 @@ def test_repeated_strings_match_counts(documents, monkeypatch, crowded):
     assert any(row.spans for row in got.values())
 
 
+def test_rows_that_repeat_an_id_lose_only_their_own_repeats(spark):
+    # Made-up texts: one id has a short and a long text, another row has no id.
+    shared = "".join(chr(97 + i * i % 23) for i in range(90))
+    rows = [(1, "short"), (1, shared + " and more"), (None, "before " + shared), (2, None)]
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 80).collect()
+    assert Counter((row.doc_id, bytes(row.kept)) for row in got) == Counter([(1, b"short"), (1, b" and more"), (None, b"before "), (2, b"")])
+
+
 def test_suffix_order_matches_sorting():
     random = np.random.default_rng(2)
     for letters in (1, 2, 3, 20):
@@ -121,11 +132,11 @@ def test_suffix_order_matches_sorting():
 
 
 def test_packing_is_gapless_and_exact(documents):
-    from skein.llm.packing import _tokenizer
+    from tokenizers import Tokenizer
 
     capacity = 64
     got = packing.pack_documents(documents, capacity).collect()
-    model = _tokenizer(None)[0]
+    model = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     pieces, sequences = defaultdict(list), defaultdict(list)
     for row in got:
         pieces[row.doc_id].append(row)
@@ -147,6 +158,18 @@ def test_packing_is_gapless_and_exact(documents):
     assert len(sequences) <= -(-total // capacity) * 1.05 + 1
 
 
+def test_word_ids_equal_those_of_the_whole_text():
+    from tokenizers import Tokenizer
+
+    model = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    parts = ["'s", "S", "ll", "'re", "a", "B", "23", "!", "<|", "|>", "<|endoftext|>", "<|ENDOFTEXT|>", "é", "e\u0301", "\u00a0", " ", "\n", "漢", "K", "-"]
+    random = np.random.default_rng(4)
+    texts = ["".join(random.choice(parts, random.integers(0, 12))) for _ in range(3000)]
+    ids, first = packing.token_ids(*utf8(pa.array(texts)))
+    for text, begin, end in zip(texts, first[:-1], first[1:]):
+        assert ids[begin:end].tolist() == [*model.encode(text, add_special_tokens=False).ids, packing.END_ID], repr(text)
+
+
 def test_best_fit_runs_place_every_document():
     counts = {5: 3, 4: 7, 3: 1, 1: 20}
     used, ranks = defaultdict(int), defaultdict(set)
@@ -198,6 +221,8 @@ def test_languages_are_told_apart(spark):
     rows = [(" ".join("".join(random.choice(parts[name], 2)) for _ in range(20)), name) for name in parts for _ in range(40)]
     model = language.fit_languages(spark.createDataFrame(rows[::2], "text string, lang string"))
     odd = [(None, "und"), ("", "und"), ("12 + 3", "und"), ("12 – 3 €", "und"), ("5 🙂", "und")]
+    single = language.identify(spark.createDataFrame([("A",), ("7 x",), ("A.",), ("é",)], "text string"), model)
+    assert {row.lang_pred for row in single.collect()} <= {"aa", "bb"}
     asked = spark.createDataFrame(rows[1::2] + odd, "text string, want string")
     for row in language.identify(asked, model).collect():
         assert row.lang_pred == row.want
