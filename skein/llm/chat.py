@@ -8,38 +8,30 @@ in its conversation, and which ids the loss covers, follows from running sums of
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, functions as F
 
-from skein.llm.texts import ready
+from skein.llm.byte_tokens import byte_tokens
+from skein.llm.texts import SLICE_BYTES, list_rows, ready, slices, utf8
 
 CONTROLS = ("<|im_start|>", "<|im_sep|>", "<|im_end|>")
-_TURN = ["conv_id", "place"]
+_ESCAPE = (r"<(\\*)\|", r"<\1\\|")
+_UNESCAPE = (r"<(\\*)\\\|", r"<\1|")
 
 
 def escape(text: str) -> str:
     """Put a backslash into every ``<|``, also where there are some already."""
-    return re.sub(r"<(\\*)\|", r"<\1\\|", text)
+    return re.sub(*_ESCAPE, text)
 
 
 def unescape(text: str) -> str:
     """Undo ``escape``."""
-    return re.sub(r"<(\\*)\\\|", r"<\1|", text)
-
-
-@lru_cache(maxsize=2)
-def _tokenizer(path: str | None):
-    from tokenizers import Tokenizer
-
-    model = Tokenizer.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    model.encode_special_tokens = True
-    return model
+    return re.sub(*_UNESCAPE, text)
 
 
 def format_chats(conversations: DataFrame, learned_role: str = "assistant", tokenizer: str | None = None) -> DataFrame:
@@ -49,33 +41,81 @@ def format_chats(conversations: DataFrame, learned_role: str = "assistant", toke
     loss_to count from the conversation's first id.  The loss covers exactly the texts of
     ``learned_role``.  Turns are ordered by turn, then role, then text; a null turn comes first,
     and repeated rows stay repeated.  A null role or text counts as empty.  Rows with a null
-    conv_id form one conversation.  ``tokenizer`` is a byte-level vocabulary file that every
-    worker can read; by default byte_bpe_50k.json in the folder that TOKENIZER_DIR names.
+    conv_id form one conversation; other columns are ignored.  ``tokenizer`` is the rank file of a
+    byte-level vocabulary that every worker can read; by default the one that ``byte_tokens`` names.
+
+    Only the texts are shuffled.  They are encoded in order, about 1 MB at a time, so neither a long
+    conversation nor a long text needs more memory than its longest turn.
     """
     ready(conversations)
     turns = conversations.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _tokenizer(tokenizer)
-        opens, middle, closes = (model.get_vocab_size() + i for i in range(len(CONTROLS)))
+        model = byte_tokens(tokenizer)
+        opens, middle, closes = (model.size_of_vocabulary + i for i in range(len(CONTROLS)))
+        current, turns_before, ids_before = None, 0, 0
         for batch in batches:
-            roles, texts = ([escape(x) for x in batch.column(i).to_pylist()] for i in (2, 3))
-            encoded = model.encode_batch(roles + texts, add_special_tokens=False)
-            heads = [x.ids for x in encoded[:len(roles)]]
-            bodies = [x.ids for x in encoded[len(roles):]]
-            ids = [[opens, *head, middle, *body, closes] for head, body in zip(heads, bodies)]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(ids, pa.list_(pa.int32())), pa.array([len(h) + 2 for h in heads], pa.int64()),
-                 pa.array([len(b) for b in bodies], pa.int64())], [*batch.schema.names, "ids", "before", "body"])
-
-    encoded = turns.mapInArrow(encode, "conv_id long, turn long, role string, text string, ids array<int>, before long, body long")
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    placed = (encoded.repartition("conv_id").withColumn("place", F.row_number().over(order))
-              .withColumn("start", F.coalesce(F.sum(F.size("ids")).over(earlier), F.lit(0))))
-    begin = F.col("start") + F.col("before")
-    learned = F.when(F.col("role") == learned_role, F.col("body")).otherwise(0)
-    return placed.select("conv_id", "place", "ids", "start", begin.alias("loss_from"), (begin + learned).alias("loss_to"))
+            for rows, _, _ in slices(batch):
+                many = rows.num_rows
+                heads, head_at = model.ids(*utf8(pc.replace_substring_regex(rows.column(2), *_ESCAPE)), middle)
+                bodies, body_at = model.ids(*utf8(pc.replace_substring_regex(rows.column(3), *_ESCAPE)), closes)
+                head, body = np.diff(head_at), np.diff(body_at)
+                first = np.append(0, np.cumsum(1 + head + body))
+                ids = np.empty(first[-1], dtype=np.int32)
+                ids[first[:-1]] = opens
+                ids[np.repeat(first[:-1] + 1 - head_at[:-1], head) + np.arange(len(heads))] = heads
+                ids[np.repeat(first[:-1] + 1 + head - body_at[:-1], body) + np.arange(len(bodies))] = bodies
+
+                known = rows.column(0).is_valid().to_numpy(zero_copy_only=False)
+                conversation = rows.column(0).fill_null(0).to_numpy()
+                begins = np.ones(many, dtype=bool)
+                begins[1:] = (conversation[1:] != conversation[:-1]) | (known[1:] != known[:-1])
+                begins[0] = current != (conversation[0], known[0])
+                begin = np.maximum.accumulate(np.where(begins, np.arange(many), -1))
+                goes_on = begin < 0
+                place = np.arange(many) - np.maximum(begin, 0) + goes_on * turns_before
+                start = first[:-1] - first[np.maximum(begin, 0)] + goes_on * ids_before
+                current, turns_before, ids_before = (conversation[-1], known[-1]), place[-1] + 1, start[-1] + first[-1] - first[-2]
+
+                loss_from = start + 1 + head
+                learned = pc.equal(rows.column(2), learned_role).to_numpy(zero_copy_only=False)
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column(0), pa.array((place + 1).astype(np.int32)), list_rows(ids, first), pa.array(start),
+                     pa.array(loss_from), pa.array(loss_from + learned * (body - 1))],
+                    ["conv_id", "place", "ids", "start", "loss_from", "loss_to"])
+
+    return turns.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text").mapInArrow(
+        encode, "conv_id long, place int, ids array<int>, start long, loss_from long, loss_to long")
+
+
+def read_batches(batches: Iterator[pa.RecordBatch], tokenizer: str | None = None) -> Iterator[pa.RecordBatch]:
+    """What ``read_chats`` does with the rows of one task."""
+    model = byte_tokens(tokenizer)
+    opens, middle = model.size_of_vocabulary, model.size_of_vocabulary + 1
+    most = SLICE_BYTES // 4
+
+    def plain(ids: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[pa.Array, pa.Array]:
+        """The text of each stretch of ids, and its length before control strings are restored."""
+        size = end - begin
+        at = np.append(0, np.cumsum(size))
+        written = model.texts(ids[np.repeat(begin - at[:-1], size) + np.arange(at[-1])], at)
+        return pc.replace_substring_regex(written, *_UNESCAPE).cast(pa.string()), pc.utf8_length(written)
+
+    for batch in batches:
+        bounds, row = batch.column(2).offsets.to_numpy().astype(np.int64), 0
+        while row < batch.num_rows:
+            end = min(max(int(np.searchsorted(bounds, bounds[row] + most, side="right")) - 1, row + 1), batch.num_rows)
+            rows = batch.slice(row, end - row)
+            ids, first = rows.column(2).flatten().to_numpy(), bounds[row:end + 1] - bounds[row]
+            row = end
+            start, low, high = (rows.column(i).to_numpy() for i in (3, 4, 5))
+            cut = np.flatnonzero(ids == middle)
+            role, role_chars = plain(ids, np.flatnonzero(ids == opens) + 1, cut)
+            text, text_chars = plain(ids, cut + 1, first[1:] - 1)
+            learned, _ = plain(ids, first[:-1] + low - start, first[:-1] + high - start)
+            chars = pc.add(pc.add(role_chars, text_chars), sum(map(len, CONTROLS)))
+            yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), role, text, learned, chars.cast(pa.int64())],
+                                             ["conv_id", "place", "role", "text", "learned", "chars"])
 
 
 def read_chats(formatted: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -85,21 +125,5 @@ def read_chats(formatted: DataFrame, tokenizer: str | None = None) -> DataFrame:
     Rows keep their order and their partitions.
     """
     ready(formatted)
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _tokenizer(tokenizer)
-        middle = model.get_vocab_size() + 1
-        for batch in batches:
-            rows = [np.array(x, dtype=np.int64) for x in batch.column(2).to_pylist()]
-            start, low, high = (batch.column(i).to_numpy() for i in (3, 4, 5))
-            cuts = [int(np.flatnonzero(ids == middle)[0]) for ids in rows]
-            parts = ([ids[1:cut].tolist() for ids, cut in zip(rows, cuts)] + [ids[cut + 1:-1].tolist() for ids, cut in zip(rows, cuts)]
-                     + [ids[a:b].tolist() for ids, a, b in zip(rows, low - start, high - start)])
-            plain = model.decode_batch(parts, skip_special_tokens=False)
-            many = len(rows)
-            chars = [len(plain[i]) + len(plain[many + i]) + sum(map(len, CONTROLS)) for i in range(many)]
-            role, text, learned = (list(map(unescape, plain[i * many:(i + 1) * many])) for i in range(3))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(role), pa.array(text), pa.array(learned),
-                                              pa.array(chars, pa.int64())], [*_TURN, "role", "text", "learned", "chars"])
-
-    return formatted.mapInArrow(decode, "conv_id long, place int, role string, text string, learned string, chars long")
+    return formatted.mapInArrow(lambda batches: read_batches(batches, tokenizer),
+                                "conv_id long, place int, role string, text string, learned string, chars long")
