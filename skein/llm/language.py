@@ -28,10 +28,11 @@ _FOLD[128:] = np.arange(128, 256)
 
 
 def grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All four-byte windows that hold a letter, and where each text's begin.
+    """Four-byte windows that hold a letter, and where each text's begin.
 
     ASCII letters are lower-cased and every other ASCII byte counts as a space; each text has a
-    space on either side.
+    space on either side.  Windows with two spaces in a row are left out, except those of a single
+    letter that nothing follows, so every text with a letter has a window.
     """
     rows = len(offsets) - 1
     folded = np.full(len(data) + 3 * rows + 3, 32, dtype=np.uint32)
@@ -39,7 +40,8 @@ def grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     windows = folded[:-3] | folded[1:-2] << 8 | folded[2:-1] << 16 | folded[3:] << 24
     blank = folded == 32
     double = blank[:-3] & blank[1:-2] | blank[1:-2] & blank[2:-1] | blank[2:-1] & blank[3:]
-    kept = np.flatnonzero(~double)
+    alone = blank[:-3] & ~blank[1:-2] & blank[2:-1] & blank[3:]
+    kept = np.flatnonzero(~double | alone)
     return windows[kept], np.searchsorted(kept, np.append(offsets[:-1] + 3 * np.arange(rows), len(windows)))
 
 
