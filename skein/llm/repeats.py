@@ -223,10 +223,11 @@ def remove_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
 
     Each byte goes that a string of ``length`` bytes covers which starts anywhere else too, also
     in the same document or overlapping.  Strings are judged on the input.  Cuts follow bytes, so
-    ``kept`` may end inside a character.  A null text counts as empty.  Rows with a null doc_id
-    are kept whole; doc_id is otherwise expected to be unique, and rows that repeat one share
-    their spans.  Other columns are ignored.
+    ``kept`` may end inside a character.  A null text counts as empty.  Rows are told apart by
+    doc_id and text, so rows with a null or repeated doc_id are judged like all others.  Other
+    columns are ignored.
     """
-    spans = repeated_spans(documents, length).withColumnRenamed("doc_id", "_doc").withColumnRenamed("spans", "_spans")
-    found = documents.select("doc_id", "text").join(spans, F.col("doc_id") == F.col("_doc"), "left")
+    keyed = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("_key"))
+    spans = repeated_spans(keyed.select(F.col("_key").alias("doc_id"), "text"), length)
+    found = keyed.join(spans.select(F.col("doc_id").alias("_doc"), F.col("spans").alias("_spans")), F.col("_key") == F.col("_doc"), "left")
     return found.select("doc_id", _remaining("text", "_spans").alias("left")).select("doc_id", "left.n_bytes", "left.kept", "left.spans")
