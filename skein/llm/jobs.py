@@ -27,6 +27,9 @@ from skein.llm import (
     toxicity,
 )
 
+# Up to this many labels go to the documents, in about 40 bytes each; beyond it texts are shuffled.
+BROADCAST_LABELS = 1 << 22
+
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
@@ -83,7 +86,9 @@ def identify_languages(spark: SparkSession, tables: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """A toxicity score for every document, learned from four fifths of the labelled ones."""
     documents = _table(spark, tables, "documents").select("doc_id", "text", (_part("doc_id", 5) == 0).alias("held_out"))
-    labels = _table(spark, tables, "labels").select("doc_id", "toxic")
+    labels = _table(spark, tables, "labels").select("doc_id", "toxic").where(_part("doc_id", 5) != 0)
+    if labels.count() <= BROADCAST_LABELS:
+        labels = F.broadcast(labels)
     model = toxicity.fit_toxicity(documents.where("not held_out").join(labels, "doc_id"))
     scored = toxicity.score_toxicity(documents, model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
@@ -105,7 +110,7 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
             kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
             return pa.RecordBatch.from_arrays([pa.array([v], kind) for v, kind in zip(values, kinds)], names)
 
-        for batch in batches:
+        for batch in chat.read_batches(batches):
             done = []
             for conversation, _, role, text, loss, chars in zip(*(column.to_pylist() for column in batch.columns)):
                 if not begun or conversation != current:
@@ -119,7 +124,7 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
         if begun:
             yield row()
 
-    return chat.read_chats(chat.format_chats(conversations)).mapInArrow(
+    return chat.format_chats(conversations).mapInArrow(
         digest, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
 
 
