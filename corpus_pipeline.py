@@ -18,6 +18,11 @@ from skein.llm.texts import saved
 LEAST_LANGUAGE_SCORE = 0.3
 
 
+def _carried(documents: DataFrame) -> DataFrame:
+    """doc_id, text and lang, with the whole row in ``_row``, where no new column can replace its own."""
+    return documents.select("doc_id", "text", "lang", F.struct(*documents.columns).alias("_row"))
+
+
 def _like(documents: DataFrame, columns: list[str]) -> DataFrame:
     """The given columns, with the length of the text brought up to date."""
     if "n_chars" in columns:
@@ -27,20 +32,26 @@ def _like(documents: DataFrame, columns: list[str]) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those in none of the languages that the labels name."""
-    found = identify(docs, fit_languages(docs))
-    return found.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
+    found = identify(_carried(docs), fit_languages(docs))
+    return found.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select("_row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out lines that nearly repeat an earlier one, and documents that had nothing else."""
-    left = remove_repeated_lines(docs, percent=80)
-    return _like(left.where("n_removed = 0 or text rlike '[^ \\\\t-\\\\r]'"), docs.columns)
+    left = remove_repeated_lines(_carried(docs), percent=80).where("n_removed = 0 or text rlike '[^ \\\\t-\\\\r]'")
+    return _like(left.select("_row.*", F.col("text").alias("_text")).withColumn("text", F.col("_text")), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-copies: five-word shingles, similarity 0.8."""
+    """Keep the first document of each group of near-copies: five-word shingles, similarity 0.8.
+
+    Of rows that repeat both doc_id and text one stays; other rows with one doc_id stay or go together.
+    """
     others = near_duplicates(docs, words=5, percent=80).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(once)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
