@@ -163,20 +163,21 @@ def places(doc: np.ndarray, line: np.ndarray) -> np.ndarray:
             >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
 
-def row_filter(rows: DataFrame) -> np.ndarray:
+def row_filter(rows: DataFrame, prepare: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] | None = None) -> np.ndarray:
     """A filter of ``2 ** FILTER_BITS`` bits that lets all given rows (doc, line) through, and few others.
 
     Its size is fixed, so it can go to every task.  There it picks the rows to read before an exact
-    join, which then need not move whole texts.
+    join, which then need not move whole texts.  ``prepare`` makes the rows (doc, line) from other
+    ones in the same Python task.
     """
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in batches if prepare is None else prepare(batches):
             at = places(batch.column(0).to_numpy(), batch.column(1).to_numpy())
             yield pa.RecordBatch.from_arrays([pa.array((at >> 6).astype(np.int32)),
                                               pa.array(np.left_shift(np.int64(1), at & 63))], ["word", "bits"])
 
     ready(rows)
-    found = rows.select("doc", "line").mapInArrow(fill, "word int, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    found = rows.mapInArrow(fill, "word int, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
     words = np.zeros(1 << FILTER_BITS - 6, dtype=np.int64)
     words[found.column("word").to_numpy()] = found.column("bits").to_numpy()
     return words
@@ -244,7 +245,7 @@ def shared_keys(rows: DataFrame, keys_of: Callable[[Iterator[pa.RecordBatch]], I
                 [pa.array(bucket[begin]), binary_rows(short.astype(np.uint32), np.append(begin, len(short)))], ["bucket", "low"])
 
     packed = rows.mapInArrow(pack, "bucket int, low binary").repartition("bucket").sortWithinPartitions("bucket")
-    return KeyFilter(spark.sparkContext.broadcast(row_filter(packed.mapInArrow(_repeated_keys, "doc long, line int"))), shift)
+    return KeyFilter(spark.sparkContext.broadcast(row_filter(packed, _repeated_keys)), shift)
 
 
 def components(links: DataFrame) -> DataFrame:

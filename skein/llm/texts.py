@@ -7,6 +7,7 @@ Python string is made.  A null text counts as an empty one.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skein.session import new_run_dir, ship_package
 
 SLICE_BYTES = 1 << 20
+_LIBC = ctypes.CDLL(None)
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -75,6 +77,19 @@ def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.Rec
         end = min(max(end, row + 1), batch.num_rows)
         yield batch.slice(row, end - row), data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
         row = end
+    release()
+
+
+def release() -> None:
+    """Give freed memory back to the system.
+
+    Python workers stay alive between tasks, several on each executor, and would otherwise keep what
+    their largest batch took.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(_LIBC, "malloc_trim", None)
+    if trim is not None:
+        trim(0)
 
 
 def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
