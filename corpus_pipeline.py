@@ -13,6 +13,7 @@ from skein.llm.lines import remove_repeated_lines
 from skein.llm.mixing import mixed_documents
 from skein.llm.ngram_join import near_duplicates
 from skein.llm.packing import pack_documents
+from skein.llm.similar import may_be_among
 from skein.llm.texts import saved
 
 LEAST_LANGUAGE_SCORE = 0.3
@@ -47,11 +48,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Of rows that repeat both doc_id and text one stays; other rows with one doc_id stay or go together.
     """
-    others = near_duplicates(docs, words=5, percent=80).where("doc_id <> component_id").select("doc_id")
-    kept = docs.join(others, "doc_id", "left_anti").select(*docs.columns)
-    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(once)
+    others = saved(near_duplicates(docs, words=5, percent=80).where("doc_id <> component_id").select("doc_id"), "later-copies")
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    # Only texts that may have to go are moved for the exact join.
+    doubtful = may_be_among(others.union(repeated))("doc_id")
+    judged = docs.where(doubtful).join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    return docs.where(~doubtful).union(judged.select(*docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

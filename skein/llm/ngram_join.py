@@ -15,10 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from skein.llm.similar import ALL_ROWS, close_pairs, components, parity_sketch, places, row_filter, shared_elements, shared_keys
+from skein.llm.similar import ALL_ROWS, close_pairs, components, places, row_filter, shared_elements, shared_keys, sized_sketches
 from skein.llm.texts import binary_rows, mixed, ready, saved, slices, span_hashes, word_bounds
 
-SKETCH_WORDS = 16
 COUNTED_FRAGMENTS = 16
 
 
@@ -191,10 +190,9 @@ def near_duplicates(documents: DataFrame, words: int = 3, percent: int = 90) ->
                 np.cumsum(hashes, out=sums[0, 1:])
                 np.cumsum(mixed(hashes), out=sums[1, 1:])
                 whole = (sums[:, first[1:]] - sums[:, first[:-1]]).view(np.int64)
-                sketch = parity_sketch(hashes, first, SKETCH_WORDS).reshape(-1)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), pa.array(np.diff(first)), pa.array(whole[0]), pa.array(whole[1]),
-                     binary_rows(sketch, np.arange(rows.num_rows + 1) * SKETCH_WORDS)],
+                     sized_sketches(hashes, first, percent)],
                     ["doc", "size", "set_a", "set_b", "bits"])
 
     described = saved(docs.mapInArrow(sets, "doc long, size long, set_a long, set_b long, bits binary"), "sets")

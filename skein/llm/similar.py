@@ -4,6 +4,7 @@ Set-similarity joins first give every set a few keys such that two similar sets
 one.  ``close_pairs`` then looks at rows with equal keys and keeps the pairs that can still be
 similar.  Each set carries a parity sketch: every element flips one bit, so two sketches differ
 in at most as many bits as the sets differ in elements, and a larger distance rules a pair out.
+A sketch much narrower than that number rules nothing out, so large sets have wider ones.
 What remains is verified by the caller.
 """
 
@@ -15,9 +16,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import BooleanType, IntegerType
 
 from skein.llm.texts import binary_rows, mixed, ready, saved
 
@@ -28,6 +29,7 @@ _PAIR = "doc long, line int, other_doc long, other_line int, distance int, close
 FILTER_BITS = 25
 BUCKET_KEYS_BITS = 20
 SKETCH_CELLS = 1 << 20
+SKETCH_WORDS = (8, 256)
 
 
 def parity_sketch(hashes: np.ndarray, offsets: np.ndarray, words: int) -> np.ndarray:
@@ -44,6 +46,34 @@ def parity_sketch(hashes: np.ndarray, offsets: np.ndarray, words: int) -> np.nda
     return out
 
 
+def sized_sketches(hashes: np.ndarray, offsets: np.ndarray, percent: int) -> pa.Array:
+    """A parity sketch for every set, about eight times as wide as similar sets may differ in elements.
+
+    Widths are powers of two within ``SKETCH_WORDS``, so that a wide sketch can be folded to a narrower one.
+    """
+    size = np.diff(offsets)
+    differ = 2 * size * (100 - percent) // (100 + percent)
+    words = np.clip(1 << np.ceil(np.log2(np.maximum(differ / 8, 1))).astype(np.int64), *SKETCH_WORDS)
+    at = np.append(0, np.cumsum(words))
+    out = np.empty(at[-1], dtype=np.uint64)
+    for width in np.unique(words).tolist():
+        rows = np.flatnonzero(words == width)
+        ends = np.cumsum(size[rows])
+        flat = np.repeat(offsets[rows] - (ends - size[rows]), size[rows]) + np.arange(ends[-1])
+        out[at[rows][:, None] + np.arange(width)] = parity_sketch(hashes[flat], np.append(0, ends), width)
+    return binary_rows(out, at)
+
+
+def _folded(bits: list[bytes], words: np.ndarray, width: int) -> np.ndarray:
+    """Sketches of ``words`` words each, all folded to ``width`` words."""
+    out = np.empty((len(bits), width), dtype=np.uint64)
+    for wide in np.unique(words):
+        rows = np.flatnonzero(words == wide)
+        flat = np.frombuffer(b"".join([bits[row] for row in rows]), dtype=np.uint64)
+        out[rows] = np.bitwise_xor.reduce(flat.reshape(len(rows), -1, width), axis=1)
+    return out
+
+
 def _compare(group: np.ndarray, size: np.ndarray, position: np.ndarray, bits: np.ndarray, label: np.ndarray,
              unsettled: np.ndarray, percent: int, full_rows: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, bool]]:
     """Later row, earlier row and sketch distance of pairs in equal groups that may be similar.
@@ -91,8 +121,8 @@ def close_pairs(rows: DataFrame, percent: int, full_rows: int) -> DataFrame:
     """Pairs of rows with an equal key whose Jaccard similarity may reach ``percent`` / 100.
 
     ``rows``: key, doc, line (together the row's identity and its order), size (elements in the
-    set), position (of the key in the set's order, 0 where it has none), bits (parity sketch),
-    label and unsettled.  Rows with equal labels are not paired, and only unsettled rows look for
+    set), position (of the key in the set's order, 0 where it has none), bits (parity sketch; within
+    a key the narrowest width counts), label and unsettled.  Rows with equal labels are not paired, and only unsettled rows look for
     earlier ones.  Keys with at most
     ``full_rows`` rows give all remaining pairs, others the closest earlier row of each row, marked
     as closest.
@@ -119,10 +149,18 @@ def close_pairs(rows: DataFrame, percent: int, full_rows: int) -> DataFrame:
             column = {name: table.column(name).combine_chunks() for name in table.column_names}
             numbers = {name: column[name].to_numpy(zero_copy_only=False).astype(np.int64)
                        for name in ("task", "size", "position", "label", "unsettled")}
-            sketches = np.frombuffer(b"".join(column["bits"].to_pylist()), dtype=np.uint64).reshape(table.num_rows, -1)
-            for later, earlier, distance, closest in _compare(numbers["task"], numbers["size"], numbers["position"], sketches,
-                                                     numbers["label"], numbers["unsettled"] > 0, percent, full_rows):
-                if len(later):
+            bits = column["bits"].to_pylist()
+            words = np.fromiter((len(sketch) // 8 for sketch in bits), np.int64, len(bits))
+            begin = np.flatnonzero(np.diff(numbers["task"], prepend=numbers["task"][:1] - 1))
+            narrow = np.repeat(np.minimum.reduceat(words, begin), np.diff(np.append(begin, len(bits)))) if len(bits) else words
+            for width in np.unique(narrow).tolist():
+                rows = np.flatnonzero(narrow == width)
+                task, size, position, label, unsettled = (number[rows] for number in numbers.values())
+                sketches = _folded([bits[row] for row in rows], words[rows], width)
+                for later, earlier, distance, closest in _compare(task, size, position, sketches, label, unsettled > 0, percent, full_rows):
+                    if not len(later):
+                        continue
+                    later, earlier = rows[later], rows[earlier]
                     yield pa.RecordBatch.from_arrays(
                         [column["doc"].take(pa.array(later)), column["line"].take(pa.array(later)),
                          column["doc"].take(pa.array(earlier)), column["line"].take(pa.array(earlier)),
@@ -183,6 +221,21 @@ def row_filter(rows: DataFrame, prepare: Callable[[Iterator[pa.RecordBatch]], It
     return words
 
 
+def may_be_among(ids: DataFrame) -> Callable[[str], Column]:
+    """A condition on a column that holds for all given ids and few others, and not for null.
+
+    It has a fixed size whatever the number of ids, so the rows that it rules out need no join.
+    """
+    wanted = ready(ids).sparkContext.broadcast(row_filter(ids.select(F.col(ids.columns[0]).alias("doc"), F.lit(0).alias("line"))))
+
+    @arrow_udf(BooleanType())
+    def found(column: pa.Array) -> pa.Array:
+        at = places(column.fill_null(0).to_numpy(zero_copy_only=False), np.int64(0))
+        return pa.array((wanted.value[at >> 6] >> (at & 63) & 1) > 0)
+
+    return lambda column: F.col(column).isNotNull() & found(column)
+
+
 def _first_two(values: np.ndarray) -> np.ndarray:
     """The values in ascending order, those that occur more than twice only twice."""
     values = np.sort(values)

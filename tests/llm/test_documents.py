@@ -78,6 +78,44 @@ def test_near_copies_share_a_key_whatever_batch_they_are_in(percent):
         assert len(np.intersect1d(*keys)), size
 
 
+def test_large_sets_with_one_common_key_are_told_apart(spark):
+    random = np.random.default_rng(2)
+    first, other = (np.unique(random.integers(0, 1 << 63, 6000).astype(np.uint64)) for _ in range(2))
+    near = np.sort(np.append(first[:5700], other[:200]))
+    sets = [first, other, near]
+    sketches = similar.sized_sketches(np.concatenate(sets), np.append(0, np.cumsum([len(s) for s in sets])), 80).to_pylist()
+    rows = [(1, doc, 0, len(s), 0, bytearray(bits), doc, True) for doc, (s, bits) in enumerate(zip(sets, sketches))]
+    table = spark.createDataFrame(rows, "key long, doc long, line int, size long, position int, bits binary, label long, unsettled boolean")
+    assert [(r.doc, r.other_doc) for r in similar.close_pairs(table, 80, similar.ALL_ROWS).collect()] == [(2, 0)]
+
+
+def test_sketches_of_different_widths_never_hide_a_similar_set():
+    random = np.random.default_rng(4)
+    for size in random.integers(1, 40000, 40).tolist():
+        large = np.unique(random.integers(0, 1 << 63, size).astype(np.uint64))
+        small = large[:-(-len(large) * 80 // 100)]
+        bits = similar.sized_sketches(np.append(small, large), np.array([0, len(small), len(small) + len(large)]), 80).to_pylist()
+        width = np.array([len(b) // 8 for b in bits])
+        a, b = similar._folded(bits, width, int(width.min()))
+        assert np.bitwise_count(a ^ b).sum() <= len(large) - len(small)
+
+
+def test_near_duplicate_stage_moves_only_doubtful_texts(spark):
+    import corpus_pipeline
+
+    # Made-up rows: a near copy, a repeated row, one id with two texts, and rows without id or text.
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, text), (2, text + " end"), (3, "a b c d e f"), (3, "a b c d e f"), (4, "one text here"), (4, "another one there"),
+            (None, "no id"), (None, "no id"), (5, None), (6, "")]
+    documents = spark.createDataFrame([(*row, "en") for row in rows], "doc_id long, text string, lang string")
+    left = corpus_pipeline.drop_near_duplicates(spark, documents, "")
+    want = [(1, text), (3, "a b c d e f"), *rows[4:]]
+    assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter(want)
+    assert left.columns == documents.columns
+    many = spark.range(2000).select(F.col("id").alias("doc_id"))
+    assert many.where(similar.may_be_among(many.where("doc_id < 100"))("doc_id")).count() < 110
+
+
 def test_line_removal_matches_all_pairs(documents):
     got = {r.doc_id: (r.text, r.n_removed) for r in lines.remove_repeated_lines(documents).collect()}
     earlier: list[set] = []
