@@ -231,7 +231,8 @@ def pack_without_padding(documents: DataFrame, capacity: int = 1024, tokenizer:
                  pa.array(tokens).take(owner), pa.array(sequence), pa.array(offset)],
                 ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
-    ranked = tokenized.join(by_task.drop("weight"), ["size", "task"]).select(
+    # A count per task and length is small next to the ids, which would otherwise be sorted and moved.
+    ranked = tokenized.join(F.broadcast(by_task.drop("weight")), ["size", "task"]).select(
         "doc_id", "ids", "doc_tokens", "size", (F.col("before") + F.col("nth")).alias("rank"))
     return ranked.mapInArrow(
         place, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"

@@ -185,7 +185,8 @@ def pack_documents(documents: DataFrame, capacity: int = 4096, tokenizer: str |
     counts = {size: many for size, many in by_task.groupBy("length").agg(F.sum("count")).collect()}
     runs = spark.createDataFrame(best_fit_runs(counts, capacity),
                                  "size long, rank long, documents long, stack long, sequence long, gap_at long")
-    ranked = pieces.join(by_task.drop("count"), ["length", "task"]).withColumn("place", F.col("before") + F.col("nth"))
+    # A count per task and length is small next to the ids, which would otherwise be sorted and moved.
+    ranked = pieces.join(F.broadcast(by_task.drop("count")), ["length", "task"]).withColumn("place", F.col("before") + F.col("nth"))
     fits = (F.col("length") == F.col("size")) & (F.col("place") >= F.col("rank")) & (F.col("place") < F.col("rank") + F.col("documents"))
     nth = F.col("place") - F.col("rank")
     return ranked.join(F.broadcast(runs), fits).select(

@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 from skein.llm.clusters import cluster_vectors
 from skein.llm.cutting_stock import lay_out, pack_without_padding
+from skein.llm.packing import pack_documents
 from skein.llm.spellings import letter_runs, spelling_variants
 
 
@@ -54,6 +55,18 @@ def test_packed_sequences_hold_every_token_once_and_need_no_padding(spark):
     assert pack_without_padding(documents.where("false")).count() == 0
 
 
+def test_token_ids_stay_in_place_while_documents_are_ranked(spark):
+    documents = spark.createDataFrame([(i, "red green " * i) for i in range(40)], "doc_id long, text string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for packed in (pack_without_padding(documents, capacity=128), pack_documents(documents, capacity=128)):
+            assert "SortMergeJoin" not in packed._jdf.queryExecution().toString()
+            assert packed.select("doc_id").distinct().count() == 40
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_short_documents_stay_whole():
     rng = np.random.default_rng(3)
     counts = np.bincount(rng.integers(1, 961, 20000), minlength=961)
