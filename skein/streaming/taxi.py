@@ -49,10 +49,13 @@ def stream_profile_presence(spark: SparkSession, tables: str, source: str | None
 
 def stream_sliced_metrics(spark: SparkSession, tables: str, source: str | None = None,
                           folder: str | None = None) -> DataFrame:
-    """Per-model overall and per-hour count and means of arriving scores (copies once)."""
+    """Per-model overall and per-hour count and means of arriving scores (copies once).
+
+    Every batch reads all trips for their labels, so one batch takes all scores that have arrived.
+    """
     folder = folder or new_run_dir(spark, "stream-metrics")
     schema = read_table(spark, tables, P.SCORES).schema
-    scores = jobs.arriving(spark, source or table_path(tables, P.SCORES), schema, files_per_batch=1)
+    scores = jobs.arriving(spark, source or table_path(tables, P.SCORES), schema)
     trips = read_table(spark, tables, P.TRIPS)
     jobs.run_available(jobs.score_slice_totals(scores, trips, f"{folder}/totals", f"{folder}/checkpoint"))
     return jobs.slice_metrics_from_totals(spark.read.parquet(f"{folder}/totals"))

@@ -59,3 +59,15 @@ def test_redelivered_scores_in_a_later_batch_count_once(spark, odd):
     batch = V.sliced_metrics_by_hour(spark, odd).select("model_name", "is_overall", "trip_start_hour", "example_count")
     got = streamed.select("model_name", "is_overall", "trip_start_hour", "example_count")
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
+
+
+def test_trips_are_read_once_for_all_scores_that_have_arrived(spark, odd):
+    from skein.sources.tables import read_table
+    from skein.streaming import taxi as S
+
+    landing, folder = new_run_dir(spark, "score-files"), new_run_dir(spark, "score-stream")
+    read_table(spark, odd, "trip_scores").repartition(4).write.parquet(landing)
+    got = S.stream_sliced_metrics(spark, odd, source=landing, folder=folder).select("model_name", "trip_start_hour", "example_count")
+    want = S.stream_sliced_metrics(spark, odd).select("model_name", "trip_start_hour", "example_count")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert spark.read.text(f"{folder}/checkpoint/commits/*").select("_metadata.file_path").distinct().count() == 1
