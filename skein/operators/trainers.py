@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Trainer = Callable[..., Estimator]
-ROWS_PER_PARTITION = 1 << 20
+# Tree models keep one number per feature and row, about 9 kB a row for wide one-hot vectors.
+ROWS_PER_PARTITION = 1 << 14
 
 
 def in_fixed_order(rows: DataFrame, least: int = 8) -> DataFrame:

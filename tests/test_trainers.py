@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
 
+from skein.operators.trainers import in_fixed_order
 from skein.plans.births import births_table
 from skein.plans.births_model import births_model_job, run_births_model
 from skein.plans.taxi_model import custom_trainer
@@ -68,3 +69,8 @@ def test_the_taxi_classifier_takes_another_trainer(spark, small):
     assert len(forest) == len(logistic) > 0
     assert all(0 <= r.probability <= 1 and r.label in (0, 1) for r in forest + logistic)
     assert sorted(r.probability for r in forest) != sorted(r.probability for r in logistic)
+
+
+def test_training_partitions_follow_the_number_of_rows(spark):
+    assert in_fixed_order(spark.range(100)).rdd.getNumPartitions() == 8
+    assert in_fixed_order(spark.range(200_000)).rdd.getNumPartitions() == 13
