@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skein.operators import evaluation as E
 from skein.operators.training import (
+    BatchGradients,
     InputAssembler,
     WideDeepClassifier,
     initial_parameters,
@@ -36,6 +37,19 @@ def test_gradients_match_finite_differences():
         assert abs((up - down) / 2e-6 - flat_grad[position]) < 1e-5
 
 
+def test_batches_of_any_size_share_the_gradient_arrays():
+    shapes, rng = layer_shapes([5, 4]), np.random.default_rng(2)
+    params = unflatten(initial_parameters([5, 4], seed=3), shapes)
+    gradients = BatchGradients(params, 6)
+    kept = gradients.flat
+    for rows in (6, 2, 6, 1):
+        batch = rng.normal(size=(rows, 3)), rng.integers(0, 2127, size=(rows, 9)), rng.integers(0, 2, rows).astype(float)
+        gradients.update(*batch)
+        _loss, alone = loss_and_gradients(params, *batch)
+        assert gradients.flat is kept
+        assert np.array_equal(kept, np.concatenate([g.ravel() for g in alone]))
+
+
 def synthetic_inputs(spark, rows=3000):
     # Made-up rows for the test: the label follows the first one-hot group and a dense value.
     df = spark.range(rows).select(
