@@ -16,8 +16,18 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import StringType
 
-from skein.llm.similar import ALL_ROWS, close_pairs, parity_sketch, places, row_filter, shared_elements, shared_keys
-from skein.llm.texts import binary_rows, mixed, ready, saved, slices, span_hashes, word_bounds
+from skein.llm.similar import (
+    ALL_ROWS,
+    close_pairs,
+    may_be_among,
+    parity_sketch,
+    places,
+    row_filter,
+    shared_elements,
+    shared_keys,
+    size_grades,
+)
+from skein.llm.texts import binary_rows, list_rows, mixed, ready, saved, slices, span_hashes, word_bounds
 
 RARITY_BITS = 20
 FULL_ROWS = 32
@@ -132,7 +142,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
 
 
 def _shared_postings(described: DataFrame, leaders: DataFrame, percent: int) -> DataFrame:
-    """One row per key of the leading lines (doc, line), for nearly only those keys that two of them have."""
+    """The leading lines (doc, line) with their keys, nearly only those that two lines of similar size have."""
     spark = ready(described)
     chosen = spark.sparkContext.broadcast(row_filter(leaders))
 
@@ -141,23 +151,35 @@ def _shared_postings(described: DataFrame, leaders: DataFrame, percent: int) ->
             at = places(batch.column(0).to_numpy(), batch.column(1).to_numpy())
             batch = batch.filter(pa.array((chosen.value[at >> 6] >> (at & 63) & 1) > 0))
             words = batch.column(4).to_pylist()
-            begin = np.cumsum([0, *(len(part) // 8 for part in words)])
-            yield batch, *prefix_keys(np.frombuffer(b"".join(words), np.uint64), begin, batch.column(2).to_numpy(), percent)
+            begin = np.cumsum([0, *(len(part) // 4 for part in words)])
+            size = batch.column(2).to_numpy()
+            found, line, position = prefix_keys(mixed(np.frombuffer(b"".join(words), np.uint32)), begin, size, percent)
+            yield batch, found, size_grades(size, percent)[line], line, position
 
     lines = described.select(*_LINE, F.col("size").cast("long"), "bits", "words")
     elements = described.agg(F.sum("size")).first()[0] or 0
-    shared = shared_keys(lines, lambda batches: (found for _, found, _, _ in keys(batches)), elements)
+    shared = shared_keys(lines, lambda batches: (found[1:3] for found in keys(batches)), elements, graded=True)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, found, line, position in keys(batches):
-            fits = np.flatnonzero(shared.has(found))
-            owner = batch.select(["doc", "line", "size", "bits"]).take(pa.array(line[fits]))
+        for batch, found, grades, line, position in keys(batches):
+            fits = np.flatnonzero(shared.has(found, grades))
+            fits = fits[np.argsort(line[fits], kind="stable")]
+            owner, begin = np.unique(line[fits], return_index=True)
+            begin = np.append(begin, len(fits))
             yield pa.RecordBatch.from_arrays(
-                [*owner.columns, pa.array(position[fits].astype(np.int32)), pa.array(found[fits].view(np.int64))],
-                ["doc", "line", "size", "bits", "position", "key"])
+                [*batch.select(["doc", "line", "size", "bits"]).take(pa.array(owner)).columns,
+                 list_rows(position[fits].astype(np.int32), begin), list_rows(found[fits].view(np.int64), begin)],
+                ["doc", "line", "size", "bits", "positions", "keys"])
 
-    posted = lines.mapInArrow(post, "doc long, line int, size long, bits binary, position int, key long")
-    return posted.join(leaders, _LINE, "left_semi").distinct().withColumn("label", F.xxhash64(*_LINE))
+    posted = lines.mapInArrow(post, "doc long, line int, size long, bits binary, positions array<int>, keys array<long>")
+    return posted.join(leaders, _LINE, "left_semi").distinct()
+
+
+def _by_key(lines: DataFrame) -> DataFrame:
+    """One row per key of the lines."""
+    each = lines.select(*_LINE, "size", "bits", F.explode(F.arrays_zip("positions", "keys")).alias("at"))
+    return each.select(*_LINE, "size", "bits", F.col("at.positions").alias("position"), F.col("at.keys").alias("key"),
+                       F.xxhash64(*_LINE).alias("label"))
 
 
 def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
@@ -190,7 +212,7 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
                     [rows.column(0).take(pa.array(owner)), pa.array((np.arange(len(size)) - first[owner]).astype(np.int32)),
                      pa.array(size.astype(np.int32)), pa.array(whole[0]), pa.array(whole[1]),
                      binary_rows(parity_sketch(hashes, at, 1).reshape(-1), np.arange(len(size) + 1)),
-                     binary_rows(hashes[flat], np.append(0, ends))],
+                     binary_rows(hashes[flat].astype(np.uint32), np.append(0, ends))],
                     ["doc", "line", "size", "set_a", "set_b", "bits", "words"])
                 yield table.filter(pa.array(size > 0))
 
@@ -201,14 +223,17 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     first = saved(first.select(*same, "first.doc", "first.line"), "first-lines")
     copies = described.select(*_LINE, *same).join(first, [*_LINE, *same], "left_anti").select(*_LINE)
 
-    rows = saved(_shared_postings(described, first.select(*_LINE).distinct(), percent), "postings")
+    keyed = saved(_shared_postings(described, first.select(*_LINE).distinct(), percent), "postings")
+    rows = _by_key(keyed)
     pairs = saved(close_pairs(rows.withColumn("unsettled", F.lit(True)), percent, FULL_ROWS)
                   .groupBy(*_LINE, "other_doc", "other_line").agg(F.max("closest").alias("closest")), "pairs")
     similar = saved(_verified(pairs, docs, percent), "similar-lines")
     unsure = saved(pairs.where("closest").select(*_LINE).distinct().join(similar, _LINE, "left_anti"), "unsure-lines")
     if not unsure.isEmpty():
-        keys = rows.join(unsure, _LINE, "left_semi").select("key").distinct()
-        marked = rows.join(keys, "key", "left_semi").join(unsure.withColumn("unsettled", F.lit(True)), _LINE, "left")
+        keys = saved(_by_key(keyed.join(unsure, _LINE, "left_semi")).select("key").distinct(), "unsure-keys")
+        # Most rows have other keys and need not be moved for the exact join.
+        marked = (rows.where(may_be_among(keys)("key")).join(keys, "key", "left_semi")
+                  .join(unsure.withColumn("unsettled", F.lit(True)), _LINE, "left"))
         others = close_pairs(marked.withColumn("unsettled", F.coalesce("unsettled", F.lit(False))), percent, ALL_ROWS)
         others = saved(others.select(*_LINE, "other_doc", "other_line").distinct()
                        .join(pairs, [*_LINE, "other_doc", "other_line"], "left_anti"), "pairs")
@@ -238,6 +263,6 @@ def remove_repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     """
     gone = saved(repeated_lines(documents, percent), "repeated-lines").select(F.col("doc_id").alias("_doc"), F.col("lines").alias("_lines"))
     found = documents.join(gone, F.col("doc_id") == F.col("_doc"), "left")
-    return (found.withColumn("n_lines", F.coalesce(F.length(F.regexp_replace("text", "[^\n]+", "")) + 1, F.lit(0)))
+    return (found.withColumn("n_lines", F.coalesce(F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1, F.lit(0)))
             .withColumn("n_removed", F.coalesce(F.size("_lines"), F.lit(0)))
             .withColumn("text", _without("text", "_lines")).drop("_doc", "_lines"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ ALL_ROWS = 1 << 62
 _PAIR = "doc long, line int, other_doc long, other_line int, distance int, closest boolean"
 FILTER_BITS = 25
 BUCKET_KEYS_BITS = 20
+GRADE_BITS = 6
 SKETCH_CELLS = 1 << 20
 SKETCH_WORDS = (8, 256)
 
@@ -244,11 +246,23 @@ def _first_two(values: np.ndarray) -> np.ndarray:
     return values[kept]
 
 
-def _repeated_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shortened keys that occur more than once, from rows (bucket, low halves) in order of bucket."""
+def size_grades(size: np.ndarray, percent: int) -> np.ndarray:
+    """A number below ``2 ** GRADE_BITS`` for each set size; those of similar sets differ by one at most."""
+    step = np.log(1.001 * max(100 / max(percent, 1), 1.25))
+    return np.minimum(np.log(np.maximum(size, 1)) / step, (1 << GRADE_BITS) - 1).astype(np.uint64)
+
+
+def _repeated_keys(batches: Iterator[pa.RecordBatch], graded: bool = False) -> Iterator[pa.RecordBatch]:
+    """Shortened keys that occur more than once, from rows (bucket, low halves) in order of bucket.
+
+    Keys that end in a grade count as equal when their grades differ by one at most.
+    """
     def repeated(values: np.ndarray) -> pa.RecordBatch:
         values = np.sort(values)
-        values = np.unique(values[1:][values[1:] == values[:-1]])
+        again = values[1:] == values[:-1]
+        if graded:
+            again |= (values[1:] - values[:-1] == 1) & (values[1:] >> np.uint64(GRADE_BITS) == values[:-1] >> np.uint64(GRADE_BITS))
+        values = np.unique(np.concatenate([values[1:][again], values[:-1][again]]))
         return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(np.zeros(len(values), np.int32))],
                                           ["doc", "line"])
 
@@ -266,6 +280,11 @@ def _repeated_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield repeated(held)
 
 
+def _shortened(keys: np.ndarray, shift: np.uint64, grades: np.ndarray | None) -> np.ndarray:
+    short = keys >> shift
+    return short if grades is None else short >> np.uint64(GRADE_BITS) << np.uint64(GRADE_BITS) | grades
+
+
 @dataclass(frozen=True)
 class KeyFilter:
     """Keys that several sets have, as a filter of fixed size in every task."""
@@ -273,32 +292,35 @@ class KeyFilter:
     bits: Broadcast
     shift: np.uint64
 
-    def has(self, keys: np.ndarray) -> np.ndarray:
+    def has(self, keys: np.ndarray, grades: np.ndarray | None = None) -> np.ndarray:
         """Which keys may be shared: all that are, and few others."""
-        at = places((keys >> self.shift).view(np.int64), np.int64(0))
+        at = places(_shortened(keys, self.shift, grades).view(np.int64), np.int64(0))
         return (self.bits.value[at >> 6] >> (at & 63) & 1) > 0
 
 
-def shared_keys(rows: DataFrame, keys_of: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], elements: int) -> KeyFilter:
+def shared_keys(rows: DataFrame, keys_of: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], elements: int,
+                graded: bool = False) -> KeyFilter:
     """Find the keys that occur more than once among all that ``keys_of`` gives for the rows.
 
     Keys travel without their rows, shortened and packed by bucket, and each array that ``keys_of``
     yields sends a key at most twice.  A fuller filter lets more keys through and never loses one.
     ``elements``, a bound on the number of keys, sets the number of buckets, so that each stays small.
+    If ``graded``, ``keys_of`` gives pairs of keys and their sets' ``size_grades``, and a key is shared
+    only by sets whose sizes allow them to be similar.
     """
     spark = ready(rows)
     shift = np.uint64(32 - max(12, elements.bit_length() - BUCKET_KEYS_BITS))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in keys_of(batches):
-            short = _first_two(found >> shift)
+            short = _first_two(_shortened(*((found[0], shift, found[1]) if graded else (found, shift, None))))
             bucket = (short >> np.uint64(32)).astype(np.int32)
             begin = np.flatnonzero(np.diff(bucket, prepend=-1))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(bucket[begin]), binary_rows(short.astype(np.uint32), np.append(begin, len(short)))], ["bucket", "low"])
 
     packed = rows.mapInArrow(pack, "bucket int, low binary").repartition("bucket").sortWithinPartitions("bucket")
-    return KeyFilter(spark.sparkContext.broadcast(row_filter(packed, _repeated_keys)), shift)
+    return KeyFilter(spark.sparkContext.broadcast(row_filter(packed, partial(_repeated_keys, graded=graded))), shift)
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -323,3 +323,24 @@ def test_similar_lines_always_share_a_prefix_key(percent):
         compared += 1
         missed += not len(np.intersect1d(*keys))
     assert compared > 100 and not missed
+
+
+@pytest.mark.parametrize("percent", [40, 50, 80, 99])
+def test_sizes_of_similar_sets_have_neighbouring_grades(percent):
+    small, large = np.meshgrid(np.arange(1, 1500), np.arange(1, 1500))
+    similar_sizes = (small <= large) & (100 * small >= percent * large)
+    grades = [similar.size_grades(side[similar_sizes], percent).astype(int) for side in (small, large)]
+    assert np.abs(grades[0] - grades[1]).max() <= 1
+
+
+def test_keys_are_shared_only_by_sets_of_similar_size(spark):
+    rows = spark.createDataFrame([(key << 32, size) for key, sizes in enumerate([(10, 11), (10, 100), (50,)], 1) for size in sizes],
+                                 "key long, size long")
+
+    def keys(batches):
+        for batch in batches:
+            yield batch.column(0).to_numpy().view(np.uint64), similar.size_grades(batch.column(1).to_numpy(), 80)
+
+    shared = similar.shared_keys(rows, keys, 5, graded=True)
+    found = shared.has(np.array([1, 1, 2, 2, 3], np.uint64) << np.uint64(32), similar.size_grades(np.array([10, 11, 10, 100, 50]), 80))
+    assert found.tolist() == [True, True, False, False, False]
