@@ -12,14 +12,13 @@ import base64
 import hashlib
 import os
 from collections.abc import Callable
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from skein.llm.texts import span_hashes, word_bounds
+from skein.llm.texts import held_for_stage, span_hashes, word_bounds
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 KEPT_IDS = 1 << 22
@@ -126,7 +125,7 @@ def pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return bounds[:-1], bounds[1:]
 
 
-@lru_cache(maxsize=2)
+@held_for_stage
 def byte_tokens(path: str | None = None) -> ByteTokens:
     """The encoder of a rank file; by default ``VOCABULARY`` in the folder that TOKENIZER_DIR names."""
     return ByteTokens(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))

@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from skein.llm.texts import mixed, ready, saved, slices
@@ -135,9 +135,9 @@ def identify(documents: DataFrame, model: LanguageFilter) -> DataFrame:
     shared = ready(documents).sparkContext.broadcast(model)
     result = StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType())])
 
-    @pandas_udf(result)
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string(), from_pandas=True)], ["text"])
+    @arrow_udf(result)
+    def predict(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
         names, scores = [], []
         for _, data, offsets in slices(batch):
             if not shared.value.languages:
@@ -148,7 +148,7 @@ def identify(documents: DataFrame, model: LanguageFilter) -> DataFrame:
             best = shares.argmax(axis=1)
             names += [shared.value.languages[i] if n else "und" for i, n in zip(best, counts)]
             scores += np.where(counts > 0, shares.max(axis=1), 0.0).tolist()
-        return pd.DataFrame({"lang_pred": names, "score": scores})
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
     lettered = F.col("text").rlike(r"\p{L}")
     return documents.withColumn("_found", predict("text")).withColumn("_lettered", lettered).withColumns(

@@ -14,7 +14,6 @@ import os
 import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
 from skein.llm.byte_tokens import KnownPieces, in_a_row
-from skein.llm.texts import binary_rows, ready, saved, slices, word_bounds
+from skein.llm.texts import binary_rows, held_for_stage, ready, saved, slices, word_bounds
 
 END_ID = 1
 _BLANK, _WIDE, _OTHER, _APOSTROPHE, _DIGIT, _LETTER = -1, 0, 1, 2, 3, 4
@@ -56,7 +55,7 @@ def word_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return begin, np.minimum(np.append(begin[1:], len(data)), ends[word])
 
 
-@lru_cache(maxsize=2)
+@held_for_stage
 def _tokenizer(path: str | None) -> KnownPieces:
     """The encoder of a vocabulary file.
 

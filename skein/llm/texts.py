@@ -8,16 +8,20 @@ Python string is made.  A null text counts as an empty one.
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from skein.session import new_run_dir, ship_package
 
 SLICE_BYTES = 1 << 20
 _LIBC = ctypes.CDLL(None)
+_HELD: dict[tuple, tuple[int | None, Any]] = {}
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -70,6 +74,7 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut a batch between rows into parts of about ``SLICE_BYTES``, each with its bytes and offsets."""
+    _drop_held()
     data, offsets = utf8(batch.column(batch.schema.get_field_index(column)))
     row = 0
     while row < batch.num_rows:
@@ -80,6 +85,35 @@ def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.Rec
     release()
 
 
+def _stage() -> int | None:
+    context = TaskContext.get()
+    return context.stageId() if context else None
+
+
+def held_for_stage(make: Callable) -> Callable:
+    """Keep what ``make`` returns while a worker's tasks use it, and give it up in later stages that do not.
+
+    Python workers outlive a stage, and the large tables of one step would take memory from the next.
+    """
+    @wraps(make)
+    def get(*arguments):
+        key = (make.__module__, make.__qualname__, *arguments)
+        made = _HELD[key][1] if key in _HELD else make(*arguments)
+        _HELD[key] = (_stage(), made)
+        return made
+
+    return get
+
+
+def _drop_held() -> None:
+    stage = _stage()
+    past = [key for key, (used, _) in _HELD.items() if used != stage]
+    for key in past:
+        del _HELD[key]
+    if past:
+        release()
+
+
 def release() -> None:
     """Give freed memory back to the system.
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from skein.llm import language, lines, mixing, ngram_join, packing, repeats, similar, suffixes, toxicity
+from skein.llm import language, lines, mixing, ngram_join, packing, repeats, similar, suffixes, texts, toxicity
 from skein.llm.texts import utf8
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, line string, key int"
@@ -344,3 +344,15 @@ def test_keys_are_shared_only_by_sets_of_similar_size(spark):
     shared = similar.shared_keys(rows, keys, 5, graded=True)
     found = shared.has(np.array([1, 1, 2, 2, 3], np.uint64) << np.uint64(32), similar.size_grades(np.array([10, 11, 10, 100, 50]), 80))
     assert found.tolist() == [True, True, False, False, False]
+
+
+def test_large_tables_of_a_step_are_given_up_in_later_stages(monkeypatch):
+    made = []
+    large = texts.held_for_stage(lambda name: made.append(name) or name)
+    batch = pa.RecordBatch.from_arrays([pa.array(["some text"])], ["text"])
+    for stage in (1, 1, 2, 3):
+        monkeypatch.setattr(texts, "_stage", lambda stage=stage: stage)
+        if stage != 2:
+            assert large("table") == "table"
+        list(texts.slices(batch))
+    assert made == ["table", "table"]
